@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for an expression that must be evaluated once per row, such as a JSON parse or a model.
+
+    Catalyst copies a projected expression into every filter that it pushes down, and into lambdas, where it
+    runs once per array element. The output of a generator is never copied, so this explodes one element.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType) -> DataFrame:
     """A frame of a few rows held in the plan itself, so that Catalyst knows its size."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

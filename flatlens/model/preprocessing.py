@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -133,13 +132,16 @@ def _scaling_sql(row: Row) -> str:
 
 
 def describe_vectors(encoded: DataFrame) -> DataFrame:
-    """The ``features`` vector in plain columns: its size, its scaled numbers, and the later positions that hold 1."""
-    values, first_indicator = F.col("values"), len(NUMERIC_FEATURES)
-    ones = F.array_compact(F.transform(values, lambda value, i: F.when((value == 1) & (i >= first_indicator), i)))
-    return encoded.withColumn("values", vector_to_array(F.col("features"))).select(
+    """The ``features`` vector in plain columns: its size, its scaled numbers, and the later positions that hold 1.
+
+    Only the stored entries are read, so the cost doesn't grow with the vocabulary. A dense vector stores them all.
+    """
+    entries = encoded.select("market", "hash_id", F.inline(F.array(F.unwrap_udt("features")))).selectExpr(
         "market",
         "hash_id",
-        F.array_size(values).alias("vector_size"),
-        *(values[i].alias(name) for i, name in enumerate(SCALED_NAMES)),
-        ones.alias("ones"),
+        "coalesce(size, array_size(values)) AS vector_size",
+        "map_from_arrays(coalesce(indices, sequence(0, array_size(values) - 1)), values) AS entries",
     )
+    ones = F.map_filter("entries", lambda position, value: (position >= len(NUMERIC_FEATURES)) & (value == 1))
+    scaled = {name: F.expr(f"coalesce(entries[{i}], 0D)") for i, name in enumerate(SCALED_NAMES)}
+    return entries.withColumns({**scaled, "ones": F.map_keys(ones)}).drop("entries")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import accumulate
@@ -13,7 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flatlens.functions.literals import look_up
+from flatlens.frames import with_costly_column
+from flatlens.functions.literals import constant_array, look_up
 from flatlens.markets import CATEGORICAL_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES
 
 INTERCEPT = "intercept"
@@ -52,26 +53,23 @@ class TermModel:
         """Identifies the model as an MLlib model's ``uid`` does: it changes whenever a term does."""
         return "TermModel_" + hashlib.sha256(repr(self).encode()).hexdigest()[:16]
 
-    def effect(self, feature: str) -> Column:
-        """The summed weight of the feature's terms that hold; 0 if none does or the feature is null."""
-        if weights := self.category_weights.get(feature):
-            return F.coalesce(look_up(weights, F.col(feature), "string", "double"), F.lit(0.0))
-        if weights := self.threshold_weights.get(feature):
-            return F.expr(_step_function(feature, list(weights), list(accumulate(weights.values(), initial=0.0))))
-        return F.lit(0.0)
+    def effects(self) -> Column:
+        """A map from each feature to the summed weight of its terms that hold."""
+        effects = F.array(*map(self._effect, self.features)).cast("array<double>")
+        return F.map_from_arrays(constant_array(self.features, "string"), effects)
 
     def prediction(self) -> Column:
-        return reduce(operator.add, map(self.effect, self.features), F.lit(self.intercept))
+        return reduce(operator.add, map(self._effect, self.features), F.lit(self.intercept))
 
     def transform(self, features: DataFrame) -> DataFrame:
-        return features.withColumn("prediction", self.prediction())
-
+        return with_costly_column(features, "prediction", self.prediction())
 
-def _step_function(feature: str, thresholds: Sequence[float], levels: Sequence[float]) -> str:
-    """SQL that finds by binary search how many of the ascending thresholds are exceeded, and gives that level."""
-    if not thresholds:
-        return f"{levels[0]!r}D"
-    middle = len(thresholds) // 2
-    above = _step_function(feature, thresholds[middle + 1 :], levels[middle + 1 :])
-    at_most = _step_function(feature, thresholds[:middle], levels[: middle + 1])
-    return f"IF({feature} > {thresholds[middle]!r}D, {above}, {at_most})"
+    def _effect(self, feature: str) -> Column:
+        """Terms are looked up in constant arrays. As branches, they would outgrow the methods that the JVM compiles."""
+        value = F.col(feature)
+        if weights := self.category_weights.get(feature):
+            return F.coalesce(look_up(weights, value, "string", "double"), F.lit(0.0))
+        if weights := self.threshold_weights.get(feature):
+            exceeded = F.array_size(F.filter(constant_array(weights, "double"), lambda threshold: value > threshold))
+            return F.get(constant_array(accumulate(weights.values(), initial=0.0), "double"), exceeded)
+        return F.lit(0.0)

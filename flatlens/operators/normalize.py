@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens import schemas
+from flatlens.frames import with_costly_column
 from flatlens.functions import text
 from flatlens.functions.json_values import Json, first_filled, is_filled, scalar, scalar_text
 from flatlens.functions.literals import look_up
@@ -187,8 +188,7 @@ def classify(summaries: DataFrame, details: DataFrame) -> DataFrame:
         .when(F.expr("location_overflow OR price_area_overflow OR integer_overflow"), "overflow")
     )
     outcome = F.when(F.col("unpriced"), "skipped").when(F.isnull("reason"), "saved").otherwise("failed")
-    # As a generator's output, the reason can be filtered on without repeating every expression behind it.
-    return resolved.withColumn("reason", F.explode(F.array(reason))).withColumn("outcome", outcome)
+    return with_costly_column(resolved, "reason", reason).withColumn("outcome", outcome)
 
 
 def normalize(

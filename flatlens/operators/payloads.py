@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.frames import with_costly_column
 from flatlens.functions.json_values import Json, body_of, is_complete_object, parse_body
 from flatlens.markets import PLACEHOLDER_PRICE
 from flatlens.operators.joins import salted_join
@@ -25,12 +26,8 @@ def document() -> Json:
 
 
 def parse_bodies(fetches: DataFrame) -> DataFrame:
-    """Add the ``parsed`` body and whether it is ``readable``.
-
-    The parse sits in a one-element generator. In a plain projection, Catalyst would copy it into every
-    filter that it pushes down, and each body would be parsed several times.
-    """
-    parsed = fetches.withColumn("parsed", F.explode(F.array(parse_body(F.col("body")))))
+    """Add the ``parsed`` body and whether it is ``readable``."""
+    parsed = with_costly_column(fetches, "parsed", parse_body(F.col("body")))
     return parsed.withColumn("readable", F.coalesce(is_complete_object(F.col("parsed")), F.lit(False)))
 
 

@@ -2,9 +2,9 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's memory. That is fine for small
 groups and impossible for a whole market. A quantile, though, depends only on the values at two adjacent
-ranks. Once these are known to lie in a narrow bracket, every value outside it can be replaced by the
-nearer end of the bracket: the quantile stays the same and few distinct values remain. Brackets come from
-mergeable sketches, and each pass over the data narrows them about 250-fold.
+ranks. Once these are known to lie in a narrow bracket, every value outside it can be replaced by an end of
+the bracket: the quantile stays the same and few distinct values remain. Brackets come from mergeable
+sketches, and each pass over the data narrows them about 250-fold.
 """
 
 from __future__ import annotations
@@ -16,18 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.literals import constant_array
-from flatlens.functions.numbers import clamp
-from flatlens.operators.joins import lookup_join
+from flatlens.operators.joins import broadcast_if_small, lookup_join
+from flatlens.session import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The most distinct values that one exact aggregate is asked to hold.
+# The most distinct values that the exact aggregate is asked to hold for one quantile.
 MAX_EXACT_VALUES = 100_000
 
 # A sketch's rank error is at most 1/SKETCH_ACCURACY of its values, a tenth of one of the cells it is cut into.
 SKETCH_ACCURACY = 10_000
 _CELLS = 1_000
 _CELLS_KEPT = 4
+_CELL_EDGES = f"array({', '.join(f'{cell / _CELLS}D' for cell in range(_CELLS + 1))})"
 
 
 def quantiles(
@@ -41,74 +42,68 @@ def quantiles(
 ) -> DataFrame:
     """One row per group with the further ``aggregates`` and one double column per entry of ``levels``.
 
-    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``. Estimates take
-    a single pass and are values of the group, within 0.01% of the wanted rank.
+    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``; they take two passes
+    for groups of up to 25 million values and three for six billion. Estimates take a single pass and are
+    values of the group, within 0.01% of the wanted rank.
     """
-    value = F.col(column).cast("double")
-    if not exact:
-        sketch = F.percentile_approx(value, list(levels.values()), SKETCH_ACCURACY)
-        return frame.groupBy(*keys).agg(*aggregates, *(sketch[i].alias(name) for i, name in enumerate(levels)))
-
-    frame = frame.withColumn("_group", F.struct(*keys))
-    values = frame.select("_group", value.alias("value")).dropna(subset="value")
-    brackets = _brackets(values, list(levels.values()), max_exact_values)
-    if brackets is None:
-        found = F.percentile(value, list(levels.values()))
-        return frame.groupBy(*keys).agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(levels)))
-
-    def within_bracket(level: float) -> Column:
-        bracket = F.try_element_at("_brackets", F.lit(float(level)))
-        return F.percentile(clamp(value, bracket["low"], bracket["high"]), level)
-
-    bracketed = lookup_join(frame, brackets, ["_group"], spread_by=[column])
-    return bracketed.groupBy(*keys).agg(*aggregates, *(within_bracket(p).alias(name) for name, p in levels.items()))
-
-
-def _brackets(values: DataFrame, levels: Sequence[float], max_exact_values: int) -> DataFrame | None:
-    """For each oversized group, a map from level to its ``low`` and ``high``; ``None`` if no group is oversized."""
-    oversized = values.groupBy("_group").count().where(F.col("count") > max_exact_values)
-    largest = oversized.orderBy(F.desc("count")).select("count").first()
-    if largest is None:
+    value, wanted = F.col(column).cast("double"), [float(level) for level in levels.values()]
+    if exact:
+        frame = frame.withColumn("_group", F.struct(*keys))
+        values = frame.select("_group", value.alias("value")).dropna(subset="value")
+        brackets = _find_brackets(values, sorted(set(wanted)), max_exact_values)
+        if brackets is not None:
+            frame = lookup_join(frame, brackets, ["_group"], spread_by=[column])
+            value = _snap_to_brackets(value, len(set(wanted)))
+    found = F.percentile(value, wanted) if exact else F.percentile_approx(value, wanted, SKETCH_ACCURACY)
+    return frame.groupBy(*keys).agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(levels)))
+
+
+def _snap_to_brackets(value: Column, count: int) -> Column:
+    """Move a value that lies in no bracket up to the next one, or down to the last. Without brackets it stays."""
+    brackets = [F.col("_brackets")[i] for i in range(count)]
+    snapped = F.when(value > brackets[-1]["high"], brackets[-1]["high"])
+    for bracket in brackets:
+        snapped = snapped.when(value < bracket["low"], bracket["low"]).when(value <= bracket["high"], value)
+    return snapped.otherwise(value)
+
+
+def _find_brackets(values: DataFrame, levels: Sequence[float], max_exact_values: int) -> DataFrame | None:
+    """For each oversized group, the ``low`` and ``high`` of every level in order; ``None`` if there is no such group."""
+    whole_range = {"levels": constant_array(levels, "double"), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
+    brackets = _computed(_narrow(values.withColumns(whole_range)).where(F.col("total") > max_exact_values))
+    if brackets.isEmpty():
         return None
+    while not brackets.where(F.col("remaining") > max_exact_values).isEmpty():
+        brackets = _computed(_narrow(lookup_join(values, brackets, ["_group"], spread_by=["value"], how="inner")))
+    in_level_order = F.sort_array(F.collect_list(F.struct("levels", "low", "high")))
+    return brackets.groupBy("_group").agg(in_level_order.alias("_brackets"))
 
-    brackets = oversized.select(
-        "_group",
-        constant_array(sorted(set(levels)), "double").alias("levels"),
-        F.lit(-math.inf).alias("low"),
-        F.lit(math.inf).alias("high"),
-    )
-    values_inside = largest["count"]
-    while values_inside > max_exact_values:
-        brackets = _narrow(values, brackets)
-        values_inside = values_inside * _CELLS_KEPT // _CELLS
-    entry = F.struct(F.col("levels")[0], F.struct("low", "high"))
-    return brackets.groupBy("_group").agg(F.map_from_entries(F.collect_list(entry)).alias("_brackets"))
+
+def _computed(brackets: DataFrame) -> DataFrame:
+    small = broadcast_if_small(brackets)
+    return checkpointed(brackets) if small is None else small
 
 
-def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
+def _narrow(bracketed: DataFrame) -> DataFrame:
     """Cut the inside of every bracket into equally full cells, and keep the cells around each level's ranks."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     inner_value = F.when((value > low) & (value < high), value)
-    cell_edges = constant_array((cell / _CELLS for cell in range(_CELLS + 1)), "double")
-    sketched = (
-        lookup_join(values, brackets, ["_group"], spread_by=["value"], how="inner")
-        .groupBy(*brackets.columns)
-        .agg(
-            F.count("*").alias("total"),
-            F.count_if(value <= low).alias("before"),
-            F.count(inner_value).alias("inside"),
-            F.percentile_approx(inner_value, F.array_compact(cell_edges), SKETCH_ACCURACY).alias("edges"),
-        )
-        .withColumn("level", F.explode("levels"))
+    sketched = bracketed.groupBy("_group", "levels", "low", "high").agg(
+        F.count("*").alias("total"),
+        F.count_if(value <= low).alias("before"),
+        F.count(inner_value).alias("inside"),
+        F.percentile_approx(inner_value, F.expr(_CELL_EDGES), SKETCH_ACCURACY).alias("edges"),
     )
     rank_inside = F.col("level") * (F.col("total") - 1) + 1 - F.col("before")
     cells_per_value = F.try_divide(F.lit(_CELLS), F.col("inside"))
     # One spare cell on each side absorbs the sketch's error. An edge beyond either end keeps the old bound.
     first_edge = F.least(F.floor(F.floor(rank_inside) * cells_per_value) - 1, F.lit(_CELLS))
     last_edge = F.greatest(F.ceil(F.ceil(rank_inside) * cells_per_value) + 1, F.lit(0))
-    return sketched.select(
+    return sketched.withColumn("level", F.explode("levels")).select(
         "_group",
         F.array("level").alias("levels"),
         F.coalesce(F.get("edges", first_edge.try_cast("int")), low).alias("low"),
         F.coalesce(F.get("edges", last_edge.try_cast("int")), high).alias("high"),
+        "total",
+        (F.col("inside") * (_CELLS_KEPT / _CELLS)).alias("remaining"),
     )

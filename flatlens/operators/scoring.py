@@ -8,8 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens import schemas
-from flatlens.frames import empty_frame, union_all
+from flatlens.frames import union_all, with_costly_column
 from flatlens.functions import display
 from flatlens.markets import MARKETS, RENT, SALE, UNKNOWN, Market, by_market, in_market
 from flatlens.model.terms import TermModel
@@ -20,10 +19,6 @@ MONTHS_PER_YEAR = 12
 
 SCORE_COLUMNS = ("market", "hash_id", "price", "predicted_price", "delta", "delta_label")
 
-_EXPLANATION = schemas.struct_of(
-    market=schemas.TEXT, hash_id=schemas.LONG, feature=schemas.TEXT, effect=schemas.DOUBLE, contribution=schemas.DOUBLE
-)
-
 
 class PriceModel(Protocol):
     """Adds ``prediction``, an estimate of ln(1 + price): a fitted MLlib pipeline or a :class:`TermModel`."""
@@ -47,11 +42,10 @@ def predict(inputs: DataFrame, models: Models) -> DataFrame:
 
     if all(isinstance(model, TermModel) for model in models.values()):
         prediction = by_market(lambda market: models[market].prediction() if market in models else unknown)
-        predicted = inputs.withColumn("prediction", prediction)
+        predicted = with_costly_column(inputs, "prediction", prediction)
     else:
         predicted = union_all(map(predict_market, MARKETS))
-    # As a generator's output, the prediction can be filtered on without copying the model into the filter.
-    return predicted.withColumn("predicted_price", F.explode(F.array(F.expm1("prediction")))).drop("prediction")
+    return predicted.withColumn("predicted_price", F.expm1("prediction")).drop("prediction")
 
 
 def market_delta(predicted: DataFrame) -> DataFrame:
@@ -83,23 +77,12 @@ def rental_yield(listings: DataFrame, models: Models) -> DataFrame:
 
 
 def explain_predictions(inputs: DataFrame, models: Mapping[Market, TermModel]) -> DataFrame:
-    """Per listing and feature, its ``effect`` on the log price and how far that lies from the market's mean effect.
-
-    The means are taken over one wide row per listing; rows are multiplied by the features only on output.
-    """
-
-    def explain(market: Market, model: TermModel) -> DataFrame:
-        numbered = list(enumerate(model.features))
-        effects = inputs.where(in_market(market)).select(
-            "market", "hash_id", *(model.effect(feature).alias(f"effect_{i}") for i, feature in numbered)
-        )
-        means = effects.groupBy("market").agg(*(F.expr(f"avg(effect_{i}) AS mean_{i}") for i, _ in numbered))
-        rows = (
-            F.struct(F.lit(feature), F.expr(f"effect_{i} AS effect"), F.expr(f"effect_{i} - mean_{i}"))
-            for i, feature in numbered
-        )
-        compared = lookup_join(effects, means, ["market"], spread_by=["hash_id"])
-        return compared.select("market", "hash_id", F.inline(F.array(*rows))).toDF(*_EXPLANATION.names)
-
-    parts = [explain(market, model) for market, model in models.items() if model.features]
-    return union_all(parts) if parts else empty_frame(inputs.sparkSession, _EXPLANATION)
+    """Per listing and feature, its ``effect`` on the log price and how far that lies from the market's mean effect."""
+    no_effects = F.lit(None).cast("map<string, double>")
+    per_feature = by_market(lambda market: models[market].effects() if market in models else no_effects)
+    effects = with_costly_column(inputs, "effects", per_feature).select(
+        "market", "hash_id", F.explode("effects").alias("feature", "effect")
+    )
+    means = effects.groupBy("market", "feature").agg(F.avg("effect").alias("mean_effect"))
+    compared = lookup_join(effects, means, ["market", "feature"], spread_by=["hash_id"])
+    return compared.selectExpr(*effects.columns, "effect - mean_effect AS contribution")
