@@ -78,9 +78,8 @@ class Json:
         """A number written without fraction or exponent that fits ``data_type``."""
         return F.when(self._spark_type() == "BIGINT", self.cast(data_type))
 
-    def number(self, data_type: str = "double") -> Column:
-        """Any number that fits ``data_type``. Decimal types round half up from the digits as written."""
-        return F.when(self.kind() == "number", self.cast(data_type))
+    def number(self) -> Column:
+        return F.when(self.kind() == "number", self.cast("double"))
 
     def _spark_type(self) -> Column:
         return F.schema_of_variant(self.variant())
@@ -123,6 +122,6 @@ def is_filled(value: Column) -> Column:
     )
 
 
-def first_filled(*values: Column) -> Column:
-    """The first :func:`scalar` that :func:`is_filled`, or null."""
-    return F.get(F.filter(F.array(*values), is_filled), 0)
+def first_filled(values: Column) -> Column:
+    """The first :func:`scalar` in an array that :func:`is_filled`, or null."""
+    return F.get(F.filter(values, is_filled), 0)

@@ -79,7 +79,7 @@ def ingest(
         warehouse.quarantine().upsert(normalize.quarantine_rows(outcomes))
 
     def merge(market: Market) -> None:
-        warehouse.table(market).rewrite_with(normalize.saved_sightings(outcomes, market))
+        warehouse.table(market).upsert(normalize.saved_sightings(outcomes, market))
 
     merges = [partial(merge, market) for market in markets]
     return side_by_side(landing.spark, write_report, write_quarantine, *merges)[0]
@@ -112,7 +112,7 @@ def merge_observations(observations: str, warehouse: Warehouse, market: Market)
     """Merge a backlog of parsed sightings into the market's table, and return what the table then holds."""
     rows = warehouse.spark.read.schema(schemas.observation_schema(market)).parquet(observations)
     table = warehouse.table(market)
-    table.rewrite_with(upsert.observations_as_sightings(rows))
+    table.upsert(upsert.observations_as_sightings(rows))
     return table.rows()
 
 

@@ -53,23 +53,24 @@ class TermModel:
         """Identifies the model as an MLlib model's ``uid`` does: it changes whenever a term does."""
         return "TermModel_" + hashlib.sha256(repr(self).encode()).hexdigest()[:16]
 
-    def effects(self) -> Column:
-        """A map from each feature to the summed weight of its terms that hold."""
-        effects = F.array(*map(self._effect, self.features)).cast("array<double>")
-        return F.map_from_arrays(constant_array(self.features, "string"), effects)
-
-    def prediction(self) -> Column:
-        return reduce(operator.add, map(self._effect, self.features), F.lit(self.intercept))
-
     def transform(self, features: DataFrame) -> DataFrame:
-        return with_costly_column(features, "prediction", self.prediction())
+        """Add the ``prediction``."""
+        prediction = reduce(operator.add, map(self._effect, self.features), F.lit(self.intercept))
+        return with_costly_column(features, "prediction", prediction)
+
+    def effects(self, features: DataFrame) -> DataFrame:
+        """Every row once per ``feature`` of the model, with the summed weight of its terms that hold as ``effect``."""
+        effects = F.array(*map(self._effect, self.features)).cast("array<double>")
+        names = constant_array(self.features, "string")
+        exploded = features.select("*", F.posexplode(effects).alias("_index", "effect"))
+        return exploded.withColumn("feature", F.get(names, "_index")).drop("_index")
 
     def _effect(self, feature: str) -> Column:
-        """Terms are looked up in constant arrays. As branches, they would outgrow the methods that the JVM compiles."""
-        value = F.col(feature)
         if weights := self.category_weights.get(feature):
-            return F.coalesce(look_up(weights, value, "string", "double"), F.lit(0.0))
+            return F.coalesce(look_up(weights, F.col(feature), "string", "double"), F.lit(0.0))
         if weights := self.threshold_weights.get(feature):
-            exceeded = F.array_size(F.filter(constant_array(weights, "double"), lambda threshold: value > threshold))
-            return F.get(constant_array(accumulate(weights.values(), initial=0.0), "double"), exceeded)
+            # Thresholds ascend, so the highest one that a value exceeds decides the sum.
+            totals = zip(weights, accumulate(weights.values()))
+            steps = [f"WHEN {feature} > {threshold!r}D THEN {total!r}D" for threshold, total in totals]
+            return F.expr(f"CASE {' '.join(reversed(steps))} ELSE 0D END")
         return F.lit(0.0)

@@ -7,11 +7,12 @@ adds columns to them, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlens.frames import with_costly_column
 from flatlens.functions.json_values import Json, scalar, scalar_text
 from flatlens.functions.literals import constant_array, look_up
 from flatlens.functions.text import non_empty
@@ -57,47 +58,65 @@ YES_WORDS = ("ano", "true", "1", "yes")
 _NUMERIC_VALUE_MEMBER = r'("value"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
 
 
-def with_items(details: DataFrame) -> DataFrame:
-    """Add ``items``, the attributes as an array of ``name`` and ``value``, unless it is there already.
+def with_attributes(details: DataFrame) -> DataFrame:
+    """Add ``items``, the attribute list, and ``attributes``, a map from its labels to scalars.
 
-    The generator keeps Catalyst from moving the conversion into the lambdas that read the array.
+    In the map the first item with a label decides, even if its value is null, and a list stands for the value of
+    its first element. The conversion runs once per detail, however many labels are read afterwards.
     """
-    if "items" in details.columns:
+    if "attributes" in details.columns:
         return details
+
+    def own_or_first(value: Column) -> Column:
+        return F.when(Json(value).is_list(), Json(value).at(0, "value").variant()).otherwise(value)
+
+    def as_scalar(value: Column, index: Column) -> Column:
+        paths = (F.format_string(path, index) for path in ("$.items[%d].value[0].value", "$.items[%d].value"))
+        return scalar(Json(value), _text_as_written(Json(value), *paths))
+
     items = document().at("items").cast("array<struct<name: string, value: variant>>")
-    return details.withColumn("items", F.explode(F.array(items)))
+    labels = F.transform("items.name", lambda label: F.coalesce(label, F.lit("")))
+    values = F.transform(F.transform("items.value", own_or_first), as_scalar)
+    listed = with_costly_column(details, "items", items).withColumns({"_labels": labels, "_values": values})
 
+    entries = F.arrays_zip("_labels", "_values")
+    firsts = F.filter(entries, lambda entry, index: _first_index("_labels", entry["_labels"]) == index)
+    has_repeats = F.array_size(F.array_distinct("_labels")) < F.array_size("_labels")
+    attributes = F.map_from_entries(F.when(has_repeats, firsts).otherwise(entries))
+    return with_costly_column(listed, "attributes", attributes).drop("_labels", "_values")
 
-def pivot_attributes(
-    details: DataFrame, labels: Mapping[str, str], read: Callable[[Column], Column] | None = None
-) -> DataFrame:
-    """Add one column per entry of ``labels``, which maps column names to attribute labels.
 
-    The first item with a label decides, even if its value is null, and a list stands for the value of its
-    first element. Each column is a :func:`~flatlens.functions.json_values.scalar`, or what ``read`` makes of it.
+def _text_as_written(value: Json, *paths: Column) -> Column:
+    """The text of a value, in which a number keeps its spelling. The value lies at the first of ``paths`` that exists.
+
+    Parsing turns ``1.0`` into ``1``. The rare numbers with a fraction or exponent are therefore read again,
+    from a copy of the body in which they are quoted.
     """
+    quoted = F.regexp_replace("body", _NUMERIC_VALUE_MEMBER, '$1"$2"')
+    written = F.coalesce(*(F.call_function("get_json_object", quoted, path) for path in paths))
+    return F.when(value.is_fraction(), written).otherwise(value.cast("string"))
 
-    def attribute(index: Column) -> Column:
-        value = Json(F.get("items", index)["value"])
-        path = F.format_string("$.items[%d].value", index)
-        first = _scalar_as_written(value.at(0, "value"), F.concat(path, F.lit("[0].value")))
-        return F.when(value.is_list(), first).when(index >= 0, _scalar_as_written(value, path))
 
-    wanted = constant_array(labels.values(), "string")
-    indexes = F.transform(wanted, lambda label: (F.array_position("items.name", label) - 1).cast("int"))
-    values = F.transform(indexes, attribute)
-    pivoted = with_items(details).withColumn("_values", F.transform(values, read) if read else values)
-    return pivoted.withColumns({name: F.expr(f"_values[{i}]") for i, name in enumerate(labels)}).drop("_values")
+def _first_index(labels: str, label: Column) -> Column:
+    """Where ``label`` first occurs, counted from 0; ``get`` reads the -1 of a missing label as null."""
+    return (F.array_position(labels, label) - 1).cast("int")
 
 
-def _scalar_as_written(value: Json, path: Column) -> Column:
-    """A scalar in which a number keeps its spelling.
+def _unpack(details: DataFrame, names: Iterable[str], values: Column) -> DataFrame:
+    """Add the elements of an array as columns. One lambda over an array keeps the generated code small."""
+    columns = {name: F.expr(f"_values[{i}]") for i, name in enumerate(names)}
+    return details.withColumn("_values", values).withColumns(columns).drop("_values")
 
-    Parsing turns ``1.0`` into ``1``. The rare numbers with a fraction or exponent are therefore read again,
-    from a copy of the body in which they are quoted.
+
+def pivot_attributes(
+    details: DataFrame, labels: Mapping[str, str], read: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Add one column per entry of ``labels``, which maps column names to attribute labels.
+
+    Each column is a :func:`~flatlens.functions.json_values.scalar`, or what ``read`` makes of it.
     """
-    written = F.call_function("get_json_object", F.regexp_replace("body", _NUMERIC_VALUE_MEMBER, '$1"$2"'), path)
-    return scalar(value, text=F.when(value.is_fraction(), written).otherwise(value.cast("string")))
+    values = F.transform(constant_array(labels.values(), "string"), lambda label: F.col("attributes")[label])
+    return _unpack(with_attributes(details), labels, F.transform(values, read) if read else values)
 
 
 def own_market_only(columns: Mapping[str, Column]) -> dict[str, Column]:
@@ -125,29 +144,25 @@ def extract_amenity_flags(details: DataFrame) -> DataFrame:
 def extract_list_attributes(details: DataFrame) -> DataFrame:
     """Add the equipment and telecom lists, from the first item with the label that holds a list or no value."""
 
-    def list_index(label: Column) -> Column:
-        def holds_list(item: Column) -> Column:
-            return (item["name"] == label) & (item["value"].isNull() | Json(item["value"]).is_list())
-
-        return (F.array_position(F.transform("items", holds_list), True) - 1).cast("int")
+    def label_if_list(item: Column) -> Column:
+        return F.when(item["value"].isNull() | Json(item["value"]).is_list(), item["name"])
 
     def texts(index: Column) -> Column:
         def element_text(element: Column, position: Column) -> Column:
-            value = Json(element).at("value")
-            path = F.format_string("$.items[%d].value[%d].value", index, position)
+            value = Json(element)
             return F.coalesce(
                 value.string(),
                 F.initcap(value.boolean().cast("string")),
-                _scalar_as_written(value, path)["text"],
-                F.when(value.variant().isNull(), "").otherwise("None"),
+                _text_as_written(value, F.format_string("$.items[%d].value[%d].value", index, position)),
+                F.when(element.isNull(), "").otherwise("None"),
             )
 
-        elements = Json(F.get("items", index)["value"]).elements()
+        elements = Json(F.get("items", index)["value"]).cast("array<struct<value: variant>>")["value"]
         return F.coalesce(F.transform(elements, element_text), F.array())
 
-    lists = F.transform(F.transform(constant_array(LIST_LABELS.values(), "string"), list_index), texts)
-    listed = with_items(details).withColumn("_lists", lists)
-    return listed.withColumns({name: F.expr(f"_lists[{i}]") for i, name in enumerate(LIST_LABELS)}).drop("_lists")
+    listed = with_attributes(details).withColumn("_list_labels", F.transform("items", label_if_list))
+    indexes = F.array(*(_first_index("_list_labels", F.lit(label)) for label in LIST_LABELS.values()))
+    return _unpack(listed, LIST_LABELS, F.transform(indexes, texts)).drop("_list_labels")
 
 
 def decode_categories(details: DataFrame, code_labels: CodeLabels) -> DataFrame:

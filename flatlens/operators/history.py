@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from flatlens.functions.numbers import exact_mean
+from flatlens import schemas
 from flatlens.markets import PLACEHOLDER_PRICE, UNKNOWN
 from flatlens.operators.joins import ROWS_PER_SPLIT, hot_keys, with_splits
 from flatlens.operators.ordering import number_rows
@@ -23,6 +24,19 @@ SIGHTING_ORDER = ("scraped_at", "observation_id")
 REACH_SKETCH_BITS = 14
 REACH_WINDOW_DAYS = 7
 
+# The last two columns let later sightings be added to the mean.
+DISTRICT_DAILY = schemas.struct_of(
+    day=schemas.DATE,
+    district=schemas.TEXT,
+    observations=schemas.LONG,
+    flagged_new=schemas.LONG,
+    mean_price=schemas.DOUBLE,
+    min_price=schemas.LONG,
+    max_price=schemas.LONG,
+    priced=schemas.LONG,
+    price_total=DecimalType(38, 0),
+)
+
 
 def price_changes(observations: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """One row per sighting whose real price differs from that of the listing's sighting before it."""
@@ -110,21 +124,40 @@ def listing_volume_by_day(listings: DataFrame) -> DataFrame:
     )
 
 
-def district_daily(observations: DataFrame) -> DataFrame:
-    """Per day and district: distinct sightings, those flagged as new, and asking prices. Works on a stream too."""
-    sightings = observations.select(
+def dated_sightings(observations: DataFrame) -> DataFrame:
+    """What the daily summary needs to know of each sighting."""
+    return observations.select(
         "observation_id",
         F.col("scraped_at").cast("date").alias("day"),
         F.coalesce("district", F.lit(UNKNOWN)).alias("district"),
         "is_new_listing",
         "price",
-    ).dropDuplicates(["observation_id"])
-    return sightings.groupBy("day", "district").agg(
-        F.count("*").alias("observations"),
-        F.count_if("is_new_listing").alias("flagged_new"),
-        exact_mean(F.col("price").cast("decimal(20,0)")).alias("mean_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    )
+
+
+def add_to_district_daily(summary: DataFrame, sightings: DataFrame) -> DataFrame:
+    """A :data:`DISTRICT_DAILY` summary with distinct :func:`dated_sightings` added that it doesn't count yet.
+
+    Prices are summed exactly, so the order in which sightings are added can't change a mean.
+    """
+    additions = sightings.selectExpr(
+        "day",
+        "district",
+        "1 AS observations",
+        "IF(is_new_listing, 1, 0) AS flagged_new",
+        "price AS min_price",
+        "price AS max_price",
+        "IF(price IS NULL, 0, 1) AS priced",
+        "price AS price_total",
+    )
+    totals = (F.sum(name).alias(name) for name in ("observations", "flagged_new", "priced", "price_total"))
+    return (
+        summary.drop("mean_price")
+        .unionByName(additions)
+        .groupBy("day", "district")
+        .agg(*totals, F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
+        .withColumn("mean_price", F.try_divide(F.col("price_total").cast("double"), "priced"))
+        .select(*DISTRICT_DAILY.names)
     )
 
 

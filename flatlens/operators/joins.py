@@ -16,6 +16,8 @@ MAX_SPLITS = 16_384
 # Keys beyond the heaviest ones hold under 1/50,000 of the rows each and are left unsplit.
 MAX_HOT_KEYS = 50_000
 
+HOT_KEY = "_hot_key"
+
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """``frame`` computed once and marked for broadcast, or ``None`` if it has too many rows or bytes."""
@@ -34,7 +36,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PE
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
         .select(
-            F.struct(*keys).alias("_hot_key"),
+            F.struct(*keys).alias(HOT_KEY),
             F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS)).alias("_splits"),
         )
     )
@@ -44,8 +46,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PE
 
 def with_splits(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``_splits``: into how many pieces the row's key is cut, 1 unless it is hot. Null keys count too."""
-    marked = frame.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
-    return marked.drop("_hot_key").fillna({"_splits": 1})
+    marked = frame.join(hot, F.struct(*keys) == F.col(HOT_KEY), "left")
+    return marked.drop(HOT_KEY).fillna({"_splits": 1})
 
 
 def salted_join(
@@ -60,14 +62,15 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied, once per piece. The salt is a hash of the ``spread_by``
     columns rather than a random number, so a task that is run again sends its rows to the same places.
+    Neither side is ever broadcast: Catalyst's estimates come from compressed files and can be far too low.
     """
     hot = hot_keys(rows, keys, rows_per_split)
     if hot is None:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
     splits = F.col("_splits")
     salted = with_splits(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), splits))
     copies = with_splits(lookup, keys, hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.drop("_splits").join(copies.drop("_splits"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_splits").join(copies.drop("_splits").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

@@ -58,6 +58,11 @@ def _summary() -> Json:
     return Json(F.col("summary"))
 
 
+def _exact(column: str, member: Json, decimal_type: str) -> Column:
+    """A number that ``column`` holds as a double, rounded half up from the digits that its JSON ``member`` has."""
+    return F.when(F.isnotnull(column), member.cast(decimal_type))
+
+
 def _any_lost(found: dict[str, Column]) -> Column:
     """Whether some number was found and yet its column is null, because it didn't fit."""
     return reduce(operator.or_, (number.isNotNull() & F.isnull(name) for name, number in found.items()))
@@ -92,7 +97,6 @@ def resolve_location(pairs: DataFrame) -> DataFrame:
     detail_first = in_market(RENT) & F.col("locality_is_object")
     summary_first = F.coalesce(text.non_empty(F.col("locality")), "detail_locality")
     address = text.non_empty(F.when(detail_first, F.col("detail_locality")).otherwise(summary_first))
-    latitude, longitude = _summary().at("gps", "lat"), _summary().at("gps", "lon")
     digits = text.first_match(F.col("district"), "[0-9]+")
     located = (
         pairs.withColumn("address_full", address)
@@ -100,8 +104,8 @@ def resolve_location(pairs: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "prague_district_num": digits.try_cast("int"),
-                "latitude": latitude.number(schemas.COORDINATE.simpleString()),
-                "longitude": longitude.number(schemas.COORDINATE.simpleString()),
+                "latitude": _exact("latitude", _summary().at("gps", "lat"), schemas.COORDINATE.simpleString()),
+                "longitude": _exact("longitude", _summary().at("gps", "lon"), schemas.COORDINATE.simpleString()),
                 "_gps": F.struct("latitude", "longitude"),
             }
         )
@@ -118,10 +122,10 @@ def resolve_price_area(pairs: DataFrame) -> DataFrame:
     is_rent = in_market(RENT)
     listed = scalar(_summary().at("usable_area"))
     area, usable_area = F.col("stated_area"), F.col("stated_usable_area")
-    sale_area = first_filled(listed, area, usable_area)
-    rent_area = first_filled(F.col("stated_rental_area"), usable_area, area, listed)
+    sale_sources = F.array(listed, area, usable_area)
+    rent_sources = F.array("stated_rental_area", usable_area, area, listed)
     chosen = {
-        "usable_area": F.when(is_rent, rent_area).otherwise(sale_area),
+        "usable_area": first_filled(F.when(is_rent, rent_sources).otherwise(sale_sources)),
         "floor_area": F.col("stated_floor_area"),
         "land_area": F.when(in_market(SALE), F.col("stated_land_area")),
     }
@@ -138,7 +142,7 @@ def resolve_price_area(pairs: DataFrame) -> DataFrame:
         pairs.withColumns({"_areas": F.transform(F.array(*chosen.values()), measure), "_price": F.col("price")})
         .withColumns(
             {
-                "price": _summary().at("price").number("decimal(19,0)").try_cast("bigint"),
+                "price": _exact("price", _summary().at("price"), "decimal(19,0)").try_cast("bigint"),
                 **{name: number.try_cast(schemas.AREA) for name, number in digits.items()},
                 "price_note": F.coalesce(F.when(is_rent & is_filled(note), scalar_text(note)), "detail_price_note"),
                 "bad_area": F.exists("_areas", lambda value: value["stated"] & value["digits"].isNull()),

@@ -92,12 +92,12 @@ def parse_details(fetches: DataFrame) -> DataFrame:
 
 def once_per_fetch(details: DataFrame) -> DataFrame:
     """Drop repeated deliveries. Called after the extraction, it shuffles a few columns instead of whole bodies."""
-    return details.dropDuplicates(["fetch_id"])
+    return details.distinct()
 
 
 def latest_details(details: DataFrame) -> DataFrame:
     """The last successful fetch of each listing in each run. Only extracted columns go on; the body stays behind."""
-    extracted = details.drop("body", "parsed", "readable", "items")
+    extracted = details.drop("body", "parsed", "readable", "items", "attributes")
     return first_per_group(extracted, DETAIL_KEY, [F.desc("fetched_at"), F.desc("fetch_id")])
 
 

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions.literals import constant_array
-from flatlens.operators.joins import broadcast_if_small, lookup_join
+from flatlens.operators.joins import HOT_KEY, hot_keys
 from flatlens.session import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The most distinct values that the exact aggregate is asked to hold for one quantile.
-MAX_EXACT_VALUES = 100_000
+MAX_EXACT_VALUES = 250_000
 
 # A sketch's rank error is at most 1/SKETCH_ACCURACY of its values, a tenth of one of the cells it is cut into.
 SKETCH_ACCURACY = 10_000
@@ -42,18 +42,18 @@ def quantiles(
 ) -> DataFrame:
     """One row per group with the further ``aggregates`` and one double column per entry of ``levels``.
 
-    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``; they take two passes
-    for groups of up to 25 million values and three for six billion. Estimates take a single pass and are
-    values of the group, within 0.01% of the wanted rank.
+    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``. They count the groups
+    first; one with up to 60 million values then takes one narrowing pass, and one with 15 billion takes two.
+    Estimates take a single pass and are values of the group, within 0.01% of the wanted rank.
     """
     value, wanted = F.col(column).cast("double"), [float(level) for level in levels.values()]
-    if exact:
+    oversized = hot_keys(frame, keys, max_exact_values) if exact else None
+    if oversized is not None:
         frame = frame.withColumn("_group", F.struct(*keys))
         values = frame.select("_group", value.alias("value")).dropna(subset="value")
-        brackets = _find_brackets(values, sorted(set(wanted)), max_exact_values)
-        if brackets is not None:
-            frame = lookup_join(frame, brackets, ["_group"], spread_by=[column])
-            value = _snap_to_brackets(value, len(set(wanted)))
+        brackets = _find_brackets(values, oversized, sorted(set(wanted)), max_exact_values)
+        frame = frame.join(brackets, "_group", "left")
+        value = _snap_to_brackets(value, len(set(wanted)))
     found = F.percentile(value, wanted) if exact else F.percentile_approx(value, wanted, SKETCH_ACCURACY)
     return frame.groupBy(*keys).agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(levels)))
 
@@ -67,21 +67,19 @@ def _snap_to_brackets(value: Column, count: int) -> Column:
     return snapped.otherwise(value)
 
 
-def _find_brackets(values: DataFrame, levels: Sequence[float], max_exact_values: int) -> DataFrame | None:
-    """For each oversized group, the ``low`` and ``high`` of every level in order; ``None`` if there is no such group."""
-    whole_range = {"levels": constant_array(levels, "double"), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
-    brackets = _computed(_narrow(values.withColumns(whole_range)).where(F.col("total") > max_exact_values))
-    if brackets.isEmpty():
-        return None
-    while not brackets.where(F.col("remaining") > max_exact_values).isEmpty():
-        brackets = _computed(_narrow(lookup_join(values, brackets, ["_group"], spread_by=["value"], how="inner")))
-    in_level_order = F.sort_array(F.collect_list(F.struct("levels", "low", "high")))
-    return brackets.groupBy("_group").agg(in_level_order.alias("_brackets"))
-
-
-def _computed(brackets: DataFrame) -> DataFrame:
-    small = broadcast_if_small(brackets)
-    return checkpointed(brackets) if small is None else small
+def _find_brackets(values: DataFrame, groups: DataFrame, levels: Sequence[float], max_values: int) -> DataFrame:
+    """For each of the few oversized ``groups``, the ``low`` and ``high`` of every level in order, to be broadcast."""
+    brackets = groups.select(
+        F.col(HOT_KEY).alias("_group"),
+        constant_array(levels, "double").alias("levels"),
+        F.lit(-math.inf).alias("low"),
+        F.lit(math.inf).alias("high"),
+    )
+    while True:
+        brackets = checkpointed(_narrow(values.join(F.broadcast(brackets), "_group")))
+        if brackets.where(F.col("remaining") > max_values).isEmpty():
+            in_level_order = F.sort_array(F.collect_list(F.struct("levels", "low", "high")))
+            return F.broadcast(brackets.groupBy("_group").agg(in_level_order.alias("_brackets")))
 
 
 def _narrow(bracketed: DataFrame) -> DataFrame:
@@ -104,6 +102,5 @@ def _narrow(bracketed: DataFrame) -> DataFrame:
         F.array("level").alias("levels"),
         F.coalesce(F.get("edges", first_edge.try_cast("int")), low).alias("low"),
         F.coalesce(F.get("edges", last_edge.try_cast("int")), high).alias("high"),
-        "total",
         (F.col("inside") * (_CELLS_KEPT / _CELLS)).alias("remaining"),
     )

@@ -8,9 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.frames import union_all, with_costly_column
+from flatlens.frames import union_all
 from flatlens.functions import display
-from flatlens.markets import MARKETS, RENT, SALE, UNKNOWN, Market, by_market, in_market
+from flatlens.markets import MARKETS, RENT, SALE, UNKNOWN, Market, in_market
 from flatlens.model.terms import TermModel
 from flatlens.operators import features
 from flatlens.operators.joins import lookup_join
@@ -33,19 +33,14 @@ Models = Mapping[Market, PriceModel]
 
 def predict(inputs: DataFrame, models: Models) -> DataFrame:
     """Add ``predicted_price`` from the model of each row's market; null in a market without a model."""
-    unknown = F.lit(None).cast("double")
 
     def predict_market(market: Market) -> DataFrame:
         rows = inputs.where(in_market(market))
-        rows = models[market].transform(rows) if market in models else rows.withColumn("prediction", unknown)
-        return rows.selectExpr(*inputs.columns, "prediction")
+        if market not in models:
+            return rows.withColumn("predicted_price", F.lit(None).cast("double"))
+        return models[market].transform(rows).selectExpr(*inputs.columns, "expm1(prediction) AS predicted_price")
 
-    if all(isinstance(model, TermModel) for model in models.values()):
-        prediction = by_market(lambda market: models[market].prediction() if market in models else unknown)
-        predicted = with_costly_column(inputs, "prediction", prediction)
-    else:
-        predicted = union_all(map(predict_market, MARKETS))
-    return predicted.withColumn("predicted_price", F.expm1("prediction")).drop("prediction")
+    return union_all(map(predict_market, MARKETS))
 
 
 def market_delta(predicted: DataFrame) -> DataFrame:
@@ -78,11 +73,8 @@ def rental_yield(listings: DataFrame, models: Models) -> DataFrame:
 
 def explain_predictions(inputs: DataFrame, models: Mapping[Market, TermModel]) -> DataFrame:
     """Per listing and feature, its ``effect`` on the log price and how far that lies from the market's mean effect."""
-    no_effects = F.lit(None).cast("map<string, double>")
-    per_feature = by_market(lambda market: models[market].effects() if market in models else no_effects)
-    effects = with_costly_column(inputs, "effects", per_feature).select(
-        "market", "hash_id", F.explode("effects").alias("feature", "effect")
-    )
+    no_terms = TermModel(intercept=0.0, features=())
+    effects = union_all(models.get(market, no_terms).effects(inputs.where(in_market(market))) for market in MARKETS)
     means = effects.groupBy("market", "feature").agg(F.avg("effect").alias("mean_effect"))
     compared = lookup_join(effects, means, ["market", "feature"], spread_by=["hash_id"])
-    return compared.selectExpr(*effects.columns, "effect - mean_effect AS contribution")
+    return compared.selectExpr("market", "hash_id", "feature", "effect", "effect - mean_effect AS contribution")

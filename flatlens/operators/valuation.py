@@ -63,8 +63,8 @@ def resolve_coordinates(requests: DataFrame, centroids: DataFrame) -> DataFrame:
 
 
 def once_per_request(requests: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a request, from a table or from a stream."""
-    return requests.dropDuplicates(["request_id"])
+    """Drop repeated deliveries of a request, which are equal in every column."""
+    return requests.distinct()
 
 
 def complete_requests(requests: DataFrame) -> DataFrame:

@@ -84,17 +84,11 @@ class ListingTable(KeyedTable):
             self.replace(self._starting_rows())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge sightings that touch a small part of the table, as the batches of a stream do."""
+        """Merge sightings into the table, and create it if it is missing."""
         if self.exists():
             super().upsert(rows)
         else:
-            self.rewrite_with(rows)
-
-    def rewrite_with(self, sightings: DataFrame) -> None:
-        """Merge sightings of most of the table, as a full crawl brings, straight into a new full version."""
-        versions = self.current()
-        stored = self._scan(versions) if versions else self._starting_rows()
-        self.replace(self._merge(stored.unionByName(sightings)))
+            self.replace(self._merge(self._starting_rows().unionByName(rows)))
 
     def replace(self, rows: DataFrame, note: str | None = None) -> None:
         # Sorted files let Parquet's statistics skip pages in searches by district and price.

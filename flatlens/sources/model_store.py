@@ -22,7 +22,7 @@ from flatlens.sources.versions import VersionedFolder
 log = logging.getLogger(__name__)
 
 MAX_MODEL_TERMS = 100_000
-METRICS_FILE = "metrics.json"
+METRICS_FILE = "accuracy.json"
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ from flatlens.sources.keyed_tables import ListingTable
 
 MAX_CODE_LABELS = 10_000
 
-# Up to this size a landing is cheaper to shuffle than to parse in the few tasks that its files would get.
-SMALL_LANDING_BYTES = 64 * 1024 * 1024
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def scan_listings(
@@ -56,10 +56,13 @@ def read_markets(spark: SparkSession, paths: Mapping[Market, str]) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Landed fetches, as Parquet or JSON Lines, spread over all cores if they lie in a few small files."""
+    """Landed fetches, as Parquet or JSON Lines.
+
+    Parsing a body costs far more than shuffling it, so a landing that is too small to occupy all cores is spread.
+    """
     fetches = spark.read.schema(schema).format(file_format).load(path)
     files, cores = fetches.inputFiles(), spark.sparkContext.defaultParallelism
-    if len(files) < cores and sum(Location(spark, file).size() for file in files) <= SMALL_LANDING_BYTES:
+    if len(files) < cores and sum(Location(spark, file).size() for file in files) < cores * ROW_GROUP_BYTES:
         return fetches.repartition(cores)
     return fetches
 

@@ -13,7 +13,7 @@ from flatlens.session import checkpointed
 from flatlens.sources.keyed_tables import KeyedTable
 from flatlens.sources.model_store import load_models
 from flatlens.sources.tables import read_markets
-from flatlens.streaming.runner import drain, read_arrivals
+from flatlens.streaming.runner import drain, first_deliveries, read_arrivals
 
 ANSWERS = schemas.struct_of(
     request_id=schemas.LONG,
@@ -35,7 +35,7 @@ def answer_new_requests(
 ) -> DataFrame:
     """Answer the request files that have landed since the last run, and return all answers so far.
 
-    The state store remembers every request id, without a watermark, so a copy is dropped however late it
+    The state store remembers every request, without a watermark, so a copy is dropped however late it
     comes. The stream's own plan does nothing else, and so stays valid when another kind of model is put
     into service between runs. The listings are read once per run, not once per batch.
     """
@@ -47,5 +47,5 @@ def answer_new_requests(
         answers.upsert(valuation.value_requests(checkpointed(batch), centroids, models).select(*ANSWERS.names))
 
     arrivals = read_arrivals(spark, requests, schemas.VALUATION_REQUESTS, files_per_batch)
-    drain(valuation.once_per_request(arrivals).writeStream.foreachBatch(answer), f"{output}/progress")
+    drain(first_deliveries(arrivals).writeStream.outputMode("update").foreachBatch(answer), f"{output}/progress")
     return answers.read()

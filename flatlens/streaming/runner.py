@@ -15,6 +15,7 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,17 @@ def read_arrivals(
     return reader.load(path)
 
 
+def first_deliveries(arrivals: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that brings its first copy. Needs the ``update`` output mode.
+
+    A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them before
+    the shuffle, and its state tells whether a row has come in more than one batch. No copy is too late.
+    """
+    stamped = arrivals.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*arrivals.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has landed since the last run with this checkpoint, and raise if that fails."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

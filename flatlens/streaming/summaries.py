@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlens import schemas
 from flatlens.markets import Market
-from flatlens.operators.history import district_daily
-from flatlens.sources.keyed_tables import KeyedTable
-from flatlens.streaming.runner import drain, read_arrivals
+from flatlens.operators.history import DISTRICT_DAILY, add_to_district_daily, dated_sightings
+from flatlens.sources.versions import VersionedTable
+from flatlens.streaming.runner import drain, first_deliveries, read_arrivals
 
 
 def update_district_daily(
@@ -17,10 +17,18 @@ def update_district_daily(
     """Add the sighting files that have landed since the last run to the summary, and return the whole summary.
 
     There is no watermark: a late sighting updates its own day and a late copy is still recognised.
-    Each batch writes only the groups that it changed.
+    Each version of the summary notes the batch that made it, so a batch that is delivered again adds nothing.
     """
-    changes = district_daily(read_arrivals(spark, observations, schemas.observation_schema(market), files_per_batch))
-    summary = KeyedTable(spark, f"{output}/district_daily", changes.schema, ["day", "district"])
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _batch_id: summary.upsert(batch))
+    summary = VersionedTable(spark, f"{output}/district_daily", DISTRICT_DAILY)
+
+    def add_batch(sightings: DataFrame, batch_id: int) -> None:
+        if summary.note() == str(batch_id):
+            # The batch must still run, or the stream would not commit its state.
+            sightings.write.format("noop").mode("overwrite").save()
+        else:
+            summary.replace(add_to_district_daily(summary.read(), sightings), note=str(batch_id))
+
+    arrivals = read_arrivals(spark, observations, schemas.observation_schema(market), files_per_batch)
+    writer = first_deliveries(dated_sightings(arrivals)).writeStream.outputMode("update").foreachBatch(add_batch)
     drain(writer, f"{output}/progress")
-    return summary.read()
+    return summary.read().drop("priced", "price_total")
