@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatlens import schemas
 from flatlens.frames import union_all
-from flatlens.jobs.ingest import Warehouse, ingest
+from flatlens.jobs.ingest import ingest
 from flatlens.jobs.serving import write_scores
 from flatlens.markets import MARKETS
 from flatlens.operators import reports
+from flatlens.operators.normalize import DEFAULT_BASE_URL
 from flatlens.sources.tables import Landing
 from flatlens.sources.versions import publish
+from flatlens.sources.warehouse import Warehouse
 
 
-def refresh_and_report(landing: Landing, warehouse: Warehouse, model: str) -> DataFrame:
+def refresh_and_report(
+    landing: Landing, warehouse: Warehouse, model: str, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
     """Ingest both markets, rescore the merged tables, and publish and return the report by district.
 
-    Listings count as new if they are not in the tables that the warehouse starts from. Those are never
-    written to, so running a stopped or finished day again leaves the same tables and the same report.
+    A listing is new if this landing brought its first sighting and the tables that the warehouse started from
+    lack it. Neither changes when a stopped or finished day is run again, so the report doesn't either.
     """
-    ingest(landing, warehouse)
+    ingest(landing, warehouse, base_url=base_url)
     scores = write_scores(warehouse.spark, warehouse.table_paths(), model, warehouse.path("scores"))
-    earlier = union_all(schemas.as_listings(warehouse.starting_table(market), market) for market in MARKETS)
-    return publish(reports.district_changes(scores, earlier), warehouse.path("district_report"))
+    inherited = union_all(schemas.as_listings(warehouse.starting_table(market), market) for market in MARKETS)
+    first_fetch = landing.pages().agg(F.min("fetched_at")).scalar()
+    return publish(reports.district_changes(scores, inherited, first_fetch), warehouse.path("district_report"))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,47 +11,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens import schemas
-from flatlens.frames import empty_frame
 from flatlens.markets import MARKETS, Market
 from flatlens.operators import conform, crawl_audit, normalize, payloads, upsert
 from flatlens.session import checkpointed, side_by_side
-from flatlens.sources.keyed_tables import KeyedTable, ListingTable
-from flatlens.sources.tables import Landing, scan_listings
+from flatlens.sources.stores import Database
+from flatlens.sources.tables import Landing
 from flatlens.sources.versions import publish
+from flatlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """The folder that holds the listing tables and what is derived from them.
-
-    ``start_from`` names, per market, an existing table to take over if the warehouse has none yet.
-    """
-
-    spark: SparkSession
-    root: str
-    start_from: Mapping[Market, str] = field(default_factory=dict)
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-    def table_paths(self) -> dict[Market, str]:
-        return {market: self.path(market.table) for market in MARKETS}
-
-    def starting_table(self, market: Market) -> DataFrame:
-        if market not in self.start_from:
-            return empty_frame(self.spark, schemas.table_schema(market))
-        return scan_listings(self.spark, self.start_from[market], market, missing_ok=True)
-
-    def table(self, market: Market) -> ListingTable:
-        return ListingTable(self.spark, self.path(market.table), market, self.starting_table(market))
-
-    def quarantine(self) -> KeyedTable:
-        """The rejected summaries. The table is keyed, so a page ingested twice leaves each of them once."""
-        return KeyedTable(self.spark, self.path("quarantine"), normalize.QUARANTINE, payloads.SUMMARY_KEY)
-
-
 def ingest(
     landing: Landing,
     warehouse: Warehouse,
@@ -116,6 +85,13 @@ def merge_observations(observations: str, warehouse: Warehouse, market: Market)
     return table.rows()
 
 
+def import_from_database(database: Database, warehouse: Warehouse, market: Market) -> DataFrame:
+    """Merge the market's table from a relational database into the warehouse, and return what that then holds."""
+    table = warehouse.table(market)
+    table.upsert(upsert.stored_as_sightings(database.read(market.table, schemas.table_schema(market))))
+    return table.rows()
+
+
 def load_export(spark: SparkSession, export: str, target: str, market: Market, run_time: datetime) -> DataFrame:
     """Write an exported copy with degraded types to ``target`` in the market's proper schema."""
     return publish(conform.conform_schema(spark.read.parquet(export), market, run_time), target)

@@ -37,10 +37,10 @@ _DESCRIPTION = ("disposition", "district", "building_type", "floor", "building_c
 
 
 def write_scores(spark: SparkSession, sources: Mapping[Market, str], model: str, output: str) -> DataFrame:
-    """Score every served listing and replace the table at ``output``, which also names each listing's district."""
+    """Score every served listing and replace the table at ``output``, which also has its district and first sighting."""
     served = features.served_listings(read_markets(spark, sources))
     scored = scoring.score_listings(served, load_models(spark, model, list(sources)))
-    return publish(scored.select(*scoring.SCORE_COLUMNS, "district"), output)
+    return publish(scored.select(*scoring.SCORE_COLUMNS, "district", "scraped_at"), output)
 
 
 def build_dashboard(

@@ -127,11 +127,14 @@ def asking_vs_predicted(scored: DataFrame, *counts: Column) -> DataFrame:
     )
 
 
-def district_changes(scored: DataFrame, earlier: DataFrame) -> DataFrame:
-    """:func:`asking_vs_predicted`, also counting the underpriced listings and those not among the ``earlier`` ones."""
-    known = earlier.select("market", "hash_id", F.lit(True).alias("known"))
-    marked = scored.join(known, ["market", "hash_id"], "left")
-    return asking_vs_predicted(marked, F.count_if(F.isnull("known")).alias("new_listings"), _underpriced())
+def district_changes(scored: DataFrame, known: DataFrame, since: Column) -> DataFrame:
+    """:func:`asking_vs_predicted`, also counting the underpriced listings and the new ones.
+
+    A new listing was first seen at or after ``since`` and is not among the ``known`` ones.
+    """
+    marked = scored.join(known.select("market", "hash_id", F.lit(True).alias("known")), ["market", "hash_id"], "left")
+    judged = marked.withColumn("is_new", F.isnull("known") & (F.col("scraped_at") >= since))
+    return asking_vs_predicted(judged, F.count_if("is_new").alias("new_listings"), _underpriced())
 
 
 def listing_table(scored: DataFrame, market: Market) -> DataFrame:

@@ -1,6 +1,6 @@
 """Named queries over a data folder.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. The data folder is only
+Every query takes ``(spark, data_dir)`` and returns a DataFrame; ``catalog`` lists them. The data folder is only
 read: a query that runs a writing job sends the output to a new folder under ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results in DuckDB SQL, as an independent check for the tests.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlens.jobs import ingest as jobs
 from flatlens.markets import RENT, SALE, Market, in_market
 from flatlens.operators import attributes, crawl_audit, normalize, payloads, upsert
+from flatlens.plans.workspace import new_warehouse
 from flatlens.session import new_work_folder
 from flatlens.sources.tables import DataFolder, Landing
 
@@ -16,11 +17,6 @@ _SUMMARY = ("fetch_id", "slot", "market", "hash_id")
 _DETAIL = ("fetch_id", "market", "hash_id")
 
 
-def new_warehouse(spark: SparkSession, data_dir: str) -> jobs.Warehouse:
-    """A warehouse in a new work folder that starts from the data folder's listing tables."""
-    return jobs.Warehouse(spark, new_work_folder(spark, "warehouse"), DataFolder(spark, data_dir).table_paths())
-
-
 def ingest_sale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table after all landed sale pages have been validated, normalised and merged into it."""
     return _ingest(spark, data_dir, SALE)

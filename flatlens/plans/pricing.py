@@ -9,7 +9,7 @@ from flatlens.markets import RENT, SALE, Market
 from flatlens.model.evaluation import regression_metrics
 from flatlens.operators import features, reports, scoring, valuation
 from flatlens.operators.scoring import Models
-from flatlens.plans.ingest import new_warehouse
+from flatlens.plans.workspace import new_warehouse
 from flatlens.session import new_work_folder
 from flatlens.sources.model_store import load_models
 from flatlens.sources.tables import DataFolder, Landing
@@ -27,7 +27,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served listing's predicted price and how far its asking price lies from it, as written."""
     folder, output = DataFolder(spark, data_dir), new_work_folder(spark, "scores")
-    return serving.write_scores(spark, folder.table_paths(), folder.model_path(), output).drop("district")
+    return serving.write_scores(spark, folder.table_paths(), folder.model_path(), output).select(*scoring.SCORE_COLUMNS)
 
 
 def asking_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.markets import SALE
-from flatlens.plans.ingest import new_warehouse
+from flatlens.plans.workspace import new_warehouse
 from flatlens.session import new_work_folder
 from flatlens.sources.tables import DataFolder, Landing, read_markets
 from flatlens.streaming import listings, requests, scores, summaries
@@ -14,7 +14,8 @@ from flatlens.streaming import listings, requests, scores, summaries
 def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of both listing tables after one run of the recurring ingest."""
     warehouse = new_warehouse(spark, data_dir)
-    listings.ingest_new_pages(Landing(spark, data_dir), warehouse)
+    if failures := listings.scheduled_ingest(Landing(spark, data_dir), warehouse, runs=1):
+        raise failures[0]
     return read_markets(spark, warehouse.table_paths()).select(
         "market",
         "hash_id",

@@ -137,13 +137,17 @@ class Database:
         return self._ask(f"SELECT COUNT(*) AS n FROM {table}")[0] if self._exists(table) else 0
 
     def read(self, table: str, schema: StructType, key: str = "hash_id") -> DataFrame:
-        """The table in the types of ``schema``, read over several connections by ranges of an integer ``key``."""
+        """The table in the types of ``schema``, read over several connections by ranges of an integer ``key``.
+
+        Lists may be JSON text or arrays of the database's own.
+        """
         low, high = self._ask(f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}')
         reader = self._reader(table)
         if low is not None:
             reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections)
-        lists = {name: F.from_json(name, schema[name].dataType) for name in _list_columns(schema)}
-        return reader.load().withColumns(lists).to(schema)
+        stored = reader.load()
+        as_text = set(_list_columns(schema)) - set(_list_columns(stored.schema))
+        return stored.withColumns({name: F.from_json(name, schema[name].dataType) for name in as_text}).to(schema)
 
     def write(self, table: str, rows: DataFrame, mode: CopyMode) -> None:
         flat = rows.withColumns({name: F.to_json(name) for name in _list_columns(rows.schema)})

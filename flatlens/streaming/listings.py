@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens import schemas
-from flatlens.jobs.ingest import Warehouse, parse_once
+from flatlens.jobs.ingest import parse_once
 from flatlens.markets import MARKETS, Market
 from flatlens.operators import normalize, upsert
 from flatlens.session import side_by_side
 from flatlens.sources.tables import Landing
+from flatlens.sources.warehouse import Warehouse
 from flatlens.streaming.runner import DEFAULT_INTERVAL, drain, read_arrivals, repeat
 
 # A batch with pages of more runs than this is a backfill, and reads the details of all runs.
@@ -63,8 +64,8 @@ def scheduled_ingest(
     interval: timedelta = DEFAULT_INTERVAL,
     runs: int | None = None,
     base_url: str = normalize.DEFAULT_BASE_URL,
-) -> int:
-    """Run :func:`ingest_new_pages` every ``interval``, and return the number of failed runs."""
+) -> list[Exception]:
+    """Run :func:`ingest_new_pages` now and then every ``interval``, and return the errors of the runs that failed."""
     return repeat(partial(ingest_new_pages, landing, warehouse, base_url=base_url), interval, runs)
 
 

@@ -66,18 +66,20 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def repeat(run: Callable[[], object], interval: timedelta = DEFAULT_INTERVAL, runs: int | None = None) -> int:
-    """Call ``run`` every ``interval``, ``runs`` times or for ever, and return the number of failed runs.
+def repeat(
+    run: Callable[[], object], interval: timedelta = DEFAULT_INTERVAL, runs: int | None = None
+) -> list[Exception]:
+    """Call ``run`` every ``interval``, ``runs`` times or for ever, and return the errors that it raised.
 
     A failure is logged and the next run takes place as usual, picking up the unfinished batch.
     """
-    failures = 0
+    failures = []
     for number in itertools.islice(itertools.count(1), runs):
         next_start = time.monotonic() + interval.total_seconds()
         try:
             run()
-        except Exception:
-            failures += 1
+        except Exception as error:
+            failures.append(error)
             log.exception("Run %d failed.", number)
         if number != runs:
             time.sleep(max(0.0, next_start - time.monotonic()))

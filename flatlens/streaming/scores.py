@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from flatlens import schemas
-from flatlens.jobs.ingest import Warehouse
 from flatlens.markets import Market
 from flatlens.operators import features, scoring
 from flatlens.operators.scoring import Models
 from flatlens.sources.keyed_tables import KeyedTable
 from flatlens.sources.model_store import load_models
+from flatlens.sources.warehouse import Warehouse
 from flatlens.streaming.listings import read_sightings
 from flatlens.streaming.runner import drain
 
