@@ -10,9 +10,9 @@ from __future__ import annotations
 import itertools
 import logging
 import re
-import time
 from collections.abc import Callable
 from datetime import timedelta
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +75,12 @@ def repeat(
     """
     failures = []
     for number in itertools.islice(itertools.count(1), runs):
-        next_start = time.monotonic() + interval.total_seconds()
+        next_start = monotonic() + interval.total_seconds()
         try:
             run()
         except Exception as error:
             failures.append(error)
             log.exception("Run %d failed.", number)
         if number != runs:
-            time.sleep(max(0.0, next_start - time.monotonic()))
+            sleep(max(0.0, next_start - monotonic()))
     return failures
