@@ -18,7 +18,7 @@ from flatlens.plans import catalog
 from flatlens.session import build_session
 from flatlens.sources.stores import CHUNK_ROWS, JDBC_SETTINGS_PREFIX, Database, FolderStore, JsonStore
 from flatlens.sources.tables import Landing
-from flatlens.sources.versions import publish
+from flatlens.sources.versions import publish, read_published
 from flatlens.sources.warehouse import Warehouse
 from flatlens.streaming import listings, requests, scores, summaries
 
@@ -54,6 +54,7 @@ OPTIONS = {
     "stream": {"action": "store_true", "help": "take only the files that have landed since the last run"},
     "tree-divisor": {"type": int, "default": 1, "help": "divide all tree counts, for a short run"},
     "filters": {"type": json.loads, "help": 'JSON object such as {"max_price": 8000000, "need_lift": true}'},
+    "flat": {"type": json.loads, "default": {}, "help": 'JSON object such as {"usable_area": 55, "floor": 4}'},
     "to": {"choices": ("folder", "json", "database"), "default": "folder"},
     "mode": {"choices": ("replace", "append"), "default": "replace"},
     "chunk-rows": {"type": int, "default": CHUNK_ROWS},
@@ -159,6 +160,12 @@ def _value(spark: SparkSession, args: Arguments) -> DataFrame:
     return value(spark, args.requests, _tables(args), args.model, args.output)
 
 
+@_command("estimate", "source market model flat?")
+def _estimate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Estimate the price or rent of one flat."""
+    return serving.value_flat(spark, args.source, args.model, args.market, args.flat)
+
+
 @_command("diagnose", "flats model output rentals?")
 def _diagnose(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure the models in service against the current listings."""
@@ -180,8 +187,10 @@ def _replicate(spark: SparkSession, args: Arguments) -> DataFrame | None:
         target = _database(spark, args.chunk_rows)
     elif not args.output:
         raise SystemExit("Name the target folder with --output.")
+    elif args.to == "json":
+        target = JsonStore(spark, args.output, args.chunk_rows)
     else:
-        target = JsonStore(spark, args.output, args.chunk_rows) if args.to == "json" else FolderStore(spark, args.output)
+        target = FolderStore(spark, args.output)
     if not all(report.counts_match for report in replication.replicate(spark, _tables(args), target, args.mode)):
         raise SystemExit("The copies don't have the expected number of rows.")
     return None
@@ -207,6 +216,12 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish(result, args.output) if args.output else result
 
 
+@_command("show", "source")
+def _show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the first rows of a report or table that a batch job has published."""
+    return read_published(spark, args.source)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flatlens", description="Listing analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names, or all local cores")

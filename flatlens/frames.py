@@ -31,6 +31,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def single_row(spark: SparkSession, values: Mapping[str, object], schema: StructType) -> DataFrame:
+    """A frame of one row that a person has filled in. Columns left out are null; an unknown name is an error."""
+    if unknown := sorted(set(values) - set(schema.names)):
+        raise ValueError(f"There are no fields named {unknown}; choose from {schema.names}.")
+    return local_frame(spark, [values], schema)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 

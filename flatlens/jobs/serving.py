@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens import schemas
-from flatlens.frames import collect_bounded, local_frame
+from flatlens.frames import collect_bounded, single_row
 from flatlens.markets import MARKETS, MARKETS_BY_NAME, Market
 from flatlens.model.evaluation import regression_metrics
 from flatlens.operators import distributions, facets, features, reports, scoring, valuation
@@ -37,7 +37,7 @@ _DESCRIPTION = ("disposition", "district", "building_type", "floor", "building_c
 
 
 def write_scores(spark: SparkSession, sources: Mapping[Market, str], model: str, output: str) -> DataFrame:
-    """Score every served listing and replace the table at ``output``, which also has its district and first sighting."""
+    """Score every served listing, with its district and first sighting, and replace the table at ``output``."""
     served = features.served_listings(read_markets(spark, sources))
     scored = scoring.score_listings(served, load_models(spark, model, list(sources)))
     return publish(scored.select(*scoring.SCORE_COLUMNS, "district", "scraped_at"), output)
@@ -59,10 +59,8 @@ def build_dashboard(
     served = features.served_listings(read_listings(spark, source, market))
     if chosen is None:
         visible = facets.opening_view(served)
-    elif unknown := sorted(set(chosen) - set(schemas.SAVED_FILTERS.names)):
-        raise ValueError(f"There are no filters named {unknown}.")
     else:
-        settings = local_frame(spark, [{**chosen, "filter_id": 0, "market": market.name}], schemas.SAVED_FILTERS)
+        settings = single_row(spark, {**chosen, "filter_id": 0, "market": market.name}, schemas.SAVED_FILTERS)
         visible = facets.filter_listings(served, settings)
 
     scored = scoring.score_listings(visible, load_models(spark, model, [market]))
@@ -87,6 +85,16 @@ def write_valuations(
     return publish(answers.select(*VALUATION_COLUMNS), output)
 
 
+def value_flat(
+    spark: SparkSession, source: str, model: str, market: Market, described: Mapping[str, object]
+) -> DataFrame:
+    """Value one flat, ``described`` by request fields such as ``{"usable_area": 55, "district": "Praha 7"}``."""
+    request = single_row(spark, {**described, "request_id": 0, "market": market.name}, schemas.VALUATION_REQUESTS)
+    centroids = valuation.area_centroids(features.served_listings(read_listings(spark, source, market)))
+    answer = valuation.value_requests(request, centroids, load_models(spark, model, [market]))
+    return answer.select("market", "usable_area", "basis", "predicted_price", "confidence", "band")
+
+
 def diagnose_models(spark: SparkSession, sources: Mapping[Market, str], model: str, output: str) -> DataFrame:
     """Measure the models against today's plausible listings, store the metrics, and return them as loaded back."""
     inputs = features.training_features(read_markets(spark, sources))

@@ -125,9 +125,8 @@ def attribute_label_profile(detail_fetches: DataFrame) -> DataFrame:
             F.coalesce(item.at("value").kind(), F.lit("null")).alias("value_kind"),
         )
 
-    details = payloads.parse_details(detail_fetches).select(
-        "fetch_id", "market", "hash_id", "fetched_at", F.transform(document().at("items").elements(), describe).alias("items")
-    )
+    items = F.transform(document().at("items").elements(), describe).alias("items")
+    details = payloads.parse_details(detail_fetches).select("fetch_id", "market", "hash_id", "fetched_at", items)
     repeats = F.array_position("items", F.col("item")) <= F.col("position")
     profile_key = ("market", "label", "value_kind")
     return (

@@ -91,10 +91,9 @@ def filter_listings(served: DataFrame, filters: DataFrame) -> DataFrame:
         return F.concat(F.lit("in "), district)
 
     wildcard = F.lit("anywhere")
-    places = F.when(F.array_size("districts") > 0, F.transform(F.array_distinct("districts"), place_key))
-    keyed_filters = filters.select(
-        "filter_id", "market", F.struct("*").alias("_filter"), F.explode(places.otherwise(F.array(wildcard))).alias("_place")
-    )
+    asked_for = F.transform(F.array_distinct("districts"), place_key)
+    place = F.explode(F.when(F.array_size("districts") > 0, asked_for).otherwise(F.array(wildcard)))
+    keyed_filters = filters.select("filter_id", "market", F.struct("*").alias("_filter"), place.alias("_place"))
     keyed_listings = served.withColumn("_place", F.explode(F.array(wildcard, place_key(F.col("district")))))
     candidates = lookup_join(keyed_listings, keyed_filters, ["market", "_place"], spread_by=["hash_id"], how="inner")
 

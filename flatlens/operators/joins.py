@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
@@ -27,17 +27,22 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema)) if head.num_rows else frame.limit(0)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame | None:
-    """The keys that are too heavy for one task, for :func:`with_splits`; ``None`` if there are none."""
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT, size: Column | None = None
+) -> DataFrame | None:
+    """The keys that are too heavy for one task, marked for broadcast; ``None`` if there are none.
+
+    A key's weight is its number of rows, or the aggregate ``size``.
+    """
     heaviest = (
         rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_split)
-        .orderBy(F.desc("count"))
+        .agg((F.count("*") if size is None else size).alias("_size"))
+        .where(F.col("_size") > rows_per_split)
+        .orderBy(F.desc("_size"))
         .limit(MAX_HOT_KEYS)
         .select(
             F.struct(*keys).alias(HOT_KEY),
-            F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS)).alias("_splits"),
+            F.least(F.ceil(F.col("_size") / rows_per_split), F.lit(MAX_SPLITS)).alias("_splits"),
         )
     )
     found = heaviest.toArrow()

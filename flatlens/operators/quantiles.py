@@ -21,8 +21,9 @@ from flatlens.session import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The most distinct values that the exact aggregate is asked to hold for one quantile.
+# About the most distinct values that the exact aggregate is asked to hold for one quantile.
 MAX_EXACT_VALUES = 250_000
+_SIZE_ERROR = 0.1
 
 # A sketch's rank error is at most 1/SKETCH_ACCURACY of its values, a tenth of one of the cells it is cut into.
 SKETCH_ACCURACY = 10_000
@@ -42,12 +43,12 @@ def quantiles(
 ) -> DataFrame:
     """One row per group with the further ``aggregates`` and one double column per entry of ``levels``.
 
-    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``. They count the groups
-    first; one with up to 60 million values then takes one narrowing pass, and one with 15 billion takes two.
-    Estimates take a single pass and are values of the group, within 0.01% of the wanted rank.
+    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``. A first pass sizes
+    the groups. One with too many distinct values takes a narrowing pass for up to 60 million rows, and two
+    for 15 billion. Estimates take a single pass and are values of the group, within 0.01% of the wanted rank.
     """
     value, wanted = F.col(column).cast("double"), [float(level) for level in levels.values()]
-    oversized = hot_keys(frame, keys, max_exact_values) if exact else None
+    oversized = hot_keys(frame, keys, max_exact_values, F.approx_count_distinct(value, _SIZE_ERROR)) if exact else None
     if oversized is not None:
         frame = frame.withColumn("_group", F.struct(*keys))
         values = frame.select("_group", value.alias("value")).dropna(subset="value")

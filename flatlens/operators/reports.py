@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens import schemas
-from flatlens.frames import local_frame, union_all
+from flatlens.frames import single_row, union_all
 from flatlens.functions import display
 from flatlens.functions.numbers import whole_mean
 from flatlens.markets import MARKETS, RENT, UNKNOWN, Market, by_market, in_market
@@ -104,7 +104,7 @@ def _kpis_for(groups: DataFrame, scored: DataFrame) -> DataFrame:
 
 def market_kpis(scored: DataFrame, market: Market) -> DataFrame:
     """One row with the count, mean area, mean price and mean prediction of the market's scored listings."""
-    group = local_frame(scored.sparkSession, [{"market": market.name}], schemas.struct_of(market=schemas.TEXT))
+    group = single_row(scored.sparkSession, {"market": market.name}, schemas.struct_of(market=schemas.TEXT))
     return _kpis_for(group, scored)
 
 

@@ -87,7 +87,8 @@ def valuation_confidence(completed: DataFrame) -> DataFrame:
 
     confidence = F.col("confidence")
     band = F.when(confidence >= HIGH_CONFIDENCE, "high").when(confidence >= MEDIUM_CONFIDENCE, "medium")
-    return completed.withColumn("confidence", clamp(points, *CONFIDENCE_RANGE)).withColumn("band", band.otherwise("low"))
+    rated = completed.withColumn("confidence", clamp(points, *CONFIDENCE_RANGE))
+    return rated.withColumn("band", band.otherwise("low"))
 
 
 def value_requests(requests: DataFrame, centroids: DataFrame, models: Models) -> DataFrame:

@@ -95,13 +95,17 @@ WITH long AS (
         SELECT market, usable_area, CAST(floor AS DOUBLE) AS floor, latitude, longitude, distance_to_center_km,
                CAST(energy_num AS DOUBLE) AS energy_num
         FROM ({TRAINING_FEATURES})
-    ) UNPIVOT INCLUDE NULLS (x FOR feature IN (usable_area, floor, latitude, longitude, distance_to_center_km, energy_num))
+    ) UNPIVOT INCLUDE NULLS (
+        x FOR feature IN (usable_area, floor, latitude, longitude, distance_to_center_km, energy_num)
+    )
 )
 SELECT market, feature, count(*) - count(x) AS null_rows, fill_value, avg(coalesce(x, fill_value)) AS mean_value,
        CASE WHEN count(DISTINCT x) > 1 THEN stddev_pop(coalesce(x, fill_value)) ELSE 1 END AS spread
 FROM long GROUP BY market, feature, fill_value"""
 
-_CATEGORICALS = "disposition district neighborhood building_type building_condition ownership_type furnished location_type"
+_CATEGORICALS = (
+    "disposition district neighborhood building_type building_condition ownership_type furnished location_type"
+)
 _ONE_ROW_PER_CATEGORY = f"UNPIVOT (category FOR feature IN ({', '.join(_CATEGORICALS.split())}))"
 
 CATEGORY_VOCABULARY = f"""

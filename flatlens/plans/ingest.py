@@ -44,9 +44,9 @@ def normalize_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalize(spark: SparkSession, data_dir: str, market: Market) -> DataFrame:
-    landing, wanted = Landing(spark, data_dir), in_market(market)
-    outcomes = normalize.normalize(landing.pages().where(wanted), landing.details().where(wanted), landing.code_labels())
-    return normalize.saved_rows(outcomes, market)
+    landing = Landing(spark, data_dir)
+    pages, details = landing.pages().where(in_market(market)), landing.details().where(in_market(market))
+    return normalize.saved_rows(normalize.normalize(pages, details, landing.code_labels()), market)
 
 
 def read_summaries(spark: SparkSession, data_dir: str, max_pages: int = 0) -> DataFrame:

@@ -137,7 +137,8 @@ WITH stated AS (
                     THEN json_extract_string(a, '$') END FOR a IN areas] AS digits,
            [TRY_CAST(d AS DECIMAL(8, 2)) FOR d IN digits] AS stored,
            TRY_CAST({_number("summary", "$.price", "DECIMAL(38, 0)")} AS BIGINT) AS whole_price,
-           CAST(whole_price AS HUGEINT) * 10000 AS dividend, nullif(CAST(abs(stored[1]) * 100 AS HUGEINT), 0) AS divisor,
+           CAST(whole_price AS HUGEINT) * 10000 AS dividend,
+           nullif(CAST(abs(stored[1]) * 100 AS HUGEINT), 0) AS divisor,
            dividend // divisor
                + CAST(2 * (dividend % divisor) + (dividend // divisor) % 2 > divisor AS INT) AS hundredths
     FROM chosen
@@ -298,7 +299,8 @@ GROUP BY ALL HAVING count(*) FILTER (readable) = 0"""
 LABEL_PROFILE = f"""
 SELECT market, coalesce({_string("item", "$.name")}, '') AS label,
        CASE coalesce(json_type(item, '$.value'), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' ELSE 'number' END AS value_kind,
+            WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null'
+            ELSE 'number' END AS value_kind,
        count(*) AS occurrences, count(DISTINCT fetch_id) AS details, count(DISTINCT hash_id) AS listings,
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM (SELECT market, fetch_id, hash_id, fetched_at, unnest(items) AS item FROM ({_DETAILS}))
@@ -323,7 +325,8 @@ def _merged(market: Market, sightings: str, arrival: str) -> str:
         "updated_at price monthly_rent price_per_m2 rent_per_m2 price_note title description usable_area district"
         " address_full latitude longitude floor building_condition energy_class photo_count tags"
     ).split() + (["furnished"] if market == RENT else [])
-    columns = ", ".join(f"{'latest' if name in refreshed else 'earliest'}.{name}" for name in table_schema(market).names)
+    names = table_schema(market).names
+    columns = ", ".join(f"{'latest' if name in refreshed else 'earliest'}.{name}" for name in names)
     return f"""
 WITH versions AS MATERIALIZED (
     SELECT * FROM {market.table} UNION ALL BY NAME SELECT *, {arrival} AS arrival FROM ({sightings})

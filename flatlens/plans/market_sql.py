@@ -132,7 +132,8 @@ GROUP BY ALL"""
 PRICE_BOX_BY_LAYOUT = _price_boxes("market, disposition", "true")
 
 PRICE_BOX_TOP_DISTRICTS = f"""
-SELECT district, CAST(row_number() OVER (ORDER BY listings DESC, district) AS INT) AS district_rank, * EXCLUDE (district)
+SELECT district, CAST(row_number() OVER (ORDER BY listings DESC, district) AS INT) AS district_rank,
+       * EXCLUDE (district)
 FROM ({_price_boxes("district", "market = 'sale'")}) QUALIFY district_rank <= 10"""
 
 RENT_BOX_BY_FURNISHING = f"""

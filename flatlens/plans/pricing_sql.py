@@ -106,7 +106,8 @@ def _market_table(market: str, highlighted: str, *choices: str) -> str:
     filters = " ".join(f"AND ({passes} OR count(*) FILTER ({passes}) OVER () = 0)" for passes in choices)
     return f"""
 SELECT row_number() OVER (ORDER BY updated_at DESC, hash_id) AS row_no, hash_id, title, price,
-       format('{{:,}}', price) AS price_text, area AS usable_area, (tenths // 10) || '.' || (tenths % 10) || ' m²' AS area_text,
+       format('{{:,}}', price) AS price_text, area AS usable_area,
+       (tenths // 10) || '.' || (tenths % 10) || ' m²' AS area_text,
        layout AS disposition, district, building_type, floor, building_condition, {highlighted},
        predicted_price, delta_label, CAST(lift IS TRUE AS INT) AS lift
 FROM (

@@ -23,7 +23,8 @@ APPENDED_COPIES = _for_both_tables("""
 SELECT '{table}' AS table_name, count(*) FILTER (added) AS source_rows, count(*) FILTER (NOT added) AS rows_before,
        count(*) AS target_rows, count(DISTINCT hash_id) AS distinct_ids, count(*) FILTER (lift) AS with_lift,
        true AS counts_match, true AS all_match
-FROM (SELECT hash_id, lift, true AS added FROM {table} UNION ALL SELECT hash_id, lift = 1, false FROM {table}_export)""")
+FROM (SELECT hash_id, lift, true AS added FROM {table}
+      UNION ALL SELECT hash_id, lift = 1, false FROM {table}_export)""")
 
 TABLE_PREVIEWS = _for_both_tables("""
 SELECT '{table}' AS table_name, hash_id, title, {price} AS price, district, count(*) OVER () AS table_rows,

@@ -75,4 +75,5 @@ def test_daily_reach(spark, data_dir):
         week = seen[seen.day.between(row.day - timedelta(days=history.REACH_WINDOW_DAYS - 1), row.day)]
         assert row.landed_rows == len(day)
         exact = [rows[name].nunique() for rows in (day, week) for name in ("hash_id", "seller_id")]
-        assert [row.listings, row.sellers, row.listings_7d, row.sellers_7d] == pytest.approx(exact, rel=COUNT_ERROR, abs=2)
+        estimated = [row.listings, row.sellers, row.listings_7d, row.sellers_7d]
+        assert estimated == pytest.approx(exact, rel=COUNT_ERROR, abs=2)

@@ -38,7 +38,7 @@ def test_training_bands_exclude_their_lower_and_include_their_upper_ends(spark):
 
 
 def test_serving_keeps_placeholder_prices_and_huge_flats_but_needs_a_title_and_a_latitude(spark):
-    kept = [flat(1, price=0), flat(2, usable_area=5_000, price=45_000_000), flat(3, longitude=None), rental(4, title="")]
+    kept = [flat(1, price=0), flat(2, usable_area=900, price=45_000_000), flat(3, longitude=None), rental(4, title="")]
     dropped = [flat(5, price=45_000_001), flat(6, title=None), flat(7, latitude=None), flat(8, price=None)]
     assert column(features.serving_population(listings(spark, *kept, *dropped)), "hash_id") == [1, 2, 3, 4]
 

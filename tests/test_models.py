@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import astuple
+from dataclasses import asdict
 
 import numpy as np
 import pandas as pd
@@ -74,7 +74,8 @@ def test_preprocessing_learns_from_training_rows_only(spark):
     assert scaling["usable_area"]["spread"] == 1
 
     fitted = preprocessing.fit_preprocessing(seen, SALE)
-    unseen = features.serving_features(listings(spark, flat(9, district="Brno", usable_area=52, longitude=None, lift=True)))
+    elsewhere = flat(9, district="Brno", usable_area=52, longitude=None, lift=True)
+    unseen = features.serving_features(listings(spark, elsewhere))
     vector = dict(zip(fitted.names, fitted.transform(unseen).first().features.toArray(), strict=True))
     assert [vector[name] for name in ("usable_area", "longitude", "lift", "garage")] == pytest.approx([2, 0, 1, 0])
     assert (vector["district_Praha 3"], vector["neighborhood_Žižkov"]) == (0, 1)
@@ -93,7 +94,7 @@ def test_the_search_draws_distinct_settings_reproducibly():
     drawn = Search().draw()
     assert drawn == Search().draw() != Search(seed=1).draw()
     assert len(set(drawn)) == 10
-    assert all(value in allowed for each in drawn for value, allowed in zip(astuple(each), tuning.SEARCH_SPACE.values()))
+    assert all(value in tuning.SEARCH_SPACE[name] for each in drawn for name, value in asdict(each).items())
     assert BoostSettings(trees=100).shortened(30).trees == 4
 
 
@@ -129,7 +130,7 @@ def test_the_training_job_publishes_a_useful_model_and_its_reports(spark, data_d
     again = scoring.predict(features.training_features(DataFolder(spark, data_dir).listings(RENT)), reloaded)
     assert column(again, "predicted_price") == column(predictions, "boosted_price")
 
-    sizes = {report.name: read_published(spark, str(report)).count() for report in (tmp_path / "reports/rent").iterdir()}
+    sizes = {path.name: read_published(spark, str(path)).count() for path in (tmp_path / "reports/rent").iterdir()}
     assert sizes.pop("price_box_by_layout") == rows.disposition.nunique()
     assert sizes.pop("price_box_by_furnishing") == rows.furnished.nunique()
     assert sizes.pop("predictions") == sizes.pop("price_area_points") == len(rows)
@@ -167,7 +168,9 @@ def test_the_error_curve_falls(spark, data_dir, table):
 
 
 def test_importance_counts_every_inner_node_once(spark):
-    rows = [flat(i, price=10**6 * (2 + i % 2) * (1 + i % 3), usable_area=20 + i % 3, lift=i % 2 == 0) for i in range(300)]
+    rows = [
+        flat(i, price=10**6 * (2 + i % 2) * (1 + i % 3), usable_area=20 + i % 3, lift=i % 2 == 0) for i in range(300)
+    ]
     training_set = regressors.prepare_training_set(features.training_features(listings(spark, *rows)), SALE)
     trees = regressors.fit_trees(training_set, BoostSettings(trees=2))
     ranking = regressors.feature_importance(training_set, trees).orderBy("feature_rank").toPandas()

@@ -43,7 +43,7 @@ CASES = {
     "empty list gives null": Case({"water": None, "lift": None}, items(("Voda", []), ("Výtah", []))),
     "object is no text": Case({"water": None, "lift": False}, items(("Voda", {"a": 1}), ("Výtah", {"a": 1}))),
     "labels are exact": Case({"water": None}, items(("voda", "x"), ("Voda ", "y"))),
-    "odd items are passed over": Case({"water": "x"}, {"items": [None, 5, {"value": 1}, {"name": "Voda", "value": "x"}]}),
+    "odd items": Case({"water": "x"}, {"items": [None, 5, {"value": 1}, {"name": "Voda", "value": "x"}]}),
     "items that are no list": Case({**SAVED, "water": None, "telco": []}, {"items": {"name": "Voda", "value": "x"}}),
     "numbers keep their spelling": Case(
         {"water": "1.50", "sewage": "1e2", "heating": "2.0", "telco": ["3.10", "7"]},
@@ -90,7 +90,7 @@ CASES = {
     "numbered district": Case(
         {"district": "Praha\xa03", "prague_district_num": 3}, listed={"locality": "Lipová, Praha\xa03 - Žižkov"}
     ),
-    "outer district": Case({"district": "Praha-západ", "prague_district_num": None}, listed={"locality": "Praha-západ"}),
+    "suburb": Case({"district": "Praha-západ", "prague_district_num": None}, listed={"locality": "Praha-západ"}),
     "bare city": Case({"district": "Praha"}, listed={"locality": "Praha - Žižkov"}),
     "another city": Case({"district": None, "address_full": "Brno"}, listed={"locality": "Brno"}),
     "sale prefers the summary's address": Case({"district": "Praha 1"}, PLACED, {"locality": "Praha 1"}),

@@ -61,7 +61,8 @@ def test_a_market_without_a_model_keeps_its_listings(spark):
 
 
 def test_a_prediction_of_zero_has_no_delta(spark):
-    scored = scoring.score_listings(features.served_listings(listings(spark, flat(1))), {SALE: model(term("intercept", 0.0))})
+    served = features.served_listings(listings(spark, flat(1)))
+    scored = scoring.score_listings(served, {SALE: model(term("intercept", 0.0))})
     assert scored.select("predicted_price", "delta", "delta_label").first() == (0.0, None, None)
 
 
@@ -104,8 +105,9 @@ def test_metrics(spark):
 
 
 def test_a_request_is_placed_by_the_most_specific_place_that_it_names(spark):
-    flats = [flat(1, latitude=1, longitude=None), flat(2, latitude=3, longitude=None), flat(3, latitude=8, address_full="")]
-    centroids = valuation.area_centroids(features.served_listings(listings(spark, *flats)))
+    in_zizkov = [flat(1, latitude=1, longitude=None), flat(2, latitude=3, longitude=None)]
+    flats = listings(spark, *in_zizkov, flat(3, latitude=8, address_full=""))
+    centroids = valuation.area_centroids(features.served_listings(flats))
     requests = requests_of(
         spark,
         {"neighborhood": "Žižkov", "district": "Praha 9"},
@@ -139,8 +141,10 @@ def test_confidence(spark):
 
 def test_an_empty_request_takes_the_defaults_and_only_a_bare_letter_is_an_energy_grade(spark):
     terms = [term("intercept", 1.0), term("lift", 2.0, threshold=0.5), term("energy_num", 4.0, threshold=3.5)]
-    requests = requests_of(spark, {}, {"lift": False, "energy_class": "A"}, {"energy_class": "A "}, {"energy_class": "A,B"})
+    graded = [{"lift": False, "energy_class": "A"}, {"energy_class": "A "}, {"energy_class": "A,B"}]
+    requests = requests_of(spark, {}, *graded)
     centroids = valuation.area_centroids(features.served_listings(listings(spark)))
     answers = valuation.value_requests(requests, centroids, {SALE: model(*terms)})
-    assert [math.log1p(price) for price in column(answers, "predicted_price", "request_id")] == pytest.approx([7, 1, 7, 7])
+    prices = column(answers, "predicted_price", "request_id")
+    assert [math.log1p(price) for price in prices] == pytest.approx([7, 1, 7, 7])
     assert column(answers, "usable_area", "request_id") == [40] * 4

@@ -21,7 +21,8 @@ def served(spark, *rows):
 
 def passed(spark, rows, *filters):
     """The ids that each filter passes."""
-    saved = frame(spark, schemas.SAVED_FILTERS, [{"filter_id": i, "market": "sale", **f} for i, f in enumerate(filters)])
+    numbered = [{"filter_id": i, "market": "sale", **settings} for i, settings in enumerate(filters)]
+    saved = frame(spark, schemas.SAVED_FILTERS, numbered)
     pairs = facets.filter_listings(rows, saved).select("filter_id", "hash_id").collect()
     return [sorted(pair.hash_id for pair in pairs if pair.filter_id == i) for i in range(len(filters))]
 
@@ -108,7 +109,7 @@ def test_heat_runs_from_the_cheapest_listing_to_the_ninetieth_percentile(spark):
 
 def test_heat_colours(spark):
     colors = spark.range(5).withColumns(display.heat_color(F.col("id") / 4)).orderBy("id")
-    assert [(row.red, row.green) for row in colors.collect()] == [(0, 255), (127, 255), (255, 255), (255, 127), (255, 0)]
+    assert colors.select("red", "green").collect() == [(0, 255), (127, 255), (255, 255), (255, 127), (255, 0)]
 
 
 def test_a_point_on_a_cell_border_belongs_to_the_higher_cell(spark):
@@ -127,7 +128,7 @@ def test_price_changes_skip_placeholders_and_count_returns(spark):
     prices = [100, None, 100, 1, 80, 100]
     sightings = [observation(10 - day, 1, at(day), price=price) for day, price in enumerate(prices)]
     changes = history.price_changes(frame(spark, OBSERVATIONS, sightings * 2))
-    assert sorted(map(tuple, changes.collect())) == [(5, 1, at(4), at(5), 80, 100, 0.25), (6, 1, at(2), at(4), 100, 80, -0.2)]
+    assert sorted(changes.collect()) == [(5, 1, at(4), at(5), 80, 100, 0.25), (6, 1, at(2), at(4), 100, 80, -0.2)]
 
 
 def test_seller_activity(spark):

@@ -66,7 +66,8 @@ def test_pages(spark, folder, warehouse, deliver, tmp_path):
     landing = Landing(spark, str(tmp_path))
     for name in ("listing_details", "code_labels"):
         Path(landing.path(name)).symlink_to(folder.path(name))
-    deliver(folder.path("result_pages"), tmp_path / "result_pages.parquet", lambda: listings.ingest_new_pages(landing, warehouse))
+    pages = Path(landing.path("result_pages"))
+    deliver(folder.path("result_pages"), pages, lambda: listings.ingest_new_pages(landing, warehouse))
 
     for market, sql in zip(warehouse.table_paths(), (ingest_sql.INGESTED_FLATS, ingest_sql.INGESTED_RENTALS)):
         assert_same_rows(warehouse.table(market).rows(), sql_result(sql, folder.root))
@@ -96,7 +97,8 @@ def test_scores(folder, warehouse, deliver, tmp_path):
 
 def test_requests(spark, folder, deliver, tmp_path):
     def run():
-        return requests.answer_new_requests(spark, f"{tmp_path}/in", folder.table_paths(), folder.model_path(), f"{tmp_path}/out")
+        tables, model = folder.table_paths(), folder.model_path()
+        return requests.answer_new_requests(spark, f"{tmp_path}/in", tables, model, f"{tmp_path}/out")
 
     answers = deliver(folder.path("valuation_requests"), tmp_path / "in", run)
     assert_same_rows(answers, sql_result(streams_sql.ANSWERS, folder.root))
