@@ -41,7 +41,7 @@ def numeric_scaling(features: DataFrame, *, exact: bool = True) -> DataFrame:
     """Per market and numeric feature: the median that fills its nulls, and its mean and spread once they are filled.
 
     The filled column is a mixture of the known values and a constant, so its moments follow from theirs
-    and need no second pass. A constant feature has spread 1.
+    and need no second pass. A constant feature has spread 1, and scales to exactly 0.
     """
     doubles = [F.col(name).cast("double").alias(name) for name in NUMERIC_FEATURES]
     known = quantiles(
@@ -55,7 +55,7 @@ def numeric_scaling(features: DataFrame, *, exact: bool = True) -> DataFrame:
         F.var_pop("value").alias("variance"),
         (F.min("value") < F.max("value")).alias("varies"),
         exact=exact,
-    ).fillna({"fill_value": 0.0, "mean": 0.0})
+    ).fillna({"fill_value": 0.0})
     share, gap = F.col("share"), F.col("fill_value") - F.col("mean")
     variance = share * F.col("variance") + share * (1 - share) * gap * gap
     return known.select(
@@ -63,7 +63,7 @@ def numeric_scaling(features: DataFrame, *, exact: bool = True) -> DataFrame:
         "feature",
         "null_rows",
         "fill_value",
-        (F.col("mean") + (1 - share) * gap).alias("mean_value"),
+        F.when(F.col("varies"), F.col("mean") + (1 - share) * gap).otherwise(F.col("fill_value")).alias("mean_value"),
         F.when(F.col("varies"), F.sqrt(variance)).otherwise(1.0).alias("spread"),
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
@@ -16,8 +16,6 @@ MAX_SPLITS = 16_384
 # Keys beyond the heaviest ones hold under 1/50,000 of the rows each and are left unsplit.
 MAX_HOT_KEYS = 50_000
 
-HOT_KEY = "_hot_key"
-
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """``frame`` computed once and marked for broadcast, or ``None`` if it has too many rows or bytes."""
@@ -27,32 +25,26 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema)) if head.num_rows else frame.limit(0)
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT, size: Column | None = None
-) -> DataFrame | None:
-    """The keys that are too heavy for one task, marked for broadcast; ``None`` if there are none.
+def heaviest(groups: DataFrame, size: str, above: int) -> DataFrame | None:
+    """The groups whose ``size`` is ``above`` a limit, computed once and few enough to broadcast; ``None`` if none."""
+    largest = groups.where(F.col(size) > above).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+    found = largest.toArrow()
+    return groups.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
 
-    A key's weight is its number of rows, or the aggregate ``size``.
-    """
-    heaviest = (
-        rows.groupBy(*keys)
-        .agg((F.count("*") if size is None else size).alias("_size"))
-        .where(F.col("_size") > rows_per_split)
-        .orderBy(F.desc("_size"))
-        .limit(MAX_HOT_KEYS)
-        .select(
-            F.struct(*keys).alias(HOT_KEY),
-            F.least(F.ceil(F.col("_size") / rows_per_split), F.lit(MAX_SPLITS)).alias("_splits"),
-        )
-    )
-    found = heaviest.toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, heaviest.schema)) if found.num_rows else None
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame | None:
+    """The keys that are too heavy for one task, for :func:`with_splits`; ``None`` if there are none."""
+    hot = heaviest(rows.groupBy(*keys).count(), "count", rows_per_split)
+    if hot is None:
+        return None
+    splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS))
+    return hot.select(F.struct(*keys).alias("_hot_key"), splits.alias("_splits"))
 
 
 def with_splits(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``_splits``: into how many pieces the row's key is cut, 1 unless it is hot. Null keys count too."""
-    marked = frame.join(hot, F.struct(*keys) == F.col(HOT_KEY), "left")
-    return marked.drop(HOT_KEY).fillna({"_splits": 1})
+    marked = frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+    return marked.drop("_hot_key").fillna({"_splits": 1})
 
 
 def salted_join(

@@ -118,7 +118,7 @@ def read_details(fetches: DataFrame) -> DataFrame:
         "detail_price AS price",
         "item_count",
     )
-    return detail_attempts(fetches).join(details, list(DETAIL_KEY), "left")
+    return detail_attempts(fetches).join(details.hint("merge"), list(DETAIL_KEY), "left")
 
 
 def attach_details(summaries: DataFrame, details: DataFrame) -> DataFrame:

@@ -1,35 +1,32 @@
 """Exact and estimated quantiles per group.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task's memory. That is fine for small
-groups and impossible for a whole market. A quantile, though, depends only on the values at two adjacent
-ranks. Once these are known to lie in a narrow bracket, every value outside it can be replaced by an end of
-the bracket: the quantile stays the same and few distinct values remain. Brackets come from mergeable
-sketches, and each pass over the data narrows them about 250-fold.
+Spark's ``percentile`` gathers every distinct value of a group in one task. That is fine for floors or round
+prices and impossible for the unit prices of a whole market. A quantile, though, depends only on the values at
+two adjacent ranks. Once these are known to lie in a narrow *bracket*, every value outside it can be replaced by
+an end of the bracket: the quantile stays the same and few distinct values remain. Brackets are found with
+histograms, which are counted across the whole cluster.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.functions.literals import constant_array
-from flatlens.operators.joins import HOT_KEY, hot_keys
+from flatlens.operators.joins import heaviest
 from flatlens.session import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# About the most distinct values that the exact aggregate is asked to hold for one quantile.
+# About the most distinct values that one task is asked to hold for one quantile.
 MAX_EXACT_VALUES = 250_000
-_SIZE_ERROR = 0.1
+DISTINCT_COUNT_ERROR = 0.1
+HISTOGRAM_CELLS = 20_000
 
-# A sketch's rank error is at most 1/SKETCH_ACCURACY of its values, a tenth of one of the cells it is cut into.
-SKETCH_ACCURACY = 10_000
-_CELLS = 1_000
-_CELLS_KEPT = 4
-_CELL_EDGES = f"array({', '.join(f'{cell / _CELLS}D' for cell in range(_CELLS + 1))})"
+# An estimate's rank is off by at most 1/SKETCH_ACCURACY of its group.
+SKETCH_ACCURACY = 1_000
 
 
 def quantiles(
@@ -43,20 +40,99 @@ def quantiles(
 ) -> DataFrame:
     """One row per group with the further ``aggregates`` and one double column per entry of ``levels``.
 
-    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``. A first pass sizes
-    the groups. One with too many distinct values takes a narrowing pass for up to 60 million rows, and two
-    for 15 billion. Estimates take a single pass and are values of the group, within 0.01% of the wanted rank.
+    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``. They take two passes,
+    and one or two more if some group has too many distinct values. Estimates take one pass.
     """
-    value, wanted = F.col(column).cast("double"), [float(level) for level in levels.values()]
-    oversized = hot_keys(frame, keys, max_exact_values, F.approx_count_distinct(value, _SIZE_ERROR)) if exact else None
-    if oversized is not None:
-        frame = frame.withColumn("_group", F.struct(*keys))
-        values = frame.select("_group", value.alias("value")).dropna(subset="value")
-        brackets = _find_brackets(values, oversized, sorted(set(wanted)), max_exact_values)
-        frame = frame.join(brackets, "_group", "left")
-        value = _snap_to_brackets(value, len(set(wanted)))
-    found = F.percentile(value, wanted) if exact else F.percentile_approx(value, wanted, SKETCH_ACCURACY)
-    return frame.groupBy(*keys).agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(levels)))
+    wanted = [float(level) for level in levels.values()]
+    rows = frame.withColumn("_value", F.col(column).cast("double"))
+    if exact:
+        rows = _thin_out(rows, keys, sorted(set(wanted)), max_exact_values)
+        counted, aggregates = _count_values(rows, keys, aggregates)
+        # The counts are distinct already, so partial percentiles before the shuffle would only cost time.
+        rows = counted.repartition(*keys)
+        found = F.percentile("_value", wanted, F.col("_rows"))
+    else:
+        found = F.percentile_approx("_value", wanted, SKETCH_ACCURACY)
+    return rows.groupBy(*keys).agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(levels)))
+
+
+def _count_values(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
+    """The ``_rows`` with each distinct ``_value`` of a group, and aggregates that pass ``aggregates`` on from there.
+
+    Counting first spreads a hot group over the cluster. A second grouping set computes the aggregates in the same pass.
+    """
+    per_value = [*keys, "_value"]
+    if not aggregates:
+        return rows.groupBy(*per_value).agg(F.count("*").alias("_rows")), []
+    counted = rows.groupingSets([per_value, keys], *per_value).agg(
+        F.count("*").alias("_rows"), F.grouping("_value").alias("_is_whole_group"), *aggregates
+    )
+    names = counted.columns[-len(aggregates) :]
+    return counted, [F.max_by(name, "_is_whole_group").alias(name) for name in names]
+
+
+def _thin_out(rows: DataFrame, keys: Sequence[str], levels: Sequence[float], max_values: int) -> DataFrame:
+    """``rows`` with the same quantiles of ``_value``, and no group with far more than ``max_values`` distinct ones."""
+    value = F.col("_value")
+    finite = F.when(F.abs(value) < float("inf"), value)
+    groups = rows.groupBy(*keys).agg(
+        F.approx_count_distinct(value, DISTINCT_COUNT_ERROR).alias("size"),
+        F.min(finite).alias("low"),
+        F.max(finite).alias("high"),
+    )
+    oversized = heaviest(groups.select(F.struct(*keys).alias("_group"), "size", "low", "high"), "size", max_values)
+    if oversized is None:
+        return rows
+
+    grouped = rows.withColumn("_group", F.struct(*keys))
+    values = grouped.select("_group", "_value").dropna(subset="_value")
+    brackets = oversized.withColumn("level", F.explode(constant_array(levels, "double")))
+    while True:
+        brackets = checkpointed(_narrow(values, brackets))
+        if brackets.where(F.col("size") > max_values).isEmpty():
+            break
+    in_level_order = F.sort_array(F.collect_list(F.struct("level", "low", "high"))).alias("_brackets")
+    bracketed = grouped.join(F.broadcast(brackets.groupBy("_group").agg(in_level_order)), "_group", "left")
+    return bracketed.withColumn("_value", _snap_to_brackets(value, len(levels))).drop("_group", "_brackets")
+
+
+def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
+    """Count the values in equal cells of each bracket, and shrink it to the cell that holds its level's ranks.
+
+    The new ``size`` is the number of rows left in the bracket, or 0 once the values at both ranks are known.
+    """
+    value = F.col("_value")
+    cell = (
+        F.when(value < F.col("low"), 0)
+        .when(value > F.col("high"), HISTOGRAM_CELLS + 2)
+        .otherwise(F.coalesce(F.width_bucket(value, "low", "high", HISTOGRAM_CELLS), F.lit(1)))
+    )
+    cells = (
+        values.join(F.broadcast(brackets), "_group")
+        .groupBy("_group", "level", cell.alias("cell"))
+        .agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+    )
+    histogram = Window.partitionBy("_group", "level")
+    ranked = cells.withColumns(
+        {
+            "position": F.col("level") * (F.sum("rows").over(histogram) - 1),
+            "first_rank": F.sum("rows").over(histogram.orderBy("cell")) - F.col("rows"),
+            "last_rank": F.sum("rows").over(histogram.orderBy("cell")) - 1,
+        }
+    )
+    # Where the two ranks lie in two cells, they are the greatest value of one and the least of the other.
+    bounds = ranked.where("first_rank <= ceil(position) AND last_rank >= floor(position)").selectExpr(
+        "_group",
+        "level",
+        "rows",
+        "IF(last_rank = floor(position), greatest, least) AS low",
+        "IF(first_rank = ceil(position), least, greatest) AS high",
+    )
+    return bounds.groupBy("_group", "level").agg(
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.sum(F.when(F.col("low") < F.col("high"), F.col("rows")).otherwise(0)).alias("size"),
+    )
 
 
 def _snap_to_brackets(value: Column, count: int) -> Column:
@@ -66,42 +142,3 @@ def _snap_to_brackets(value: Column, count: int) -> Column:
     for bracket in brackets:
         snapped = snapped.when(value < bracket["low"], bracket["low"]).when(value <= bracket["high"], value)
     return snapped.otherwise(value)
-
-
-def _find_brackets(values: DataFrame, groups: DataFrame, levels: Sequence[float], max_values: int) -> DataFrame:
-    """For each of the few oversized ``groups``, the ``low`` and ``high`` of every level in order, to be broadcast."""
-    brackets = groups.select(
-        F.col(HOT_KEY).alias("_group"),
-        constant_array(levels, "double").alias("levels"),
-        F.lit(-math.inf).alias("low"),
-        F.lit(math.inf).alias("high"),
-    )
-    while True:
-        brackets = checkpointed(_narrow(values.join(F.broadcast(brackets), "_group")))
-        if brackets.where(F.col("remaining") > max_values).isEmpty():
-            in_level_order = F.sort_array(F.collect_list(F.struct("levels", "low", "high")))
-            return F.broadcast(brackets.groupBy("_group").agg(in_level_order.alias("_brackets")))
-
-
-def _narrow(bracketed: DataFrame) -> DataFrame:
-    """Cut the inside of every bracket into equally full cells, and keep the cells around each level's ranks."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inner_value = F.when((value > low) & (value < high), value)
-    sketched = bracketed.groupBy("_group", "levels", "low", "high").agg(
-        F.count("*").alias("total"),
-        F.count_if(value <= low).alias("before"),
-        F.count(inner_value).alias("inside"),
-        F.percentile_approx(inner_value, F.expr(_CELL_EDGES), SKETCH_ACCURACY).alias("edges"),
-    )
-    rank_inside = F.col("level") * (F.col("total") - 1) + 1 - F.col("before")
-    cells_per_value = F.try_divide(F.lit(_CELLS), F.col("inside"))
-    # One spare cell on each side absorbs the sketch's error. An edge beyond either end keeps the old bound.
-    first_edge = F.least(F.floor(F.floor(rank_inside) * cells_per_value) - 1, F.lit(_CELLS))
-    last_edge = F.greatest(F.ceil(F.ceil(rank_inside) * cells_per_value) + 1, F.lit(0))
-    return sketched.withColumn("level", F.explode("levels")).select(
-        "_group",
-        F.array("level").alias("levels"),
-        F.coalesce(F.get("edges", first_edge.try_cast("int")), low).alias("low"),
-        F.coalesce(F.get("edges", last_edge.try_cast("int")), high).alias("high"),
-        (F.col("inside") * (_CELLS_KEPT / _CELLS)).alias("remaining"),
-    )

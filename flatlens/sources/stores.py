@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from flatlens.operators.conform import degrade_to
+from flatlens.session import new_work_folder, runs_in_one_process
 from flatlens.sources.files import Location
 from flatlens.sources.versions import VersionedFolder, VersionedTable
 
@@ -130,6 +132,18 @@ class Database:
         connections = int(options.pop("numPartitions", cls.connections))
         return cls(spark, options, chunk_rows, connections) if "url" in options else None
 
+    @classmethod
+    def private(cls, spark: SparkSession, chunk_rows: int = CHUNK_ROWS) -> Database:
+        """A new database of the Derby engine that ships with Spark, which only this process can open.
+
+        It lies in the session's work folder if that is on a local disk, and in memory otherwise.
+        """
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"Set {JDBC_SETTINGS_PREFIX}url to a database that all executors can reach.")
+        folder = urlparse(new_work_folder(spark, "database"))
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        return cls(spark, {"url": f"jdbc:derby:{storage}:{folder.path};create=true"}, chunk_rows)
+
     def check(self) -> None:
         self._reader("(VALUES (1)) AS probe (answer)").load().first()
 

@@ -1,12 +1,11 @@
 """Copies in other stores, and conversions to and from their types.
 
-The database is the Derby engine inside Spark's own process, held in memory. No server is started.
+The database is the Derby engine inside Spark's own process. No server is started.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -38,7 +37,7 @@ def sources(tmp_path) -> dict:
 
 @pytest.fixture
 def database(spark) -> Database:
-    return Database(spark, {"url": f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"}, chunk_rows=2)
+    return Database.private(spark, chunk_rows=2)
 
 
 @pytest.mark.parametrize(
