@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from flatlens import schemas
 from flatlens.markets import PLACEHOLDER_PRICE, UNKNOWN
-from flatlens.operators.joins import ROWS_PER_SPLIT, hot_keys, with_splits
+from flatlens.operators.joins import hot_keys, with_splits
 from flatlens.operators.ordering import number_rows
 from flatlens.operators.quantiles import quantiles
 from flatlens.session import checkpointed
@@ -38,10 +38,10 @@ DISTRICT_DAILY = schemas.struct_of(
 )
 
 
-def price_changes(observations: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def price_changes(observations: DataFrame) -> DataFrame:
     """One row per sighting whose real price differs from that of the listing's sighting before it."""
     priced = observations.where(F.col("price") > PLACEHOLDER_PRICE).select("hash_id", *SIGHTING_ORDER, "price")
-    hot = hot_keys(priced, ["hash_id"], rows_per_split)
+    hot = hot_keys(priced, ["hash_id"])
     if hot is None:
         paired = _pair_in_window(priced)
     else:

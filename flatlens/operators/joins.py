@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
+from flatlens.session import Threshold
+
+MAX_BROADCAST_ROWS = Threshold("spark.flatlens.maxBroadcastRows", 200_000)
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
-ROWS_PER_SPLIT = 50_000
+ROWS_PER_SPLIT = Threshold("spark.flatlens.rowsPerSplit", 50_000)
 MAX_SPLITS = 16_384
-# Keys beyond the heaviest ones hold under 1/50,000 of the rows each and are left unsplit.
+# Keys beyond the heaviest ones hold under 1/50,000 of the rows each, and are processed like any other key.
 MAX_HOT_KEYS = 50_000
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+def broadcast_if_small(frame: DataFrame) -> DataFrame | None:
     """``frame`` computed once and marked for broadcast, or ``None`` if it has too many rows or bytes."""
+    max_rows = MAX_BROADCAST_ROWS.for_session_of(frame)
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return None
@@ -32,8 +35,9 @@ def heaviest(groups: DataFrame, size: str, above: int) -> DataFrame | None:
     return groups.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that are too heavy for one task, for :func:`with_splits`; ``None`` if there are none."""
+    rows_per_split = ROWS_PER_SPLIT.for_session_of(rows)
     hot = heaviest(rows.groupBy(*keys).count(), "count", rows_per_split)
     if hot is None:
         return None
@@ -48,12 +52,7 @@ def with_splits(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFr
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-    rows_per_split: int = ROWS_PER_SPLIT,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """A left or inner shuffle join that spreads each hot key of ``rows`` over many tasks.
 
@@ -61,7 +60,7 @@ def salted_join(
     columns rather than a random number, so a task that is run again sends its rows to the same places.
     Neither side is ever broadcast: Catalyst's estimates come from compressed files and can be far too low.
     """
-    hot = hot_keys(rows, keys, rows_per_split)
+    hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup.hint("merge"), list(keys), how)
     splits = F.col("_splits")
@@ -71,19 +70,14 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join many rows to a table that is usually small, such as per-group statistics.
 
     The lookup is measured first. If it is small, ``rows`` is not shuffled at all; otherwise this is a
     :func:`salted_join`.
     """
-    small = broadcast_if_small(lookup, max_broadcast_rows)
+    small = broadcast_if_small(lookup)
     if small is not None:
         return rows.join(small, list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)

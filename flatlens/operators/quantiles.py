@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from flatlens.functions.literals import constant_array
 from flatlens.operators.joins import heaviest
-from flatlens.session import checkpointed
+from flatlens.session import Threshold, checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # About the most distinct values that one task is asked to hold for one quantile.
-MAX_EXACT_VALUES = 250_000
+MAX_EXACT_VALUES = Threshold("spark.flatlens.maxExactValues", 250_000)
 DISTINCT_COUNT_ERROR = 0.1
 HISTOGRAM_CELLS = 20_000
 
@@ -36,7 +36,6 @@ def quantiles(
     levels: Mapping[str, float],
     *aggregates: Column,
     exact: bool = True,
-    max_exact_values: int = MAX_EXACT_VALUES,
 ) -> DataFrame:
     """One row per group with the further ``aggregates`` and one double column per entry of ``levels``.
 
@@ -46,7 +45,7 @@ def quantiles(
     wanted = [float(level) for level in levels.values()]
     rows = frame.withColumn("_value", F.col(column).cast("double"))
     if exact:
-        rows = _thin_out(rows, keys, sorted(set(wanted)), max_exact_values)
+        rows = _thin_out(rows, keys, sorted(set(wanted)), MAX_EXACT_VALUES.for_session_of(frame))
         counted, aggregates = _count_values(rows, keys, aggregates)
         # The counts are distinct already, so partial percentiles before the shuffle would only cost time.
         rows = counted.repartition(*keys)

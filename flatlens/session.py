@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,17 @@ SESSION_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Threshold:
+    """A size at which an operator changes its method, never its result. The Spark ``setting`` overrides it."""
+
+    setting: str
+    default: int
+
+    def for_session_of(self, frame: DataFrame) -> int:
+        return int(frame.sparkSession.conf.get(self.setting, str(self.default)))
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("flatlens").config(map={**SESSION_DEFAULTS, **(settings or {})})

@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from flatlens.operators.joins import MAX_BROADCAST_ROWS, ROWS_PER_SPLIT
+from flatlens.operators.quantiles import MAX_EXACT_VALUES
 from flatlens.plans import features_sql, ingest_sql, market_sql, pricing_sql, replication_sql, streams_sql
 from flatlens.plans.catalog import QUERIES, purpose
 from tests.support import assert_same_rows, sql_result
@@ -129,6 +131,17 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_rows(result, sql_result(SQL[name], data_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["attach_details", "numeric_scaling", "market_kpis", "seller_pricing", "sale_dashboard", "request_coordinates"],
+)
+def test_the_methods_for_large_data_give_the_same_result(spark, configure, data_dir, name):
+    configure(MAX_BROADCAST_ROWS.setting, 0)
+    configure(ROWS_PER_SPLIT.setting, 2)
+    configure(MAX_EXACT_VALUES.setting, 10)
+    assert_same_rows(QUERIES[name](spark, data_dir), sql_result(SQL[name], data_dir))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

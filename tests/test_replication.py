@@ -21,7 +21,7 @@ from flatlens.operators import conform, reconcile
 from flatlens.sources.stores import JDBC_SETTINGS_PREFIX, Database, FolderStore, JsonStore
 from flatlens.sources.warehouse import Warehouse
 from tests.samples import FLATS, START, at, flat, frame, write
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, rows_of
 
 AWKWARD = [
     flat(-(2**63), title="", tags=[], lift=False, updated_at=datetime(2025, 3, 30, 2, 30, 0, 123_999)),
@@ -141,12 +141,13 @@ def test_an_unreachable_database_stops_the_copy(spark, sources):
         replication.replicate(spark, sources, Database(spark, {"url": "jdbc:derby:memory:never_created"}))
 
 
-def test_the_connection_comes_from_the_settings_and_is_never_printed(spark):
+def test_the_connection_comes_from_the_settings_and_is_never_printed(spark, configure):
     assert Database.from_settings(spark) is None
     # The address and the password are made up for the test.
     options = {"url": "jdbc:postgresql://db.example/listings", "password": "not-a-secret", "numPartitions": "3"}
-    with session_settings(spark, {JDBC_SETTINGS_PREFIX + name: value for name, value in options.items()}):
-        database = Database.from_settings(spark)
+    for name, value in options.items():
+        configure(JDBC_SETTINGS_PREFIX + name, value)
+    database = Database.from_settings(spark)
     assert (database.options["url"], database.connections) == (options["url"], 3)
     assert options["password"] not in repr(database)
 
