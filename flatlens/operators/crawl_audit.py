@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlens import schemas
 from flatlens.functions.json_values import Json
+from flatlens.functions.literals import look_up
+from flatlens.markets import by_market
 from flatlens.operators import payloads
 from flatlens.operators.joins import lookup_join
 from flatlens.operators.payloads import DETAIL_KEY, document
@@ -36,6 +39,22 @@ def ingest_report(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def column_fill_rates(outcomes: DataFrame) -> DataFrame:
+    """Per run and column of its market's table, the share of the saved summaries in which that column has a value.
+
+    A label that the site has renamed shows here as a column that is suddenly empty.
+    """
+    counts = (F.expr(f"count({name}) AS {name}") for name in schemas.LISTING.names)
+    runs = outcomes.where(F.col("outcome") == "saved").groupBy(*RUN_KEY).agg(F.count("*").alias("saved"), *counts)
+    listed = F.col("listing_column")
+    stored_name = by_market(lambda market: look_up(schemas.stored_names(market), listed, "string", "string"))
+    return (
+        runs.unpivot([*RUN_KEY, "saved"], schemas.LISTING.names, "listing_column", "filled")
+        .select(*RUN_KEY, stored_name.alias("column_name"), "saved", "filled", F.expr("filled / saved AS fill_rate"))
+        .dropna(subset="column_name")
+    )
+
+
 def page_states(pages: DataFrame) -> DataFrame:
     """Per run and page number: its attempts, whether one was readable, and the size announced by the first such.
 

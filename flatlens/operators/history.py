@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from flatlens import schemas
 from flatlens.markets import PLACEHOLDER_PRICE, UNKNOWN
-from flatlens.operators.joins import hot_keys, with_splits
+from flatlens.operators.joins import hot_keys, lookup_join, with_splits
 from flatlens.operators.ordering import number_rows
 from flatlens.operators.quantiles import quantiles
 from flatlens.session import checkpointed
@@ -24,6 +24,9 @@ SIGHTING_ORDER = ("scraped_at", "observation_id")
 REACH_SKETCH_BITS = 14
 REACH_WINDOW_DAYS = 7
 
+# Crawls miss a day now and then, so a listing counts as withdrawn only after this long without a sighting.
+WITHDRAWN_AFTER_DAYS = 7
+
 # The last two columns let later sightings be added to the mean.
 DISTRICT_DAILY = schemas.struct_of(
     day=schemas.DATE,
@@ -124,6 +127,25 @@ def listing_volume_by_day(listings: DataFrame) -> DataFrame:
     )
 
 
+def time_on_market(listings: DataFrame, withdrawn_after_days: int = WITHDRAWN_AFTER_DAYS) -> DataFrame:
+    """Per district, null included: the listings on offer, those withdrawn, and the median days that these were up.
+
+    The tables never drop a listing. One is withdrawn if its market has been seen for some days without it.
+    """
+    latest = listings.groupBy("market").agg(F.max("updated_at").alias("latest"))
+    is_withdrawn = F.datediff("latest", "updated_at") > withdrawn_after_days
+    days_up = F.greatest(F.datediff("updated_at", "scraped_at"), F.lit(0))
+    dated = lookup_join(listings, latest, ["market"], spread_by=["hash_id"])
+    return quantiles(
+        dated.withColumn("days", F.when(is_withdrawn, days_up)),
+        ["market", "district"],
+        "days",
+        {"median_days": 0.5},
+        F.count_if(F.isnull("days")).alias("on_offer"),
+        F.count("days").alias("withdrawn"),
+    )
+
+
 def dated_sightings(observations: DataFrame) -> DataFrame:
     """What the daily summary needs to know of each sighting."""
     return observations.select(

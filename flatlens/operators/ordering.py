@@ -28,7 +28,7 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows of each group from 1, however large the group. ``order`` must leave no ties.
+    """Number all rows of each group from 1, however large the group. ``order`` leaves no ties; keys aren't null.
 
     The rows are range-sorted across the cluster and checkpointed, which fixes every row's partition and
     position for good. A row's number is then its position plus the sizes of the partitions before it,

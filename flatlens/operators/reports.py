@@ -164,10 +164,24 @@ def best_deals(scored: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def _price_ratios(scored: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``ratio`` of asking to predicted price of the seriously priced listings, checkpointed for several passes."""
+    judged = scored.where(F.isnotnull("delta") & has_real_price())
+    return checkpointed(judged.select("market", *keys, "delta", F.expr("price / predicted_price").alias("ratio")))
+
+
 def seller_pricing(scored: DataFrame) -> DataFrame:
     """Per seller: its listings, how many are underpriced, its median ratio of asking to predicted, and its share."""
-    judged = scored.where(F.isnotnull("delta") & F.isnotnull("seller_id") & has_real_price())
-    ratios = checkpointed(judged.selectExpr("market", "seller_id", "delta", "price / predicted_price AS ratio"))
+    ratios = _price_ratios(scored.where(F.isnotnull("seller_id")), "seller_id")
     sellers = quantiles(ratios, ["market", "seller_id"], "ratio", {"median_ratio": 0.5}, _listings(), _underpriced())
     shared = lookup_join(sellers, ratios.groupBy("market").count(), ["market"], spread_by=["seller_id"])
     return shared.withColumn("market_share", F.col("listings") / F.col("count")).drop("count")
+
+
+def monthly_price_index(scored: DataFrame) -> DataFrame:
+    """Per month in which listings first appeared: their median ratio of asking to predicted price.
+
+    Unlike a mean price, it doesn't move when the mix of flats does. Its drift shows when to retrain the model.
+    """
+    ratios = _price_ratios(scored, F.trunc(F.col("scraped_at").cast("date"), "month").alias("month"))
+    return quantiles(ratios, ["market", "month"], "ratio", {"price_index": 0.5}, _listings(), _underpriced())

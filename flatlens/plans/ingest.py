@@ -150,6 +150,12 @@ def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_audit.ingest_report(pages, outcomes)
 
 
+def column_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each crawl run, how often each stored column has a value, to catch columns that go empty."""
+    landing = Landing(spark, data_dir)
+    return crawl_audit.column_fill_rates(normalize.normalize(landing.pages(), landing.details(), landing.code_labels()))
+
+
 def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each crawl run, the pages it announced beside those that landed."""
     return crawl_audit.page_coverage(Landing(spark, data_dir).pages())

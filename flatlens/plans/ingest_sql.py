@@ -340,10 +340,21 @@ WITH versions AS MATERIALIZED (
 SELECT {columns} FROM earliest JOIN latest USING (hash_id)"""
 
 
+def _fill_rates(market: Market) -> str:
+    names = table_schema(market).names
+    return f"""
+SELECT '{market.name}' AS market, run_id, unnest({names}) AS column_name, count(*) AS saved,
+       unnest([{", ".join(f"count({name})" for name in names)}]) AS filled
+FROM ({_normalized(market)}) JOIN (SELECT DISTINCT fetch_id, run_id FROM result_pages) USING (fetch_id)
+GROUP BY run_id"""
+
+
 NORMALIZED_SALES = _normalized(SALE)
 
 NORMALIZED_RENTALS = _normalized(RENT)
 
+COLUMN_FILL_RATES = f"SELECT *, filled / saved AS fill_rate FROM ({_fill_rates(SALE)} UNION ALL {_fill_rates(RENT)})"
+
 INGESTED_FLATS = _merged(SALE, NORMALIZED_SALES, "[fetch_id, slot]")
 
 INGESTED_RENTALS = _merged(RENT, NORMALIZED_RENTALS, "[fetch_id, slot]")

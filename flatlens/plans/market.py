@@ -121,6 +121,11 @@ def listing_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.listing_volume_by_day(DataFolder(spark, data_dir).listings())
 
 
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings of each district are still on offer, and how long the withdrawn ones were up."""
+    return history.time_on_market(DataFolder(spark, data_dir).listings())
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of an asking price between two sightings of a flat."""
     return history.price_changes(DataFolder(spark, data_dir).observations())

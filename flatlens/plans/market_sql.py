@@ -152,6 +152,12 @@ SELECT market, day, count(*) FILTER (first_day = day) AS first_seen, count(*) FI
        count(*) FILTER (day BETWEEN first_day AND final_day) AS on_offer
 FROM calendar JOIN spans USING (market) GROUP BY ALL"""
 
+TIME_ON_MARKET = f"""
+SELECT market, district, count(*) FILTER (unseen <= 7) AS on_offer, count(*) FILTER (unseen > 7) AS withdrawn,
+       median(greatest(date_diff('day', scraped_at, updated_at), 0)) FILTER (unseen > 7) AS median_days
+FROM (SELECT *, date_diff('day', updated_at, max(updated_at) OVER (PARTITION BY market)) AS unseen FROM ({LISTINGS}))
+GROUP BY market, district"""
+
 PRICE_CHANGES = """
 SELECT observation_id, hash_id, lag(scraped_at) OVER history AS previous_seen_at, scraped_at AS changed_at,
        lag(price) OVER history AS old_price, price AS new_price, (new_price - old_price) / old_price AS relative_change

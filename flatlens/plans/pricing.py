@@ -50,6 +50,11 @@ def seller_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seller_pricing(_scored(spark, data_dir))
 
 
+def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How asking prices have moved against the model's predictions, by the month in which listings appeared."""
+    return reports.monthly_price_index(_scored(spark, data_dir))
+
+
 def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rent and gross yield that the rent model expects of each flat for sale."""
     folder = DataFolder(spark, data_dir)

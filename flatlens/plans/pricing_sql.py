@@ -73,6 +73,11 @@ SELECT market, seller_id, count(*) AS listings, count(*) FILTER (delta < 0) AS u
        count(*) / sum(count(*)) OVER (PARTITION BY market) AS market_share
 FROM ({_SCORED}) WHERE delta IS NOT NULL AND seller_id IS NOT NULL AND {REAL_PRICE} GROUP BY market, seller_id"""
 
+MONTHLY_PRICE_INDEX = f"""
+SELECT market, CAST(date_trunc('month', scraped_at) AS DATE) AS month, count(*) AS listings,
+       count(*) FILTER (delta < 0) AS underpriced, median(price / predicted_price) AS price_index
+FROM ({_SCORED}) WHERE delta IS NOT NULL AND {REAL_PRICE} GROUP BY ALL"""
+
 _FLATS_AS_RENTALS = f"""
 SELECT * REPLACE ('rent' AS market, 'Unknown' AS furnished, 'Unknown' AS location_type)
 FROM ({SERVING_FEATURES}) WHERE market = 'sale' AND price > 100000"""

@@ -32,6 +32,7 @@ SQL = {
     "media_and_seller": ingest_sql.MEDIA_AND_SELLERS,
     "quarantine_summaries": ingest_sql.REJECTED_SUMMARIES,
     "ingest_run_report": ingest_sql.RUN_OUTCOMES,
+    "column_fill_rates": ingest_sql.COLUMN_FILL_RATES,
     "page_coverage": ingest_sql.PAGE_COVERAGE,
     "refetch_backlog": ingest_sql.REFETCH_BACKLOG,
     "attribute_label_profile": ingest_sql.LABEL_PROFILE,
@@ -48,6 +49,7 @@ SQL = {
     "market_kpis": pricing_sql.FILTER_KPIS,
     "best_deals_by_district": pricing_sql.BEST_DEALS,
     "seller_pricing": pricing_sql.SELLER_PRICING,
+    "monthly_price_index": pricing_sql.MONTHLY_PRICE_INDEX,
     "rental_yield": pricing_sql.RENTAL_YIELDS,
     "explain_predictions": pricing_sql.FEATURE_CONTRIBUTIONS,
     "model_diagnostics": pricing_sql.MODEL_ACCURACY,
@@ -76,6 +78,7 @@ SQL = {
     "price_box_top_districts": market_sql.PRICE_BOX_TOP_DISTRICTS,
     "rent_box_by_furnishing": market_sql.RENT_BOX_BY_FURNISHING,
     "listing_volume_by_day": market_sql.LISTING_VOLUME_BY_DAY,
+    "time_on_market": market_sql.TIME_ON_MARKET,
     "price_changes": market_sql.PRICE_CHANGES,
     "seller_activity": market_sql.SELLER_ACTIVITY,
     "replicate_replace": replication_sql.REPLACED_COPIES,

@@ -143,6 +143,13 @@ def test_seller_activity(spark):
     assert sorted(map(tuple, sellers.collect())) == [(7, 3, 1, 2, 95.0, 1), (8, 1, 1, 1, None, 0)]
 
 
+def test_a_listing_is_withdrawn_after_a_week_without_a_sighting_in_its_own_market(spark):
+    spans = [(0, 20), (0, 13), (2, 12), (5, 1)]
+    flats = [flat(0, scraped_at=at(first), updated_at=at(last)) for first, last in spans]
+    districts = history.time_on_market(listings(spark, *flats, rental(1, district=None)))
+    assert sorted(districts.collect()) == [("rent", None, 1, 0, None), ("sale", "Praha 3", 2, 2, 5.0)]
+
+
 def test_listing_volume_has_no_gaps_and_never_offers_a_reversed_listing(spark):
     spans = [(0, 3), (3, 3), (5, 1)]
     rows = listings(spark, *(flat(0, scraped_at=at(first), updated_at=at(last)) for first, last in spans))
