@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from flatlens.frames import with_costly_column
 from flatlens.functions.json_values import Json, scalar, scalar_text
-from flatlens.functions.literals import constant_array, look_up
+from flatlens.functions.literals import look_up
 from flatlens.functions.text import non_empty
 from flatlens.markets import MARKETS, RENT, in_market
-from flatlens.operators.payloads import document
+from flatlens.operators.payloads import attribute_items, document
 
 CodeLabels = Mapping[str, Mapping[int, str]]
 
@@ -58,32 +58,37 @@ YES_WORDS = ("ano", "true", "1", "yes")
 _NUMERIC_VALUE_MEMBER = r'("value"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
 
 
-def with_attributes(details: DataFrame) -> DataFrame:
-    """Add ``items``, the attribute list, and ``attributes``, a map from its labels to scalars.
+def with_items(details: DataFrame) -> DataFrame:
+    """Add ``items``, the attribute list, unless it is there already. All attributes are then read from that."""
+    return details if "items" in details.columns else with_costly_column(details, "items", attribute_items())
 
-    In the map the first item with a label decides, even if its value is null, and a list stands for the value of
-    its first element. The conversion runs once per detail, however many labels are read afterwards.
+
+def pivot_attributes(
+    details: DataFrame, labels: Mapping[str, str], read: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Add one column per entry of ``labels``, which maps column names to attribute labels.
+
+    The first item with a label decides, even if its value is null, and a list stands for the value of its
+    first element. Each column is a :func:`~flatlens.functions.json_values.scalar`, or what ``read`` makes of it.
     """
-    if "attributes" in details.columns:
-        return details
 
     def own_or_first(value: Column) -> Column:
         return F.when(Json(value).is_list(), Json(value).at(0, "value").variant()).otherwise(value)
 
-    def as_scalar(value: Column, index: Column) -> Column:
-        paths = (F.format_string(path, index) for path in ("$.items[%d].value[0].value", "$.items[%d].value"))
-        return scalar(Json(value), _text_as_written(Json(value), *paths))
+    def as_scalar(value: Column, position: Column) -> Column:
+        paths = (F.format_string(path, position - 1) for path in ("$.items[%d].value[0].value", "$.items[%d].value"))
+        return F.when(value.isNotNull(), scalar(Json(value), _text_as_written(Json(value), *paths)))
+
+    # The search for labels gets a projection of its own: inside a lambda it would be interpreted, and slowly.
+    positions = F.array(*(F.array_position("items.name", label) for label in labels.values()))
+    located = with_items(details).withColumn("_positions", positions)
+    values = F.zip_with(F.transform(F.transform("_positions", _value_at), own_or_first), "_positions", as_scalar)
+    return _unpack(located, labels, F.transform(values, read) if read else values).drop("_positions")
 
-    items = document().at("items").cast("array<struct<name: string, value: variant>>")
-    labels = F.transform("items.name", lambda label: F.coalesce(label, F.lit("")))
-    values = F.transform(F.transform("items.value", own_or_first), as_scalar)
-    listed = with_costly_column(details, "items", items).withColumns({"_labels": labels, "_values": values})
 
-    entries = F.arrays_zip("_labels", "_values")
-    firsts = F.filter(entries, lambda entry, index: _first_index("_labels", entry["_labels"]) == index)
-    has_repeats = F.array_size(F.array_distinct("_labels")) < F.array_size("_labels")
-    attributes = F.map_from_entries(F.when(has_repeats, firsts).otherwise(entries))
-    return with_costly_column(listed, "attributes", attributes).drop("_labels", "_values")
+def _value_at(position: Column) -> Column:
+    """The value of an item, counted from 1 as by ``array_position``, whose 0 for no such item gives null."""
+    return F.get("items", (position - 1).cast("int"))["value"]
 
 
 def _text_as_written(value: Json, *paths: Column) -> Column:
@@ -97,28 +102,12 @@ def _text_as_written(value: Json, *paths: Column) -> Column:
     return F.when(value.is_fraction(), written).otherwise(value.cast("string"))
 
 
-def _first_index(labels: str, label: Column) -> Column:
-    """Where ``label`` first occurs, counted from 0; ``get`` reads the -1 of a missing label as null."""
-    return (F.array_position(labels, label) - 1).cast("int")
-
-
 def _unpack(details: DataFrame, names: Iterable[str], values: Column) -> DataFrame:
     """Add the elements of an array as columns. One lambda over an array keeps the generated code small."""
     columns = {name: F.expr(f"_values[{i}]") for i, name in enumerate(names)}
     return details.withColumn("_values", values).withColumns(columns).drop("_values")
 
 
-def pivot_attributes(
-    details: DataFrame, labels: Mapping[str, str], read: Callable[[Column], Column] | None = None
-) -> DataFrame:
-    """Add one column per entry of ``labels``, which maps column names to attribute labels.
-
-    Each column is a :func:`~flatlens.functions.json_values.scalar`, or what ``read`` makes of it.
-    """
-    values = F.transform(constant_array(labels.values(), "string"), lambda label: F.col("attributes")[label])
-    return _unpack(with_attributes(details), labels, F.transform(values, read) if read else values)
-
-
 def own_market_only(columns: Mapping[str, Column]) -> dict[str, Column]:
     """``columns``, with those that only one market stores made null in the other."""
     owners = {name: market for market in MARKETS for name in market.own_columns}
@@ -147,22 +136,24 @@ def extract_list_attributes(details: DataFrame) -> DataFrame:
     def label_if_list(item: Column) -> Column:
         return F.when(item["value"].isNull() | Json(item["value"]).is_list(), item["name"])
 
-    def texts(index: Column) -> Column:
-        def element_text(element: Column, position: Column) -> Column:
-            value = Json(element)
+    def texts(value: Column, position: Column) -> Column:
+        def element_text(element: Column, index: Column) -> Column:
+            path = F.format_string("$.items[%d].value[%d].value", position - 1, index)
             return F.coalesce(
-                value.string(),
-                F.initcap(value.boolean().cast("string")),
-                _text_as_written(value, F.format_string("$.items[%d].value[%d].value", index, position)),
+                Json(element).string(),
+                F.initcap(Json(element).boolean().cast("string")),
+                _text_as_written(Json(element), path),
                 F.when(element.isNull(), "").otherwise("None"),
             )
 
-        elements = Json(F.get("items", index)["value"]).cast("array<struct<value: variant>>")["value"]
+        elements = Json(value).cast("array<struct<value: variant>>")["value"]
         return F.coalesce(F.transform(elements, element_text), F.array())
 
-    listed = with_attributes(details).withColumn("_list_labels", F.transform("items", label_if_list))
-    indexes = F.array(*(_first_index("_list_labels", F.lit(label)) for label in LIST_LABELS.values()))
-    return _unpack(listed, LIST_LABELS, F.transform(indexes, texts)).drop("_list_labels")
+    list_labels = F.transform("items", label_if_list)
+    positions = F.array(*(F.array_position("_list_labels", label) for label in LIST_LABELS.values()))
+    located = with_items(details).withColumn("_list_labels", list_labels).withColumn("_positions", positions)
+    lists = F.zip_with(F.transform("_positions", _value_at), "_positions", texts)
+    return _unpack(located, LIST_LABELS, lists).drop("_list_labels", "_positions")
 
 
 def decode_categories(details: DataFrame, code_labels: CodeLabels) -> DataFrame:

@@ -137,14 +137,13 @@ def refetch_backlog(pages: DataFrame, detail_fetches: DataFrame) -> DataFrame:
 def attribute_label_profile(detail_fetches: DataFrame) -> DataFrame:
     """Which attribute labels arrive with which kinds of value, and when. A renamed label shows up as a new row."""
 
-    def describe(element: Column) -> Column:
-        item = Json(element)
+    def describe(item: Column) -> Column:
         return F.struct(
-            F.coalesce(item.at("name").string(), F.lit("")).alias("label"),
-            F.coalesce(item.at("value").kind(), F.lit("null")).alias("value_kind"),
+            F.coalesce(item["name"], F.lit("")).alias("label"),
+            F.coalesce(Json(item["value"]).kind(), F.lit("null")).alias("value_kind"),
         )
 
-    items = F.transform(document().at("items").elements(), describe).alias("items")
+    items = F.transform(payloads.attribute_items(), describe).alias("items")
     details = payloads.parse_details(detail_fetches).select("fetch_id", "market", "hash_id", "fetched_at", items)
     repeats = F.array_position("items", F.col("item")) <= F.col("position")
     profile_key = ("market", "label", "value_kind")

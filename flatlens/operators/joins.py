@@ -13,7 +13,7 @@ MAX_BROADCAST_ROWS = Threshold("spark.flatlens.maxBroadcastRows", 200_000)
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
-ROWS_PER_SPLIT = Threshold("spark.flatlens.rowsPerSplit", 50_000)
+ROWS_PER_SPLIT = Threshold("spark.flatlens.rowsPerSplit", 10_000)
 MAX_SPLITS = 16_384
 # Keys beyond the heaviest ones hold under 1/50,000 of the rows each, and are processed like any other key.
 MAX_HOT_KEYS = 50_000

@@ -207,17 +207,21 @@ def normalize(
     Every detail is parsed once, and only the extracted columns are shuffled to meet the summaries.
     Pass the result to :func:`saved_sightings`, :func:`quarantine_rows` and the ingest report.
     """
-    details = (
-        payloads.parse_details(detail_fetches)
-        .transform(attributes.extract_text_attributes)
+    parsed = attributes.with_items(payloads.parse_details(detail_fetches))
+    extracted = (
+        parsed.transform(attributes.extract_text_attributes)
         .transform(attributes.extract_amenity_flags)
         .transform(attributes.extract_list_attributes)
         .transform(attributes.decode_categories, code_labels)
         .transform(attributes.extract_media_seller)
     )
+    # These columns are final. As one struct they are copied in one piece through the join and the steps after it.
+    final = [name for name in extracted.columns if name not in parsed.columns]
+    details = extracted.select(*parsed.columns, F.struct(*final).alias("_final"))
     classified = classify(payloads.read_summaries(pages, max_pages), details)
     completed = (
         resolve_identity(classified, code_labels, base_url)
+        .select("*", "_final.*")
         .withColumns(
             {
                 "updated_at": F.col("scraped_at"),

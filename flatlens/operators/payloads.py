@@ -7,7 +7,7 @@ delivered twice, and a body counts only if it is one complete JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.frames import with_costly_column
@@ -25,6 +25,12 @@ def document() -> Json:
     return body_of(F.col("parsed"))
 
 
+def attribute_items() -> Column:
+    """The attributes of a parsed detail as an array of ``name`` and ``value``. A name that is not text is null."""
+    items = document().at("items").cast("array<struct<name: binary, value: variant>>")
+    return items.cast("array<struct<name: string, value: variant>>")
+
+
 def parse_bodies(fetches: DataFrame) -> DataFrame:
     """Add the ``parsed`` body and whether it is ``readable``."""
     parsed = with_costly_column(fetches, "parsed", parse_body(F.col("body")))
@@ -92,12 +98,12 @@ def parse_details(fetches: DataFrame) -> DataFrame:
 
 def once_per_fetch(details: DataFrame) -> DataFrame:
     """Drop repeated deliveries. Called after the extraction, it shuffles a few columns instead of whole bodies."""
-    return details.distinct()
+    return details.dropDuplicates(["fetch_id"])
 
 
 def latest_details(details: DataFrame) -> DataFrame:
     """The last successful fetch of each listing in each run. Only extracted columns go on; the body stays behind."""
-    extracted = details.drop("body", "parsed", "readable", "items", "attributes")
+    extracted = details.drop("body", "parsed", "readable", "items")
     return first_per_group(extracted, DETAIL_KEY, [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
