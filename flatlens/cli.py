@@ -34,6 +34,11 @@ def _market(name: str) -> Market:
     return MARKETS_BY_NAME[name]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # Every option, described once. A command names those that it takes; a trailing "?" makes one optional there.
 OPTIONS = {
     "landing": {"help": "folder with result_pages, listing_details and code_labels"},
@@ -225,6 +230,7 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flatlens", description="Listing analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names, or all local cores")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="Spark setting, as NAME=VALUE")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -245,7 +251,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flatlens").setLevel(logging.INFO)
     run, _ = COMMANDS[args.command]
-    result = run(spark or build_session(args.master), args)
+    result = run(spark or build_session(args.master, dict(args.conf)), args)
     if result is not None:
         result.show(SHOWN_ROWS, truncate=40)
     return 0

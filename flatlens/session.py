@@ -18,23 +18,26 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-SESSION_DEFAULTS = {
+# Settings that are fixed when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM doesn't compile longer methods, so a wide stage runs faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember every row that they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A JSON object that repeats a member is still readable; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression triples the time to build wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -51,8 +54,15 @@ class Threshold:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("flatlens").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("flatlens").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(SESSION_DEFAULTS)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    chosen = dict(spark.sparkContext.getConf().getAll())
+    for name in defaults.keys() - chosen.keys():
+        spark.conf.set(name, defaults[name])
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
