@@ -113,6 +113,17 @@ def test_a_store_that_loses_rows_is_reported(spark, sources, tmp_path, caplog):
     assert "flats has 2 rows; expected 3" in caplog.text
 
 
+def test_a_replacement_that_inserted_rows_twice_is_made_again(spark, sources, tmp_path):
+    repeats = [0, 2]
+
+    class RepeatingStore(FolderStore):
+        def write(self, table, rows, mode):
+            super().write(table, rows.unionByName(rows.limit(repeats.pop())), mode)
+
+    (report,) = replication.replicate(spark, sources, RepeatingStore(spark, str(tmp_path / "copy")))
+    assert (report.target_rows, report.counts_match, repeats) == (3, True, [])
+
+
 def test_json_chunks_hold_every_member_of_every_row(spark, sources, tmp_path):
     store = JsonStore(spark, str(tmp_path / "json"), chunk_rows=2)
     replication.replicate(spark, sources, store)
