@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import math
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ENTRIES_PER_BUCKET = 4
+
 
 def constant_array(values: Iterable[object], element_type: str) -> Column:
     """An array literal, sent to the JVM as one JSON text instead of one expression per element."""
@@ -18,3 +22,15 @@ def look_up(table: Mapping, key: Column, key_type: str, value_type: str) -> Colu
     """``table[key]``, or null if the key is not in the table. Catalyst folds the table into a constant."""
     entries = F.map_from_arrays(constant_array(table.keys(), key_type), constant_array(table.values(), value_type))
     return F.try_element_at(entries, key)
+
+
+def look_up_text(table: Mapping[str, object], key: Column, value_type: str) -> Column:
+    """:func:`look_up` for a table of texts that may be long.
+
+    Spark searches a map entry by entry, so the table is cut into small maps, chosen by a checksum of the key.
+    """
+    buckets: list[dict] = [{} for _ in range(max(1, math.ceil(len(table) / _ENTRIES_PER_BUCKET)))]
+    for text, value in table.items():
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+    index = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+    return F.try_element_at(F.get(constant_array(buckets, f"map<string, {value_type}>"), index), key)

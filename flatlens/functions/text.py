@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_any_word(text: Column, *words: str) -> Column:
+    """Whether the whole ``text`` is one of some ASCII ``words``, in any case.
+
+    Spark's ``lower`` would first build Unicode case tables, which stalls every task of a new executor.
+    """
+    return text.rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, words))})\z")
+
+
 def first_match(text: Column, pattern: str) -> Column:
     return F.regexp_substr(text, F.lit(pattern))
 

@@ -65,8 +65,8 @@ def parse_once(outcomes: DataFrame) -> DataFrame:
 
 def quarantine_summaries(landing: Landing, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Validate the landed summaries without merging them. Return the accepted ones and the whole quarantine."""
-    summaries, details = payloads.read_summaries(landing.pages()), payloads.parse_details(landing.details())
-    outcomes = normalize.with_rejected_json(normalize.classify(summaries, details))
+    classified = normalize.classify(landing.pages(), payloads.parse_details(landing.details()))
+    outcomes = normalize.with_rejected_json(classified)
     quarantine = warehouse.quarantine()
     quarantine.upsert(normalize.quarantine_rows(outcomes))
     return outcomes.where(F.col("outcome") == "saved"), quarantine.read()

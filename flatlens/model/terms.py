@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatlens.frames import with_costly_column
-from flatlens.functions.literals import constant_array, look_up
+from flatlens.functions.literals import look_up_text
 from flatlens.markets import CATEGORICAL_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES
 
 INTERCEPT = "intercept"
@@ -58,19 +58,24 @@ class TermModel:
         prediction = reduce(operator.add, map(self._effect, self.features), F.lit(self.intercept))
         return with_costly_column(features, "prediction", prediction)
 
-    def effects(self, features: DataFrame) -> DataFrame:
-        """Every row once per ``feature`` of the model, with the summed weight of its terms that hold as ``effect``."""
-        effects = F.array(*map(self._effect, self.features)).cast("array<double>")
-        names = constant_array(self.features, "string")
-        exploded = features.select("*", F.posexplode(effects).alias("_index", "effect"))
-        return exploded.withColumn("feature", F.get(names, "_index")).drop("_index")
+    def effects(self) -> Column:
+        """An array with, for each of the model's ``features``, the summed weight of its terms that hold."""
+        return F.array(*map(self._effect, self.features)).cast("array<double>")
+
+    def has_term(self, feature: Column, category: Column) -> Column:
+        """Whether the model has a weight for this value of a categorical feature."""
+        known = {f"{name}={value}": True for name, weights in self.category_weights.items() for value in weights}
+        return look_up_text(known, F.concat_ws("=", feature, category), "boolean").isNotNull()
 
     def _effect(self, feature: str) -> Column:
         if weights := self.category_weights.get(feature):
-            return F.coalesce(look_up(weights, F.col(feature), "string", "double"), F.lit(0.0))
+            return F.coalesce(look_up_text(weights, F.col(feature), "double"), F.lit(0.0))
         if weights := self.threshold_weights.get(feature):
             # Thresholds ascend, so the highest one that a value exceeds decides the sum.
             totals = zip(weights, accumulate(weights.values()))
             steps = [f"WHEN {feature} > {threshold!r}D THEN {total!r}D" for threshold, total in totals]
             return F.expr(f"CASE {' '.join(reversed(steps))} ELSE 0D END")
         return F.lit(0.0)
+
+
+NO_TERMS = TermModel(intercept=0.0, features=())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flatlens.frames import with_costly_column
 from flatlens.functions.json_values import Json, scalar, scalar_text
 from flatlens.functions.literals import look_up
-from flatlens.functions.text import non_empty
+from flatlens.functions.text import is_any_word, non_empty
 from flatlens.markets import MARKETS, RENT, in_market
 from flatlens.operators.payloads import attribute_items, document
 
@@ -51,7 +51,7 @@ CODED_LABELS = {
     "furnished": "Vybavení",
 }
 
-# The lower-cased values that mean yes.
+# The values that mean yes, in any case.
 YES_WORDS = ("ano", "true", "1", "yes")
 
 # A "value" member that holds a number. Quotes inside JSON strings are escaped, so it can't match in one.
@@ -125,7 +125,7 @@ def extract_text_attributes(details: DataFrame) -> DataFrame:
 def extract_amenity_flags(details: DataFrame) -> DataFrame:
     """Add eight flags that are null when not stated. Rentals have a second spelling of the balcony."""
     labels = {**FLAG_LABELS, "_balcony": RENT_BALCONY_LABEL}
-    flags = pivot_attributes(details, labels, lambda value: F.lower(value["text"]).isin(*YES_WORDS))
+    flags = pivot_attributes(details, labels, lambda value: is_any_word(value["text"], *YES_WORDS))
     balcony = F.when(in_market(RENT) & F.col("_balcony"), True).otherwise(F.col("balcony"))
     return flags.withColumn("balcony", balcony).drop("_balcony")
 
@@ -139,9 +139,10 @@ def extract_list_attributes(details: DataFrame) -> DataFrame:
     def texts(value: Column, position: Column) -> Column:
         def element_text(element: Column, index: Column) -> Column:
             path = F.format_string("$.items[%d].value[%d].value", position - 1, index)
+            flag = Json(element).boolean()
             return F.coalesce(
                 Json(element).string(),
-                F.initcap(Json(element).boolean().cast("string")),
+                F.when(flag, "True").when(~flag, "False"),
                 _text_as_written(Json(element), path),
                 F.when(element.isNull(), "").otherwise("None"),
             )

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.session import Threshold
+from flatlens.session import Threshold, checkpointed
 
 MAX_BROADCAST_ROWS = Threshold("spark.flatlens.maxBroadcastRows", 200_000)
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = Threshold("spark.flatlens.maxBroadcastBytes", 32 * 1024 * 1024)
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
 ROWS_PER_SPLIT = Threshold("spark.flatlens.rowsPerSplit", 10_000)
@@ -20,12 +20,14 @@ MAX_HOT_KEYS = 50_000
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame | None:
-    """``frame`` computed once and marked for broadcast, or ``None`` if it has too many rows or bytes."""
-    max_rows = MAX_BROADCAST_ROWS.for_session_of(frame)
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema)) if head.num_rows else frame.limit(0)
+    """``frame`` marked for broadcast, or ``None`` if it has too many rows or bytes.
+
+    Rows are weighed by their JSON text where they lie, so only a bounded list of sizes leaves the executors.
+    """
+    max_rows, max_bytes = MAX_BROADCAST_ROWS.for_session_of(frame), MAX_BROADCAST_BYTES.for_session_of(frame)
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    sizes = [size for (size,) in frame.select(F.octet_length(as_json)).take(max_rows + 1)]
+    return F.broadcast(frame) if len(sizes) <= max_rows and sum(sizes) <= max_bytes else None
 
 
 def heaviest(groups: DataFrame, size: str, above: int) -> DataFrame | None:
@@ -52,15 +54,23 @@ def with_splits(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFr
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """A left or inner shuffle join that spreads each hot key of ``rows`` over many tasks.
 
     Only the lookup rows of hot keys are copied, once per piece. The salt is a hash of the ``spread_by``
     columns rather than a random number, so a task that is run again sends its rows to the same places.
     Neither side is ever broadcast: Catalyst's estimates come from compressed files and can be far too low.
+
+    Finding the hot keys takes a pass of its own. Where ``rows`` is costly to compute, ``count_in`` may name a
+    cheaper frame with about the same keys. It decides how the work is split, and can't change the result.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if count_in is None else count_in, keys)
     if hot is None:
         return rows.join(lookup.hint("merge"), list(keys), how)
     splits = F.col("_splits")
@@ -74,10 +84,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a table that is usually small, such as per-group statistics.
 
-    The lookup is measured first. If it is small, ``rows`` is not shuffled at all; otherwise this is a
-    :func:`salted_join`.
+    The lookup is computed once, into a checkpoint, and measured there. If it is small, ``rows`` is not shuffled
+    at all; otherwise this is a :func:`salted_join`.
     """
-    small = broadcast_if_small(lookup)
+    computed = checkpointed(lookup)
+    small = broadcast_if_small(computed)
     if small is not None:
         return rows.join(small, list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    return salted_join(rows, computed, keys, spread_by, how)

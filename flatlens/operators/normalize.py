@@ -169,8 +169,8 @@ def extract_integer_attributes(pairs: DataFrame) -> DataFrame:
     )
 
 
-def classify(summaries: DataFrame, details: DataFrame) -> DataFrame:
-    """Pair and resolve every summary, and add its ``outcome`` and, if it failed, the ``reason``.
+def classify(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """Pair and resolve every summary on ``pages``, and add its ``outcome`` and, if it failed, the ``reason``.
 
     A summary without a real price is ``skipped``, one that can't become a stored row has ``failed``,
     and the rest are ``saved``.
@@ -178,7 +178,7 @@ def classify(summaries: DataFrame, details: DataFrame) -> DataFrame:
     stated = attributes.pivot_attributes(details, PRICE_AREA_LABELS | INTEGER_LABELS)
     unpriced = _summary().at("price").kind().isNull() | (F.col("price") <= PLACEHOLDER_PRICE)
     resolved = (
-        payloads.attach_details(summaries, stated)
+        payloads.attach_details(payloads.read_summaries(pages), stated, pages)
         .withColumns({"unpriced": unpriced, "bad_price": F.isnull("price")})
         .transform(resolve_location)
         .transform(resolve_price_area)
@@ -218,7 +218,7 @@ def normalize(
     # These columns are final. As one struct they are copied in one piece through the join and the steps after it.
     final = [name for name in extracted.columns if name not in parsed.columns]
     details = extracted.select(*parsed.columns, F.struct(*final).alias("_final"))
-    classified = classify(payloads.read_summaries(pages, max_pages), details)
+    classified = classify(payloads.limit_pages(pages, max_pages), details)
     completed = (
         resolve_identity(classified, code_labels, base_url)
         .select("*", "_final.*")

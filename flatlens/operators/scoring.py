@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from flatlens.frames import union_all
 from flatlens.functions import display
-from flatlens.markets import MARKETS, RENT, SALE, UNKNOWN, Market, in_market
-from flatlens.model.terms import TermModel
+from flatlens.functions.literals import constant_array
+from flatlens.markets import MARKETS, RENT, SALE, UNKNOWN, Market, by_market, in_market
+from flatlens.model.preprocessing import category_counts
+from flatlens.model.terms import NO_TERMS, TermModel
 from flatlens.operators import features
 from flatlens.operators.joins import lookup_join
 
@@ -72,9 +74,36 @@ def rental_yield(listings: DataFrame, models: Models) -> DataFrame:
 
 
 def explain_predictions(inputs: DataFrame, models: Mapping[Market, TermModel]) -> DataFrame:
-    """Per listing and feature, its ``effect`` on the log price and how far that lies from the market's mean effect."""
-    no_terms = TermModel(intercept=0.0, features=())
-    effects = union_all(models.get(market, no_terms).effects(inputs.where(in_market(market))) for market in MARKETS)
-    means = effects.groupBy("market", "feature").agg(F.avg("effect").alias("mean_effect"))
-    compared = lookup_join(effects, means, ["market", "feature"], spread_by=["hash_id"])
-    return compared.selectExpr("market", "hash_id", "feature", "effect", "effect - mean_effect AS contribution")
+    """Per listing and feature, its ``effect`` on the log price and how far that lies from the market's mean effect.
+
+    A listing stays one row with an array of effects while it is averaged and joined, and is unpacked last.
+    """
+    effects, means = [], []
+    for market in MARKETS:
+        model = models.get(market, NO_TERMS)
+        rows = inputs.where(in_market(market)).select("market", "hash_id", model.effects().alias("effect"))
+        mean = F.array(*(F.avg(F.col("effect")[i]) for i in range(len(model.features)))).cast("array<double>")
+        names = constant_array(model.features, "string")
+        effects.append(rows)
+        means.append(rows.groupBy("market").agg(mean.alias("mean_effect")).withColumn("feature", names))
+    compared = lookup_join(union_all(effects), union_all(means), ["market"], spread_by=["hash_id"])
+    unpacked = compared.select("market", "hash_id", F.inline(F.arrays_zip("feature", "effect", "mean_effect")))
+    return unpacked.selectExpr("market", "hash_id", "feature", "effect", "effect - mean_effect AS contribution")
+
+
+def model_coverage(inputs: DataFrame, models: Mapping[Market, TermModel]) -> DataFrame:
+    """Per market and categorical feature: the values and listings that the model has no term for.
+
+    Such a value adds nothing to a prediction and raises no error, so a new or renamed category shows only here.
+    """
+    covered = by_market(lambda market: models.get(market, NO_TERMS).has_term(F.col("feature"), F.col("category")))
+    values = category_counts(inputs).withColumn("missed", F.when(~covered, F.col("listings")))
+    most_common_first = F.when(F.isnotnull("missed"), F.struct(-F.col("missed"), "category"))
+    totals = values.groupBy("market", "feature").agg(
+        F.count("*").alias("categories"),
+        F.count("missed").alias("uncovered_categories"),
+        F.min_by("category", most_common_first).alias("top_uncovered"),
+        F.sum("listings").alias("listings"),
+        F.coalesce(F.sum("missed"), F.lit(0)).alias("uncovered_listings"),
+    )
+    return totals.withColumn("uncovered_share", F.col("uncovered_listings") / F.col("listings"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from flatlens.functions.numbers import clamp, exact_mean
 from flatlens.functions.text import energy_rank
 from flatlens.markets import CATEGORICAL_FEATURES, DEFAULT_FLOOR, FALLBACK_POINT, RENT, UNKNOWN, by_market, in_market
-from flatlens.operators.features import add_center_distance
+from flatlens.operators.features import add_center_distance, has_real_price
 from flatlens.operators.joins import lookup_join
+from flatlens.operators.quantiles import quantiles
 from flatlens.operators.scoring import Models, predict
+from flatlens.session import checkpointed
 
 DEFAULT_FLAGS = {"lift": True, "garage": False, "has_outdoor": False}
 
@@ -24,6 +26,11 @@ CONFIDENCE_RANGE = (40.0, 99.0)
 HIGH_CONFIDENCE = 80
 MEDIUM_CONFIDENCE = 60
 
+# A price range spans these quantiles of asking to predicted price, so four listings in five fall inside theirs.
+RANGE_QUANTILES = {"low": 0.1, "high": 0.9}
+# With fewer listings than this, a district's quantiles are mostly noise.
+MIN_RANGE_LISTINGS = 30
+
 
 def area_centroids(served: DataFrame) -> DataFrame:
     """The mean coordinates of the served listings in each district and each neighbourhood."""
@@ -97,3 +104,32 @@ def value_requests(requests: DataFrame, centroids: DataFrame, models: Models) ->
     flags = {name: F.col(name).cast("int") for name in DEFAULT_FLAGS}
     inputs = located.withColumns({"energy_num": energy_rank(F.col("energy_class")), **flags})
     return valuation_confidence(predict(inputs, models))
+
+
+def add_price_range(answers: DataFrame, scored: DataFrame, min_listings: int = MIN_RANGE_LISTINGS) -> DataFrame:
+    """Add a ``low_price`` and a ``high_price``, from how far the ``scored`` listings lie from their predictions.
+
+    The ``range_basis`` is the answer's district if that has ``min_listings`` seriously priced listings, and its
+    whole market otherwise. Unlike the confidence, the range is measured, and so shows where the model is weak.
+    """
+    judged = scored.where(F.isnotnull("delta") & has_real_price())
+    ratios = checkpointed(judged.selectExpr("market", "district", "price / predicted_price AS ratio"))
+
+    def spread(rows: DataFrame, *keys: str) -> DataFrame:
+        measured = quantiles(rows, keys, "ratio", RANGE_QUANTILES, F.count("*").alias("listings"))
+        basis = F.lit(keys[-1]).alias("basis")
+        return measured.select(*keys, F.struct(basis, "listings", *RANGE_QUANTILES).alias(f"_{keys[-1]}"))
+
+    districts = spread(ratios.where(F.col("district") != UNKNOWN), "market", "district")
+    large_districts = districts.where(F.col("_district.listings") >= min_listings)
+    with_district = lookup_join(answers, large_districts, ["market", "district"], spread_by=["request_id"])
+    with_both = lookup_join(with_district, spread(ratios, "market"), ["market"], spread_by=["request_id"])
+    chosen = F.coalesce("_district", "_market")
+    return with_both.withColumns(
+        {
+            "low_price": F.col("predicted_price") * chosen["low"],
+            "high_price": F.col("predicted_price") * chosen["high"],
+            "range_basis": chosen["basis"],
+            "range_listings": chosen["listings"],
+        }
+    ).drop("_district", "_market")

@@ -61,10 +61,10 @@ def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _priced_pairs(spark: SparkSession, data_dir: str, labels: Mapping[str, str] | None = None) -> DataFrame:
     landing = Landing(spark, data_dir)
-    details = payloads.parse_details(landing.details())
+    pages, details = landing.pages(), payloads.parse_details(landing.details())
     if labels:
         details = attributes.pivot_attributes(details, labels)
-    return payloads.attach_details(payloads.keep_priced(payloads.read_summaries(landing.pages())), details)
+    return payloads.attach_details(payloads.keep_priced(payloads.read_summaries(pages)), details, pages)
 
 
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def quarantine_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each crawl run, how many of its summaries are skipped, fail or are saved."""
     pages = Landing(spark, data_dir).pages()
-    outcomes = normalize.classify(payloads.read_summaries(pages), _details(spark, data_dir))
+    outcomes = normalize.classify(pages, _details(spark, data_dir))
     return crawl_audit.ingest_report(pages, outcomes)
 
 

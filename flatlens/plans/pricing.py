@@ -80,6 +80,12 @@ def model_error_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_metrics(predicted, ["market", "district"]).drop("r2")
 
 
+def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each categorical feature, how many served listings have a value that the model doesn't know."""
+    folder = DataFolder(spark, data_dir)
+    return scoring.model_coverage(features.serving_features(folder.listings()), _models(folder))
+
+
 def sale_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market table of the sale dashboard as it opens. The panels are written beside it."""
     return _dashboard(spark, data_dir, SALE)
@@ -103,6 +109,17 @@ def value_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.write_valuations(spark, requests, folder.table_paths(), folder.model_path(), output)
 
 
+def valuation_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's estimate with a price range, measured on the model's errors in its district."""
+    folder = DataFolder(spark, data_dir)
+    served, models = features.served_listings(folder.listings()), _models(folder)
+    requests = valuation.once_per_request(folder.requests())
+    answers = valuation.value_requests(requests, valuation.area_centroids(served), models)
+    return valuation.add_price_range(answers, scoring.score_listings(served, models)).select(
+        "request_id", "market", "predicted_price", "low_price", "high_price", "range_basis", "range_listings"
+    )
+
+
 def request_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where on the map each valuation request is placed, and on what basis."""
     folder = DataFolder(spark, data_dir)

@@ -93,6 +93,17 @@ FROM (
     FROM ({SERVING_FEATURES}) f JOIN model_terms t USING (market) WHERE feature <> 'intercept' GROUP BY ALL
 )"""
 
+MODEL_COVERAGE = f"""
+WITH counted AS (
+    SELECT market, feature, category, count(*) AS n
+    FROM ({SERVING_FEATURES}) UNPIVOT (category FOR feature IN ({", ".join(CATEGORICAL_FEATURES)})) GROUP BY ALL
+)
+SELECT market, feature, count(*) AS categories, count(*) - count(weight) AS uncovered_categories,
+       first(category ORDER BY n DESC, category) FILTER (weight IS NULL) AS top_uncovered,
+       CAST(sum(n) AS BIGINT) AS listings, CAST(sum(if(weight IS NULL, n, 0)) AS BIGINT) AS uncovered_listings,
+       uncovered_listings / listings AS uncovered_share
+FROM counted LEFT JOIN model_terms USING (market, feature, category) GROUP BY market, feature"""
+
 _ERRORS = f"""
 SELECT *, price - predicted_price AS e FROM ({_predicted(TRAINING_FEATURES)}) WHERE predicted_price IS NOT NULL"""
 
@@ -166,6 +177,23 @@ VALUATIONS = f"""
 SELECT request_id, market, usable_area, latitude, longitude, distance_to_center_km, predicted_price, confidence
 FROM ({VALUED_REQUESTS})"""
 
+_SPREAD = """{'basis': basis, 'listings': count(*),
+ 'low': quantile_cont(price / predicted_price, 0.1), 'high': quantile_cont(price / predicted_price, 0.9)}"""
+
+VALUATION_RANGES = f"""
+WITH judged AS MATERIALIZED (SELECT * FROM ({_SCORED}) WHERE delta IS NOT NULL AND {REAL_PRICE}),
+districts AS (
+    SELECT market, district, {_SPREAD} AS near FROM (SELECT *, 'district' AS basis FROM judged)
+    WHERE district <> 'Unknown' GROUP BY market, district, basis HAVING count(*) >= 30
+),
+markets AS (SELECT market, {_SPREAD} AS wide FROM (SELECT *, 'market' AS basis FROM judged) GROUP BY market, basis)
+SELECT request_id, market, predicted_price, predicted_price * chosen.low AS low_price,
+       predicted_price * chosen.high AS high_price, chosen.basis AS range_basis, chosen.listings AS range_listings
+FROM (
+    SELECT request_id, market, predicted_price, coalesce(near, wide) AS chosen
+    FROM ({VALUED_REQUESTS}) LEFT JOIN districts USING (market, district) LEFT JOIN markets USING (market)
+)"""
+
 DAILY_DISTRICT_REPORT = f"""
 SELECT market, district, count(*) AS listings, count(*) - count(known) AS new_listings,
        count(*) FILTER (delta < 0) AS underpriced, {_MEANS}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flatlens import schemas
 from flatlens.functions import display
+from flatlens.functions.literals import look_up_text
 from flatlens.markets import FALLBACK_POINT, RENT, SALE
 from flatlens.model.evaluation import regression_metrics
 from flatlens.model.terms import TermModel
@@ -148,3 +149,48 @@ def test_an_empty_request_takes_the_defaults_and_only_a_bare_letter_is_an_energy
     prices = column(answers, "predicted_price", "request_id")
     assert [math.log1p(price) for price in prices] == pytest.approx([7, 1, 7, 7])
     assert column(answers, "usable_area", "request_id") == [40] * 4
+
+
+def test_a_long_table_of_texts_is_looked_up_exactly(spark):
+    texts = ["", " ", "Žižkov", "Z\u030ciz\u030ckov", '"\\', "🏠", *(f"Praha {i}" for i in range(2_000))]
+    weights = {text: i / 7 for i, text in enumerate(texts)}
+    keys = [*texts, "žižkov", "Praha 1 ", None]
+    asked = frame(spark, schemas.struct_of(key=schemas.TEXT), ({"key": key} for key in keys))
+    for table in (weights, {}):
+        found = asked.select("key", look_up_text(table, F.col("key"), "double").alias("weight"))
+        assert dict(found.collect()) == {key: table.get(key) for key in keys}
+
+
+def test_coverage_names_the_most_common_value_without_a_term(spark):
+    districts = ["Praha 3", "Praha 3", "Praha 3", "praha 3", "praha 3", None]
+    inputs = features.serving_features(
+        listings(spark, rental(9), *(flat(i, district=district) for i, district in enumerate(districts)))
+    )
+    coverage = scoring.model_coverage(inputs, {SALE: model(term("district", 0.0, category="Praha 3"))})
+    assert sorted(map(tuple, coverage.where("feature = 'district'").drop("feature").collect())) == [
+        ("rent", 1, 1, "Praha 3", 1, 1, 1.0),
+        ("sale", 3, 2, "praha 3", 6, 3, 0.5),
+    ]
+
+
+def test_a_price_range_comes_from_the_district_only_if_that_has_enough_listings(spark):
+    rows = [
+        *(flat(i, price=(5 + i) * 100_000) for i in range(11)),
+        flat(20, price=1),
+        *(flat(30 + i, price=3_000_000, district="Praha 1" if i % 2 else None) for i in range(10)),
+    ]
+    models = {SALE: model(term("intercept", math.log1p(1_000_000)))}
+    served = features.served_listings(listings(spark, *rows))
+    asked = [("sale", "Praha 3"), ("sale", "Praha 1"), ("sale", None), ("rent", "Praha 3")]
+    described = ({"request_id": i, "market": market, "district": place} for i, (market, place) in enumerate(asked))
+    requests = frame(spark, schemas.VALUATION_REQUESTS, described)
+    answers = valuation.value_requests(requests, valuation.area_centroids(served), models)
+    ranged = valuation.add_price_range(answers, scoring.score_listings(served, models), min_listings=11)
+    found = ranged.orderBy("request_id").select("range_basis", "range_listings", "low_price", "high_price").collect()
+    whole_market = pytest.approx(("market", 21, 700_000, 3_000_000))
+    assert list(map(tuple, found)) == [
+        pytest.approx(("district", 11, 600_000, 1_400_000)),
+        whole_market,
+        whole_market,
+        (None, None, None, None),
+    ]

@@ -54,9 +54,11 @@ SQL = {
     "explain_predictions": pricing_sql.FEATURE_CONTRIBUTIONS,
     "model_diagnostics": pricing_sql.MODEL_ACCURACY,
     "model_error_by_district": pricing_sql.ERROR_BY_DISTRICT,
+    "model_coverage": pricing_sql.MODEL_COVERAGE,
     "sale_dashboard": pricing_sql.SALE_MARKET_TABLE,
     "rent_dashboard": pricing_sql.RENT_MARKET_TABLE,
     "value_requests": pricing_sql.VALUATIONS,
+    "valuation_ranges": pricing_sql.VALUATION_RANGES,
     "request_coordinates": pricing_sql.REQUEST_COORDINATES,
     "valuation_confidence": pricing_sql.REQUEST_CONFIDENCE,
     "refresh_and_report": pricing_sql.DAILY_DISTRICT_REPORT,
