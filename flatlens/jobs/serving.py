@@ -90,9 +90,11 @@ def value_flat(
 ) -> DataFrame:
     """Value one flat, ``described`` by request fields such as ``{"usable_area": 55, "district": "Praha 7"}``."""
     request = single_row(spark, {**described, "request_id": 0, "market": market.name}, schemas.VALUATION_REQUESTS)
-    centroids = valuation.area_centroids(features.served_listings(read_listings(spark, source, market)))
-    answer = valuation.value_requests(request, centroids, load_models(spark, model, [market]))
-    return answer.select("market", "usable_area", "basis", "predicted_price", "confidence", "band")
+    served, models = features.served_listings(read_listings(spark, source, market)), load_models(spark, model, [market])
+    answer = valuation.value_requests(request, valuation.area_centroids(served), models)
+    return valuation.add_price_range(answer, scoring.score_listings(served, models)).select(
+        "market", "usable_area", "basis", "predicted_price", "confidence", "band", "low_price", "high_price"
+    )
 
 
 def diagnose_models(spark: SparkSession, sources: Mapping[Market, str], model: str, output: str) -> DataFrame:

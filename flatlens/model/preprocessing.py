@@ -83,10 +83,14 @@ def category_vocabulary(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """Fitted stages that add the ``features`` vector, a name for each of its positions, and the rows they saw."""
+    """Fitted stages that add the ``features`` vector, a name for each of its positions, and the rows they saw.
+
+    ``support`` is, per position, the most rows in which it can differ from 0: a category's listings, or all rows.
+    """
 
     stages: list[Transformer]
     names: list[str]
+    support: list[int]
     rows: int
 
     def transform(self, features: DataFrame) -> DataFrame:
@@ -108,13 +112,13 @@ def fit_preprocessing(features: DataFrame, market: Market) -> Preprocessing | No
         return None
 
     # A row becomes a bag of feature_category tokens, so one vocabulary lookup encodes all categoricals.
-    vocabulary = [
-        f"{row.feature}_{row.category}"
-        for row in sorted(categories, key=lambda row: (categoricals.index(row.feature), row.category))
-    ]
+    categories.sort(key=lambda row: (categoricals.index(row.feature), row.category))
+    vocabulary = [f"{row.feature}_{row.category}" for row in categories]
     tokens = ", ".join(f"concat('{name}_', {name})" for name in categoricals)
     scaled = ", ".join(map(_scaling_sql, scaling))
     blocks = [*(f"{name}_scaled" for name in NUMERIC_FEATURES), "indicators", *FLAG_FEATURES]
+    listings = [row.listings for row in categories]
+    total = sum(listings) // len(categoricals)
     return Preprocessing(
         stages=[
             SQLTransformer(statement=f"SELECT *, {scaled}, array({tokens}) AS tokens FROM __THIS__"),
@@ -122,7 +126,8 @@ def fit_preprocessing(features: DataFrame, market: Market) -> Preprocessing | No
             VectorAssembler(inputCols=blocks, outputCol="features"),
         ],
         names=[*NUMERIC_FEATURES, *vocabulary, *FLAG_FEATURES],
-        rows=sum(row.listings for row in categories) // len(categoricals),
+        support=[total] * len(NUMERIC_FEATURES) + listings + [total] * len(FLAG_FEATURES),
+        rows=total,
     )
 
 

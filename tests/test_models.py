@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
@@ -180,6 +180,24 @@ def test_importance_counts_every_inner_node_once(spark):
     assert list(ranking.feature[2:]) == sorted(ranking.feature[2:])
 
 
+def test_trees_lose_nothing_without_the_categories_that_cannot_fill_a_leaf(spark):
+    leaf = regressors.MIN_LEAF_ROWS
+    places = {"Common": (100, 1), "Just too rare": (leaf - 1, 3), "Just enough": (leaf, 9), "Alone": (1, 27)}
+    priced = [(district, millions * 10**6) for district, (count, millions) in places.items() for _ in range(count)]
+    rows = [flat(i, district=district, price=price) for i, (district, price) in enumerate(priced)]
+    pruned = regressors.prepare_training_set(features.training_features(listings(spark, *rows)), SALE)
+    assert set(pruned.preprocessing.names) - set(pruned.tree_names) == {"district_Alone", "district_Just too rare"}
+
+    whole = replace(pruned, vectors=pruned.vectors.withColumn("tree_features", pruned.vectors.features))
+    from_pruned, from_whole = (regressors.fit_trees(each, BoostSettings(trees=1)) for each in (pruned, whole))
+    assert_same_rows(
+        from_pruned.transform(pruned.vectors).select("label", "prediction"),
+        from_whole.transform(whole.vectors).select("label", "prediction"),
+    )
+    used = regressors.feature_importance(pruned, from_pruned).where("splits > 0")
+    assert set(by_key(used, "feature")) == {"district_Common", "district_Just enough"}
+
+
 def test_area_is_among_the_most_used_features(spark, data_dir):
     used = training_plans.feature_importance(spark, data_dir, BoostSettings(trees=5)).toPandas()
     assert dict(used.market.value_counts()) == {"sale": 20, "rent": 20}
