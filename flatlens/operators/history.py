@@ -44,7 +44,7 @@ DISTRICT_DAILY = schemas.struct_of(
 def price_changes(observations: DataFrame) -> DataFrame:
     """One row per sighting whose real price differs from that of the listing's sighting before it."""
     priced = observations.where(F.col("price") > PLACEHOLDER_PRICE).select("hash_id", *SIGHTING_ORDER, "price")
-    hot = hot_keys(priced, ["hash_id"])
+    hot = hot_keys(priced.groupBy("hash_id").count(), ["hash_id"])
     if hot is None:
         paired = _pair_in_window(priced)
     else:

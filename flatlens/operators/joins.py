@@ -14,42 +14,38 @@ MAX_BROADCAST_BYTES = Threshold("spark.flatlens.maxBroadcastBytes", 32 * 1024 *
 
 # A key with more rows than this is hot, and is split into pieces of about this size.
 ROWS_PER_SPLIT = Threshold("spark.flatlens.rowsPerSplit", 10_000)
-MAX_SPLITS = 16_384
-# Keys beyond the heaviest ones hold under 1/50,000 of the rows each, and are processed like any other key.
-MAX_HOT_KEYS = 50_000
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame | None:
     """``frame`` marked for broadcast, or ``None`` if it has too many rows or bytes.
 
-    Rows are weighed by their JSON text where they lie, so only a bounded list of sizes leaves the executors.
+    Rows are weighed by their JSON text where they lie, and only the two totals leave the executors.
     """
-    max_rows, max_bytes = MAX_BROADCAST_ROWS.for_session_of(frame), MAX_BROADCAST_BYTES.for_session_of(frame)
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    sizes = [size for (size,) in frame.select(F.octet_length(as_json)).take(max_rows + 1)]
-    return F.broadcast(frame) if len(sizes) <= max_rows and sum(sizes) <= max_bytes else None
+    rows, size = frame.agg(F.count("*"), F.sum(F.octet_length(as_json))).first()
+    fits = rows <= MAX_BROADCAST_ROWS.for_session_of(frame) and (size or 0) <= MAX_BROADCAST_BYTES.for_session_of(frame)
+    return F.broadcast(frame) if fits else None
 
 
-def heaviest(groups: DataFrame, size: str, above: int) -> DataFrame | None:
-    """The groups whose ``size`` is ``above`` a limit, computed once and few enough to broadcast; ``None`` if none."""
-    largest = groups.where(F.col(size) > above).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
-    found = largest.toArrow()
-    return groups.sparkSession.createDataFrame(found, largest.schema) if found.num_rows else None
+def measured(computed: DataFrame) -> DataFrame:
+    """A stored frame as one side of a join: broadcast if it is small, and else shuffled whatever Catalyst estimates."""
+    small = broadcast_if_small(computed)
+    return computed.hint("merge") if small is None else small
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that are too heavy for one task, for :func:`with_splits`; ``None`` if there are none."""
-    rows_per_split = ROWS_PER_SPLIT.for_session_of(rows)
-    hot = heaviest(rows.groupBy(*keys).count(), "count", rows_per_split)
-    if hot is None:
-        return None
-    splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS))
-    return hot.select(F.struct(*keys).alias("_hot_key"), splits.alias("_splits"))
+def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """All keys whose ``count`` is too much for one task, for :func:`with_splits`; ``None`` if there are none."""
+    splits = F.ceil(F.col("count") / ROWS_PER_SPLIT.for_session_of(counts))
+    hot = checkpointed(counts.where(splits > 1).select(F.struct(*keys).alias("_hot_key"), splits.alias("_splits")))
+    return None if hot.isEmpty() else measured(hot)
 
 
 def with_splits(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``_splits``: into how many pieces the row's key is cut, 1 unless it is hot. Null keys count too."""
-    marked = frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+    """Add ``_splits``: into how many pieces the row's key is cut, 1 unless it is hot. Null keys count too.
+
+    With more hot keys than may be broadcast this is a shuffle join, whose large partitions adaptive execution splits.
+    """
+    marked = frame.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
     return marked.drop("_hot_key").fillna({"_splits": 1})
 
 
@@ -59,7 +55,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    count_in: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """A left or inner shuffle join that spreads each hot key of ``rows`` over many tasks.
 
@@ -67,10 +63,10 @@ def salted_join(
     columns rather than a random number, so a task that is run again sends its rows to the same places.
     Neither side is ever broadcast: Catalyst's estimates come from compressed files and can be far too low.
 
-    Finding the hot keys takes a pass of its own. Where ``rows`` is costly to compute, ``count_in`` may name a
-    cheaper frame with about the same keys. It decides how the work is split, and can't change the result.
+    Finding the hot keys takes a pass over ``rows``, unless the caller has the ``counts`` of the keys already.
+    They decide how the work is split, and can't change the result.
     """
-    hot = hot_keys(rows if count_in is None else count_in, keys)
+    hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
     if hot is None:
         return rows.join(lookup.hint("merge"), list(keys), how)
     splits = F.col("_splits")
@@ -92,3 +88,8 @@ def lookup_join(
     if small is not None:
         return rows.join(small, list(keys), how)
     return salted_join(rows, computed, keys, spread_by, how)
+
+
+def market_join(rows: DataFrame, per_market: DataFrame) -> DataFrame:
+    """Add figures that have one row for each market. That key bounds them, so they are broadcast unmeasured."""
+    return rows.join(F.broadcast(per_market), "market", "left")

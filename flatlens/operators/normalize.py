@@ -178,7 +178,7 @@ def classify(pages: DataFrame, details: DataFrame) -> DataFrame:
     stated = attributes.pivot_attributes(details, PRICE_AREA_LABELS | INTEGER_LABELS)
     unpriced = _summary().at("price").kind().isNull() | (F.col("price") <= PLACEHOLDER_PRICE)
     resolved = (
-        payloads.attach_details(payloads.read_summaries(pages), stated, pages)
+        payloads.attach_details(payloads.read_summaries(pages), stated)
         .withColumns({"unpriced": unpriced, "bad_price": F.isnull("price")})
         .transform(resolve_location)
         .transform(resolve_price_area)

@@ -15,6 +15,7 @@ from flatlens.functions.json_values import Json, body_of, is_complete_object, pa
 from flatlens.markets import PLACEHOLDER_PRICE
 from flatlens.operators.joins import salted_join
 from flatlens.operators.ordering import first_per_group
+from flatlens.session import checkpointed
 
 SUMMARY_KEY = ("fetch_id", "slot")
 DETAIL_KEY = ("market", "run_id", "hash_id")
@@ -70,12 +71,6 @@ def read_summaries(pages: DataFrame, max_pages: int = 0) -> DataFrame:
     )
 
 
-def listed_keys(pages: DataFrame) -> DataFrame:
-    """Roughly the detail key of every summary, for finding hot ones: only ids are read, and repeated pages stay."""
-    ids = F.from_json("body", "_embedded struct<estates: array<struct<hash_id: bigint>>>")["_embedded"]["estates"]
-    return pages.select("market", "run_id", F.inline(ids))
-
-
 def keep_priced(summaries: DataFrame) -> DataFrame:
     """The summaries whose price is a number and no placeholder."""
     return summaries.where(F.col("price") > PLACEHOLDER_PRICE)
@@ -133,12 +128,11 @@ def read_details(fetches: DataFrame) -> DataFrame:
     return detail_attempts(fetches).join(details.hint("merge"), list(DETAIL_KEY), "left")
 
 
-def attach_details(summaries: DataFrame, details: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def attach_details(summaries: DataFrame, details: DataFrame) -> DataFrame:
     """Pair every summary with the latest of the parsed ``details`` from its own run, if there is one.
 
-    A promoted listing stands on every page of a run, so its key is hot and the join is salted. Given the ``pages``
-    that the summaries come from, hot keys are found without shuffling and unpacking these a second time.
+    A promoted listing stands on every page of a run, so its key is hot and the join is salted. The summaries are
+    checkpointed, so that finding the hot keys doesn't parse their pages a second time.
     """
     latest = latest_details(details).withColumnRenamed("fetch_id", "detail_fetch_id").drop("fetched_at")
-    keys = None if pages is None else listed_keys(pages)
-    return salted_join(summaries, latest, DETAIL_KEY, spread_by=SUMMARY_KEY, count_in=keys)
+    return salted_join(checkpointed(summaries), latest, DETAIL_KEY, spread_by=SUMMARY_KEY)

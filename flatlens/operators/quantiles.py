@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.functions.literals import constant_array
-from flatlens.operators.joins import heaviest
+from flatlens.operators.joins import measured
 from flatlens.session import Threshold, checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -79,8 +79,10 @@ def _thin_out(rows: DataFrame, keys: Sequence[str], levels: Sequence[float], max
         F.min(finite).alias("low"),
         F.max(finite).alias("high"),
     )
-    oversized = heaviest(groups.select(F.struct(*keys).alias("_group"), "size", "low", "high"), "size", max_values)
-    if oversized is None:
+    oversized = checkpointed(
+        groups.where(F.col("size") > max_values).select(F.struct(*keys).alias("_group"), "size", "low", "high")
+    )
+    if oversized.isEmpty():
         return rows
 
     grouped = rows.withColumn("_group", F.struct(*keys))
@@ -91,7 +93,7 @@ def _thin_out(rows: DataFrame, keys: Sequence[str], levels: Sequence[float], max
         if brackets.where(F.col("size") > max_values).isEmpty():
             break
     in_level_order = F.sort_array(F.collect_list(F.struct("level", "low", "high"))).alias("_brackets")
-    bracketed = grouped.join(F.broadcast(brackets.groupBy("_group").agg(in_level_order)), "_group", "left")
+    bracketed = grouped.join(measured(brackets.groupBy("_group").agg(in_level_order)), "_group", "left")
     return bracketed.withColumn("_value", _snap_to_brackets(value, len(levels))).drop("_group", "_brackets")
 
 
@@ -107,7 +109,7 @@ def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.width_bucket(value, "low", "high", HISTOGRAM_CELLS), F.lit(1)))
     )
     cells = (
-        values.join(F.broadcast(brackets), "_group")
+        values.join(measured(brackets), "_group")
         .groupBy("_group", "level", cell.alias("cell"))
         .agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest"))
     )

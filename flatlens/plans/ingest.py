@@ -64,7 +64,7 @@ def _priced_pairs(spark: SparkSession, data_dir: str, labels: Mapping[str, str]
     pages, details = landing.pages(), payloads.parse_details(landing.details())
     if labels:
         details = attributes.pivot_attributes(details, labels)
-    return payloads.attach_details(payloads.keep_priced(payloads.read_summaries(pages)), details, pages)
+    return payloads.attach_details(payloads.keep_priced(payloads.read_summaries(pages)), details)
 
 
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
