@@ -60,6 +60,7 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
         docs.select(document_key().alias("key"), _words(F.col("text")).alias("words"))
         .select("key", "words", F.posexplode_outer("words").alias("start", "word"))
         .join(F.broadcast(openings), F.xxhash64("word") == F.col("opening"))
+        .where("start + length <= size(words)")
         .join(F.broadcast(hashes), F.xxhash64(passage) == F.col("hash"), "left_semi")
         .select("key", F.size("words").alias("n_words"), "start", "length", F.array_join(passage, " ").alias("window"))
     )
