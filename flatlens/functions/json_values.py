@@ -24,7 +24,8 @@ _KINDS = {
     "OBJE": "object",
 }
 
-_END_MARK = "end of body"
+# A JSON number, as a regular expression.
+_NUMBER = r"-?[0-9][-+.0-9eE]*"
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,10 +58,6 @@ class Json:
     def is_list(self) -> Column:
         return self.length().isNotNull()
 
-    def is_fraction(self) -> Column:
-        """Whether this is a number with a fraction, an exponent or too many digits for an integer."""
-        return self._spark_type().startswith("D")
-
     def length(self) -> Column:
         return F.array_size(self.cast("array<struct<>>"))
 
@@ -81,6 +78,17 @@ class Json:
     def number(self) -> Column:
         return F.when(self.kind() == "number", self.cast("double"))
 
+    def as_written(self, body: Column, member: str, *paths: Column) -> Column:
+        """The text of this ``member``, in which a number keeps its spelling in ``body`` at the first path that exists.
+
+        Parsing turns ``1.0`` into ``1`` and ``-0`` into ``0``. Such rare numbers are therefore read again, from a copy
+        of the body in which they are quoted. Quotes inside JSON strings are escaped, so nothing in one is touched.
+        """
+        quoted = F.regexp_replace(body, rf'("{member}"\s*:\s*)({_NUMBER})', '$1"$2"')
+        written = F.coalesce(*(F.call_function("get_json_object", quoted, path) for path in paths))
+        may_differ = self._spark_type().startswith("D") | ((self.cast("string") == "0") & body.contains("-0"))
+        return F.when(may_differ, written).otherwise(self.cast("string"))
+
     def _spark_type(self) -> Column:
         return F.schema_of_variant(self.variant())
 
@@ -88,18 +96,19 @@ class Json:
 def parse_body(body: Column) -> Column:
     """Parse JSON text for :func:`body_of` and :func:`is_complete_object`.
 
-    Spark's parser stops after the first value and ignores what follows it. The body is therefore parsed
-    as a list with an end mark, which is in second place only if the body was exactly one value.
+    Spark's parser stops after the first value and ignores what follows it. The body is therefore parsed as a list with
+    an end mark, which is in second place only if the body was exactly one value. The mark is the body's own hash, so
+    no body can contain it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
 
 
 def body_of(parsed: Column) -> Json:
     return Json(parsed).at(0)
 
 
-def is_complete_object(parsed: Column) -> Column:
-    return body_of(parsed).is_object() & (Json(parsed).at(1).string() == _END_MARK)
+def is_complete_object(parsed: Column, body: Column) -> Column:
+    return body_of(parsed).is_object() & (Json(parsed).at(1).cast("bigint") == F.xxhash64(body))
 
 
 def scalar(value: Json, text: Column | None = None) -> Column:

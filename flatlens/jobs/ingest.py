@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flatlens import schemas
 from flatlens.markets import MARKETS, Market
 from flatlens.operators import conform, crawl_audit, normalize, payloads, upsert
-from flatlens.session import checkpointed, side_by_side
+from flatlens.session import new_work_folder, side_by_side
 from flatlens.sources.stores import Database
 from flatlens.sources.tables import Landing
 from flatlens.sources.versions import publish
@@ -44,32 +44,33 @@ def ingest(
         name = "ingest_report_" + "_".join(market.name for market in markets)
         return publish(crawl_audit.ingest_report(pages, outcomes), warehouse.path(name))
 
-    def write_quarantine() -> None:
-        warehouse.quarantine().upsert(normalize.quarantine_rows(outcomes))
-
     def merge(market: Market) -> None:
         warehouse.table(market).upsert(normalize.saved_sightings(outcomes, market))
 
     merges = [partial(merge, market) for market in markets]
-    return side_by_side(landing.spark, write_report, write_quarantine, *merges)[0]
+    return side_by_side(landing.spark, write_report, partial(warehouse.record_faults, outcomes), *merges)[0]
 
 
 def parse_once(outcomes: DataFrame) -> DataFrame:
-    """Checkpoint the outcomes, which feed several writes, and log how the summaries fared."""
-    totals = Observation()
+    """Store the outcomes, which feed several writes, and log how the summaries fared.
+
+    They lie in the shared folder as Parquet, by outcome and market, so each write reads only its rows and columns.
+    """
+    totals, path = Observation(), new_work_folder(outcomes.sparkSession, "outcomes")
     counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("skipped", "failed", "saved"))
-    parsed = checkpointed(outcomes.observe(totals, F.count("*").alias("collected"), *counts))
+    counted = outcomes.observe(totals, F.count("*").alias("collected"), *counts)
+    counted.write.partitionBy("outcome", "market").parquet(path)
     log.info("Collected %(collected)d summaries: %(skipped)d skipped, %(failed)d failed, %(saved)d saved.", totals.get)
-    return parsed
+    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(path)
 
 
 def quarantine_summaries(landing: Landing, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Validate the landed summaries without merging them. Return the accepted ones and the whole quarantine."""
-    classified = normalize.classify(landing.pages(), payloads.parse_details(landing.details()))
-    outcomes = normalize.with_rejected_json(classified)
-    quarantine = warehouse.quarantine()
-    quarantine.upsert(normalize.quarantine_rows(outcomes))
-    return outcomes.where(F.col("outcome") == "saved"), quarantine.read()
+    summaries, details = payloads.read_summaries(landing.pages()), payloads.parse_details(landing.details())
+    classified = normalize.with_rejected_json(normalize.classify(summaries, details))
+    outcomes = parse_once(classified.select(*normalize.QUARANTINE.names, "outcome", "summary"))
+    warehouse.record_faults(outcomes)
+    return outcomes.where(F.col("outcome") == "saved"), warehouse.quarantine().read()
 
 
 def write_refetch_backlog(landing: Landing, output: str) -> DataFrame:

@@ -54,9 +54,6 @@ CODED_LABELS = {
 # The values that mean yes, in any case.
 YES_WORDS = ("ano", "true", "1", "yes")
 
-# A "value" member that holds a number. Quotes inside JSON strings are escaped, so it can't match in one.
-_NUMERIC_VALUE_MEMBER = r'("value"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
-
 
 def with_items(details: DataFrame) -> DataFrame:
     """Add ``items``, the attribute list, unless it is there already. All attributes are then read from that."""
@@ -92,14 +89,7 @@ def _value_at(position: Column) -> Column:
 
 
 def _text_as_written(value: Json, *paths: Column) -> Column:
-    """The text of a value, in which a number keeps its spelling. The value lies at the first of ``paths`` that exists.
-
-    Parsing turns ``1.0`` into ``1``. The rare numbers with a fraction or exponent are therefore read again,
-    from a copy of the body in which they are quoted.
-    """
-    quoted = F.regexp_replace("body", _NUMERIC_VALUE_MEMBER, '$1"$2"')
-    written = F.coalesce(*(F.call_function("get_json_object", quoted, path) for path in paths))
-    return F.when(value.is_fraction(), written).otherwise(value.cast("string"))
+    return value.as_written(F.col("body"), "value", *paths)
 
 
 def _unpack(details: DataFrame, names: Iterable[str], values: Column) -> DataFrame:

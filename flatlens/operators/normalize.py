@@ -157,8 +157,7 @@ def resolve_price_area(pairs: DataFrame) -> DataFrame:
 def extract_integer_attributes(pairs: DataFrame) -> DataFrame:
     """Add floors and building years, each the integer that starts its text. Needs :data:`INTEGER_LABELS` pivoted."""
     sources = {name.removeprefix("stated_"): F.col(f"{name}.text") for name in INTEGER_LABELS}
-    listed_floor = _summary().at("floor").cast("string")
-    sources["floor"] = F.when(is_filled(F.col("stated_floor")), sources["floor"]).otherwise(listed_floor)
+    sources["floor"] = F.when(is_filled(F.col("stated_floor")), sources["floor"]).otherwise(F.col("floor_text"))
     texts = F.array(*attributes.own_market_only(sources).values())
     digits = {name: F.expr(f"_digits[{i}]") for i, name in enumerate(sources)}
     return (
@@ -169,8 +168,8 @@ def extract_integer_attributes(pairs: DataFrame) -> DataFrame:
     )
 
 
-def classify(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """Pair and resolve every summary on ``pages``, and add its ``outcome`` and, if it failed, the ``reason``.
+def classify(summaries: DataFrame, details: DataFrame) -> DataFrame:
+    """Pair and resolve every summary, and add its ``outcome`` and, if it failed, the ``reason``.
 
     A summary without a real price is ``skipped``, one that can't become a stored row has ``failed``,
     and the rest are ``saved``.
@@ -178,7 +177,7 @@ def classify(pages: DataFrame, details: DataFrame) -> DataFrame:
     stated = attributes.pivot_attributes(details, PRICE_AREA_LABELS | INTEGER_LABELS)
     unpriced = _summary().at("price").kind().isNull() | (F.col("price") <= PLACEHOLDER_PRICE)
     resolved = (
-        payloads.attach_details(payloads.read_summaries(pages), stated)
+        payloads.attach_details(summaries, stated)
         .withColumns({"unpriced": unpriced, "bad_price": F.isnull("price")})
         .transform(resolve_location)
         .transform(resolve_price_area)
@@ -202,7 +201,14 @@ def normalize(
     max_pages: int = 0,
     base_url: str = DEFAULT_BASE_URL,
 ) -> DataFrame:
-    """One row per landed summary with its outcome and all listing columns.
+    """:func:`normalize_summaries` for all summaries on the first ``max_pages`` of each run's pages; 0 takes all."""
+    return normalize_summaries(payloads.read_summaries(pages, max_pages), detail_fetches, code_labels, base_url)
+
+
+def normalize_summaries(
+    summaries: DataFrame, detail_fetches: DataFrame, code_labels: CodeLabels, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """One row per summary with its outcome and all listing columns.
 
     Every detail is parsed once, and only the extracted columns are shuffled to meet the summaries.
     Pass the result to :func:`saved_sightings`, :func:`quarantine_rows` and the ingest report.
@@ -218,7 +224,7 @@ def normalize(
     # These columns are final. As one struct they are copied in one piece through the join and the steps after it.
     final = [name for name in extracted.columns if name not in parsed.columns]
     details = extracted.select(*parsed.columns, F.struct(*final).alias("_final"))
-    classified = classify(payloads.limit_pages(pages, max_pages), details)
+    classified = classify(summaries, details)
     completed = (
         resolve_identity(classified, code_labels, base_url)
         .select("*", "_final.*")
@@ -235,7 +241,8 @@ def normalize(
         )
         .transform(with_rejected_json)
     )
-    return completed.selectExpr(*dict.fromkeys([*QUARANTINE.names, "outcome", *schemas.LISTING.names]))
+    columns = [*QUARANTINE.names, *payloads.DETAIL_STAMP, "outcome", *schemas.LISTING.names]
+    return completed.selectExpr(*dict.fromkeys(columns))
 
 
 def with_rejected_json(classified: DataFrame) -> DataFrame:
@@ -247,13 +254,14 @@ def quarantine_rows(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") == "failed").select(*QUARANTINE.names)
 
 
-def saved_rows(outcomes: DataFrame, market: Market) -> DataFrame:
-    """The market's accepted summaries as rows of its table, followed by the page and slot they came from."""
+def saved_rows(outcomes: DataFrame, market: Market, *extra: str) -> DataFrame:
+    """The market's accepted summaries as rows of its table, followed by their page and slot and ``extra`` columns."""
     saved = outcomes.where((F.col("outcome") == "saved") & in_market(market))
-    return schemas.as_table(saved, market, *payloads.SUMMARY_KEY)
+    return schemas.as_table(saved, market, *payloads.SUMMARY_KEY, *extra)
 
 
-def saved_sightings(outcomes: DataFrame, market: Market) -> DataFrame:
+def saved_sightings(outcomes: DataFrame, market: Market, *extra: str) -> DataFrame:
     """The market's accepted summaries, ready to be merged into its table."""
-    stamped = upsert.stamp_arrival(saved_rows(outcomes, market), F.col("fetch_id"), F.col("slot"))
-    return stamped.drop(*payloads.SUMMARY_KEY)
+    stamp = (*payloads.SUMMARY_KEY, *payloads.DETAIL_STAMP)
+    rows = saved_rows(outcomes, market, *payloads.DETAIL_STAMP, *extra)
+    return upsert.stamp_arrival(rows, *map(F.col, stamp)).drop(*stamp)

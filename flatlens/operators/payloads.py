@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from flatlens.frames import with_costly_column
 from flatlens.functions.json_values import Json, body_of, is_complete_object, parse_body
 from flatlens.markets import PLACEHOLDER_PRICE
-from flatlens.operators.joins import salted_join
+from flatlens.operators.joins import measured, salted_join
 from flatlens.operators.ordering import first_per_group
 from flatlens.session import checkpointed
 
 SUMMARY_KEY = ("fetch_id", "slot")
 DETAIL_KEY = ("market", "run_id", "hash_id")
+# Which fetch of its detail a summary was paired with, in the order in which a later one is preferred.
+DETAIL_STAMP = ("detail_fetched_at", "detail_fetch_id")
 
 
 def document() -> Json:
@@ -33,9 +35,14 @@ def attribute_items() -> Column:
 
 
 def parse_bodies(fetches: DataFrame) -> DataFrame:
-    """Add the ``parsed`` body and whether it is ``readable``."""
+    """Add the ``parsed`` body and whether it is ``readable``.
+
+    An object that repeats a member is readable, and its last value counts. Spark offers that only as a setting of the
+    session, so this turns it on.
+    """
+    fetches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = with_costly_column(fetches, "parsed", parse_body(F.col("body")))
-    return parsed.withColumn("readable", F.coalesce(is_complete_object(F.col("parsed")), F.lit(False)))
+    return parsed.withColumn("readable", F.coalesce(is_complete_object(F.col("parsed"), F.col("body")), F.lit(False)))
 
 
 def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:
@@ -43,14 +50,21 @@ def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:
     return pages.where(F.col("page") <= max_pages) if max_pages else pages
 
 
+def in_runs_of(fetches: DataFrame, others: DataFrame) -> DataFrame:
+    """The fetches of the runs that occur in ``others``. The range of their ids reaches the scan and skips old files."""
+    runs = checkpointed(others.select("run_id").distinct())
+    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    return fetches.where(F.col("run_id").between(first, last)).join(measured(runs), "run_id", "left_semi")
+
+
 def read_summaries(pages: DataFrame, max_pages: int = 0) -> DataFrame:
-    """One typed row per summary on each distinct readable page. The column ``summary`` holds its JSON."""
+    """One typed row per summary on each distinct readable page, with its ``floor_text`` and its whole ``summary``."""
     distinct = limit_pages(pages, max_pages).dropDuplicates(["fetch_id"])
     estates = F.when(F.col("readable"), document().at("_embedded", "estates").elements())
     elements = parse_bodies(distinct).select(
-        "fetch_id", "market", "run_id", "page", "fetched_at", F.posexplode(estates).alias("position", "summary")
+        "fetch_id", "market", "run_id", "page", "fetched_at", "body", F.posexplode(estates).alias("position", "summary")
     )
-    summary = Json(F.col("summary"))
+    summary, floor_path = Json(F.col("summary")), F.format_string("$._embedded.estates[%d].floor", "position")
     return elements.select(
         "fetch_id",
         (F.col("position") + 1).alias("slot"),
@@ -67,6 +81,7 @@ def read_summaries(pages: DataFrame, max_pages: int = 0) -> DataFrame:
         summary.at("new_today").boolean().alias("new_today"),
         summary.at("gps", "lat").number().alias("latitude"),
         summary.at("gps", "lon").number().alias("longitude"),
+        summary.at("floor").as_written(F.col("body"), "floor", floor_path).alias("floor_text"),
         "summary",
     )
 
@@ -134,5 +149,5 @@ def attach_details(summaries: DataFrame, details: DataFrame) -> DataFrame:
     A promoted listing stands on every page of a run, so its key is hot and the join is salted. The summaries are
     checkpointed, so that finding the hot keys doesn't parse their pages a second time.
     """
-    latest = latest_details(details).withColumnRenamed("fetch_id", "detail_fetch_id").drop("fetched_at")
+    latest = latest_details(details).withColumnsRenamed(dict(zip(("fetched_at", "fetch_id"), DETAIL_STAMP)))
     return salted_join(checkpointed(summaries), latest, DETAIL_KEY, spread_by=SUMMARY_KEY)

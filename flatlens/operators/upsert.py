@@ -35,16 +35,17 @@ REFRESHED_COLUMNS = (
 )
 
 ARRIVAL_COLUMNS = ("first_arrival", "last_arrival")
-ARRIVAL = schemas.struct_of(record=schemas.LONG, slot=schemas.INT)
+# A summary that is ingested again with a newer detail is a different row. The last two fields make it the later one.
+ARRIVAL = schemas.struct_of(record=schemas.LONG, slot=schemas.INT, detail_time=schemas.TIME, detail=schemas.LONG)
 
 
 def sighting_schema(market: Market) -> StructType:
     return StructType([*schemas.table_schema(market), *(StructField(name, ARRIVAL) for name in ARRIVAL_COLUMNS)])
 
 
-def stamp_arrival(rows: DataFrame, record: Column, slot: Column) -> DataFrame:
-    """Mark rows as seen once, at ``scraped_at``, in position ``slot`` of the landed ``record``."""
-    arrival = F.struct(record, slot).cast(ARRIVAL)
+def stamp_arrival(rows: DataFrame, *fields: Column) -> DataFrame:
+    """Mark rows as seen once, at ``scraped_at``, with the first ``fields`` of :data:`ARRIVAL`; the rest are null."""
+    arrival = F.struct(*fields, *[F.lit(None)] * (len(ARRIVAL) - len(fields))).cast(ARRIVAL)
     return rows.withColumns({"updated_at": F.col("scraped_at"), **dict.fromkeys(ARRIVAL_COLUMNS, arrival)})
 
 
@@ -54,11 +55,11 @@ def stored_as_sightings(table: DataFrame) -> DataFrame:
 
 
 def observations_as_sightings(observations: DataFrame) -> DataFrame:
-    return stamp_arrival(observations, F.col("observation_id"), F.lit(0)).drop("observation_id", "run_id")
+    return stamp_arrival(observations, F.col("observation_id")).drop("observation_id", "run_id")
 
 
-def merge_sightings(sightings: DataFrame, market: Market) -> DataFrame:
-    """One row per listing: refreshed columns from its latest sighting, the rest from its earliest.
+def merge_sightings(sightings: DataFrame, market: Market, *per: str) -> DataFrame:
+    """One row per listing and ``per`` columns: refreshed columns from its latest sighting, the rest from its earliest.
 
     Values are copied whole, nulls included. It is a single aggregation that is combined before the
     shuffle, so a listing seen a billion times costs one row per input partition.
@@ -66,11 +67,11 @@ def merge_sightings(sightings: DataFrame, market: Market) -> DataFrame:
     names = schemas.stored_names(market)
     refreshed = [names[name] for name in REFRESHED_COLUMNS + market.extra_refreshed]
     frozen = [name for name in names.values() if name not in refreshed and name != "hash_id"]
-    merged = sightings.groupBy("hash_id").agg(
+    merged = sightings.groupBy("hash_id", *per).agg(
         F.min_by(F.struct(*frozen, "first_arrival"), F.struct("scraped_at", "first_arrival")).alias("earliest"),
         F.max_by(F.struct(*refreshed, "last_arrival"), F.struct("updated_at", "last_arrival")).alias("latest"),
     )
-    return merged.select("hash_id", "earliest.*", "latest.*").selectExpr(*names.values(), *ARRIVAL_COLUMNS)
+    return merged.select("hash_id", *per, "earliest.*", "latest.*").selectExpr(*names.values(), *ARRIVAL_COLUMNS, *per)
 
 
 def upsert_listings(table: DataFrame, observations: DataFrame, market: Market) -> DataFrame:

@@ -51,7 +51,7 @@ def _normalize(spark: SparkSession, data_dir: str, market: Market) -> DataFrame:
 
 def read_summaries(spark: SparkSession, data_dir: str, max_pages: int = 0) -> DataFrame:
     """One typed row per listing summary on the landed result pages."""
-    return payloads.read_summaries(Landing(spark, data_dir).pages(), max_pages).drop("summary")
+    return payloads.read_summaries(Landing(spark, data_dir).pages(), max_pages).drop("floor_text", "summary")
 
 
 def read_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def quarantine_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each crawl run, how many of its summaries are skipped, fail or are saved."""
     pages = Landing(spark, data_dir).pages()
-    outcomes = normalize.classify(pages, _details(spark, data_dir))
+    outcomes = normalize.classify(payloads.read_summaries(pages), _details(spark, data_dir))
     return crawl_audit.ingest_report(pages, outcomes)
 
 

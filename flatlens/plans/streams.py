@@ -8,7 +8,28 @@ from flatlens.markets import SALE
 from flatlens.plans.workspace import new_warehouse
 from flatlens.session import new_work_folder
 from flatlens.sources.tables import DataFolder, Landing, read_markets
-from flatlens.streaming import listings, requests, scores, summaries
+from flatlens.streaming import crawl, listings, requests, scores, summaries
+
+LIVE_CRAWL_COLUMNS = (
+    "market",
+    "hash_id",
+    "scraped_at",
+    "updated_at",
+    "price",
+    "title",
+    "description",
+    "usable_area",
+    "district",
+    "floor",
+    "building_type",
+    "building_condition",
+    "lift",
+    "furnished",
+    "telco",
+    "photo_count",
+    "seller_type",
+    "seller_id",
+)
 
 
 def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +56,13 @@ def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_crawl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main columns of both listing tables, kept current from the separate streams of pages and details."""
+    warehouse = new_warehouse(spark, data_dir)
+    crawl.ingest_live_crawl(Landing(spark, data_dir), warehouse)
+    return read_markets(spark, warehouse.table_paths()).select(*LIVE_CRAWL_COLUMNS)
+
+
 def stream_upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table, kept current from the stream of parsed sightings."""
     observations = DataFolder(spark, data_dir).path("flat_observations")

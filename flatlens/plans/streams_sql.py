@@ -11,6 +11,14 @@ SELECT market, hash_id, scraped_at, updated_at, price, title, disposition, usabl
        furnished, photo_count, seller_id, tags
 FROM ({both_markets(f"({INGESTED_FLATS})", f"({INGESTED_RENTALS})")})"""
 
+_DESCRIBED = """title, description, usable_area, district, floor, building_type, building_condition, lift, furnished,
+       telco, photo_count, seller_type, seller_id"""
+
+LISTINGS_WITH_FINAL_DETAILS = f"""
+SELECT 'sale' AS market, hash_id, scraped_at, updated_at, price, {_DESCRIBED} FROM ({INGESTED_FLATS})
+UNION ALL
+SELECT 'rent', hash_id, scraped_at, updated_at, monthly_rent, {_DESCRIBED} FROM ({INGESTED_RENTALS})"""
+
 REFRESHED_SCORES = f"""
 SELECT hash_id, updated_at, price, predicted_price, delta, delta_label
 FROM ({scored(both_markets(f"({FLATS_WITH_OBSERVATIONS})"))}) WHERE market = 'sale'"""

@@ -36,14 +36,12 @@ SESSION_DEFAULTS = {
     # Streams remember every row that they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A JSON object that repeats a member is still readable; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 @dataclass(frozen=True)
 class Threshold:
-    """A size at which an operator changes its method, never its result. The Spark ``setting`` overrides it."""
+    """A size at which an operator changes its method or refuses, never its result. A Spark ``setting`` overrides it."""
 
     setting: str
     default: int

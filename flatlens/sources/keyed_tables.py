@@ -1,77 +1,111 @@
-"""Versioned tables with one row per key, kept current by upserts."""
+"""Tables with one row per key, kept current by rewriting only the hash buckets that a batch touches.
+
+A write puts its buckets into the next version's folder, with a manifest that names the current folder of every bucket.
+Readers scan those folders as plain Parquet: nothing is merged, joined or shuffled on reading.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlens.frames import union_all
+from flatlens.frames import empty_frame
 from flatlens.markets import Market
 from flatlens.operators import upsert
-from flatlens.operators.ordering import first_per_group
+from flatlens.session import Threshold
 from flatlens.sources.files import Location
-from flatlens.sources.versions import Version, VersionedTable
+from flatlens.sources.versions import VersionedFolder
+
+# A table keeps its number of buckets until it is replaced as a whole.
+TABLE_BUCKETS = Threshold("spark.flatlens.tableBuckets", 8)
+MANIFEST_FILE = "_BUCKETS.json"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """The number of ``buckets``, and for each bucket folder with rows, the version folder in which it lies."""
 
-# Increments are folded into a new full version once there are this many, or once they reach this share of
-# its size. A small batch thus costs a small write, and readers merge a bounded backlog.
-MAX_INCREMENTS = 32
-MAX_INCREMENT_SHARE = 0.5
+    buckets: int
+    versions: dict[str, str]
 
 
-class KeyedTable(VersionedTable):
-    """A table in which a later row replaces an earlier one with the same key. Key columns are never null."""
+class KeyedTable(VersionedFolder):
+    """A table bucketed by the first column of its ``key``. Key columns are never null; a missing table is empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
-        self.key = list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path)
+        self.schema, self.key, self.sort_by = schema, list(key), sort_by
 
     def read(self) -> DataFrame:
-        """One row per key. Only the keys that increments have touched are merged."""
-        versions = self.current()
-        if len(versions) <= 1:
-            return self._scan(versions)
-        touched = self._scan(versions[1:]).select(*self.key)
-        untouched = self._scan(versions[:1]).join(touched, self.key, "left_anti")
-        return untouched.unionByName(self._merged_rows(versions, touched)).select(*self.schema.names)
+        manifest = self._manifest()
+        return self._scan(manifest, manifest.versions)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        return self._merged_rows(self.current(), keys.select(*self.key).distinct())
+        """The rows that agree with a row of ``keys`` in the key columns that it has, from just their buckets."""
+        manifest = self._manifest()
+        shared = [name for name in self.key if name in keys.columns]
+        found = self._scan(manifest, self._touched(manifest, keys)).join(keys.select(*shared), shared, "left_semi")
+        return found.select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, note: str | None = None) -> None:
+        self._rewrite(_Manifest(TABLE_BUCKETS.for_session_of(rows), {}), (), rows, note)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the ``keys``; a key without a row is removed. Doing it again changes nothing."""
+        manifest = self._manifest()
+        if not manifest.versions:
+            self.replace(rows, self.note())
+        elif touched := self._touched(manifest, keys):
+            others = self._scan(manifest, touched).join(keys.select(*self.key), self.key, "left_anti")
+            self._rewrite(manifest, touched, rows.unionByName(others), self.note())
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows`` as an increment. Upserting the same rows again doesn't change what is read."""
-        self.append(self._merge(rows.withColumn("_version", F.lit(0))))
-        versions = self.current()
-        if self._backlog_is_large(versions):
-            self.replace(self._merge(self._stacked(versions)), self.note())
+    def superseded(self) -> list[str]:
+        in_use = {f"{self.path}/{version}" for version in self._manifest().versions.values()}
+        return [path for path in super().superseded() if path not in in_use]
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows tagged with their ``_version`` to one per key."""
-        return first_per_group(rows, self.key, [F.desc("_version")]).select(*self.schema.names)
+    def _manifest(self) -> _Manifest:
+        for version in self.current():
+            return _Manifest(**json.loads(Location(self.spark, f"{version.path}/{MANIFEST_FILE}").read_text()))
+        return _Manifest(TABLE_BUCKETS.default, {})
 
-    def _merged_rows(self, versions: list[Version], keys: DataFrame) -> DataFrame:
-        return self._merge(self._stacked(versions).join(keys, self.key, "left_semi"))
+    def _bucket(self, manifest: _Manifest) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(manifest.buckets)).alias("bucket")
 
-    def _stacked(self, versions: list[Version]) -> DataFrame:
-        tagged = [self._scan([version]).withColumn("_version", F.lit(version.number)) for version in versions]
-        return union_all(tagged or [self._scan([]).withColumn("_version", F.lit(0))])
+    def _touched(self, manifest: _Manifest, keys: DataFrame) -> set[str]:
+        return {f"bucket={row.bucket}" for row in keys.select(self._bucket(manifest)).distinct().collect()}
 
-    def _backlog_is_large(self, versions: list[Version]) -> bool:
-        full, *increments = (Location(self.spark, version.path).size() for version in versions)
-        return len(increments) >= MAX_INCREMENTS or sum(increments) > full * MAX_INCREMENT_SHARE
+    def _scan(self, manifest: _Manifest, buckets: Collection[str]) -> DataFrame:
+        paths = [f"{self.path}/{version}/{name}" for name, version in manifest.versions.items() if name in buckets]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+
+    def _rewrite(self, manifest: _Manifest, touched: Collection[str], rows: DataFrame, note: str | None) -> None:
+        def write(path: str) -> None:
+            bucketed = rows.select(*self.schema.names, self._bucket(manifest))
+            bucketed.sortWithinPartitions("bucket", *self.sort_by).write.partitionBy("bucket").parquet(path)
+            kept = {name: version for name, version in manifest.versions.items() if name not in touched}
+            written = [name for name in Location(self.spark, path).children() if name.startswith("bucket=")]
+            updated = _Manifest(manifest.buckets, kept | dict.fromkeys(written, path.rpartition("/")[2]))
+            Location(self.spark, f"{path}/{MANIFEST_FILE}").create(json.dumps(asdict(updated)))
+
+        self.commit(write, note=note)
 
 
 class ListingTable(KeyedTable):
     """A market's stored listings, merged by the rules of :func:`~flatlens.operators.upsert.merge_sightings`.
 
     ``start_from`` is an existing plain table to take over. It is read on the first write and never changed.
+    Files are sorted by district and price, so that Parquet's statistics skip pages in searches by those.
     """
 
     def __init__(self, spark: SparkSession, path: str, market: Market, start_from: DataFrame | None = None) -> None:
-        super().__init__(spark, path, upsert.sighting_schema(market), ["hash_id"])
+        super().__init__(spark, path, upsert.sighting_schema(market), ["hash_id"], ["district", market.price_column])
         self.market = market
         self.start_from = start_from
 
@@ -83,19 +117,16 @@ class ListingTable(KeyedTable):
         if not self.exists():
             self.replace(self._starting_rows())
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge sightings into the table, and create it if it is missing."""
-        if self.exists():
-            super().upsert(rows)
-        else:
-            self.replace(self._merge(self._starting_rows().unionByName(rows)))
-
-    def replace(self, rows: DataFrame, note: str | None = None) -> None:
-        # Sorted files let Parquet's statistics skip pages in searches by district and price.
-        super().replace(rows.sortWithinPartitions("district", self.market.price_column), note)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return upsert.merge_sightings(rows, self.market)
+    def upsert(self, sightings: DataFrame) -> None:
+        """Merge sightings into the table, and create it if it is missing. Merging them again changes nothing."""
+        manifest = self._manifest()
+        if not self.exists():
+            self.replace(upsert.merge_sightings(self._starting_rows().unionByName(sightings), self.market))
+        elif touched := self._touched(manifest, sightings):
+            merged = upsert.merge_sightings(self._scan(manifest, touched).unionByName(sightings), self.market)
+            self._rewrite(manifest, touched, merged, None)
 
     def _starting_rows(self) -> DataFrame:
-        return self._scan([]) if self.start_from is None else upsert.stored_as_sightings(self.start_from)
+        if self.start_from is None:
+            return empty_frame(self.spark, self.schema)
+        return upsert.stored_as_sightings(self.start_from)

@@ -16,12 +16,13 @@ from flatlens.frames import collect_bounded, empty_frame, union_all
 from flatlens.markets import MARKETS, MARKETS_BY_NAME, Market
 from flatlens.model.terms import TermModel
 from flatlens.operators.scoring import PriceModel
+from flatlens.session import Threshold
 from flatlens.sources.files import Location
 from flatlens.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-MAX_MODEL_TERMS = 100_000
+MAX_MODEL_TERMS = Threshold("spark.flatlens.maxModelTerms", 100_000)
 METRICS_FILE = "accuracy.json"
 
 
@@ -54,7 +55,8 @@ def load_models(spark: SparkSession, path: str, markets: Sequence[Market] = MARK
     elif MARKETS_BY_NAME.keys() & location.children():
         found = {market: ModelStore(spark, path).load(market) for market in markets}
     else:
-        terms = collect_bounded(spark.read.schema(schemas.MODEL_TERMS).parquet(path), MAX_MODEL_TERMS, "model terms")
+        table = spark.read.schema(schemas.MODEL_TERMS).parquet(path)
+        terms = collect_bounded(table, MAX_MODEL_TERMS.for_session_of(table), "model terms")
         per_market = {market: [term for term in terms if term.market == market.name] for market in markets}
         found = {market: TermModel.from_terms(own) for market, own in per_market.items() if own}
 

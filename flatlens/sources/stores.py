@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
@@ -20,6 +21,7 @@ from flatlens.sources.versions import VersionedFolder, VersionedTable
 CopyMode = Literal["replace", "append"]
 
 CHUNK_ROWS = 500
+STAGING_ATTEMPTS = 3
 JDBC_SETTINGS_PREFIX = "spark.flatlens.jdbc."
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
@@ -164,11 +166,55 @@ class Database:
         return stored.withColumns({name: F.from_json(name, schema[name].dataType) for name in as_text}).to(schema)
 
     def write(self, table: str, rows: DataFrame, mode: CopyMode) -> None:
+        """Fill a new staging table, verify its count, and then swap it in or insert from it in one transaction.
+
+        Until then the table stays as it was. A task whose executor was lost may have staged its rows twice; such a
+        staging table is given up for another.
+        """
         flat = rows.withColumns({name: F.to_json(name) for name in _list_columns(rows.schema)})
-        if mode == "append" and self._exists(table):
+        exists = self._exists(table)
+        if adding := mode == "append" and exists:
             flat = degrade_to(flat, self._reader(table).load().schema)
-        writer = flat.write.format("jdbc").mode("append" if mode == "append" else "overwrite").options(**self.options)
-        writer.options(dbtable=table, batchsize=self.chunk_rows, numPartitions=self.connections).save()
+        expected = flat.count()
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"{table}_staged_{uuid.uuid4().hex[:12]}"
+            try:
+                self._stage(flat, staging)
+                if self.count(staging) != expected:
+                    continue
+                if adding:
+                    self._transact(f"INSERT INTO {table} SELECT * FROM {staging}")
+                else:
+                    self._transact(*[f"DROP TABLE {table}"] * exists, self._renaming(staging, table))
+                return
+            finally:
+                if self._exists(staging):
+                    self._transact(f"DROP TABLE {staging}")
+        raise RuntimeError(f"The staged copies of {table} never had the expected {expected:,} rows.")
+
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        writer = rows.write.format("jdbc").options(**self.options)
+        writer.options(dbtable=staging, batchsize=self.chunk_rows, numPartitions=self.connections).save()
+
+    def _renaming(self, old: str, new: str) -> str:
+        is_derby = self.options["url"].startswith("jdbc:derby:")
+        return f"RENAME TABLE {old} TO {new}" if is_derby else f"ALTER TABLE {old} RENAME TO {new}"
+
+    def _transact(self, *statements: str) -> None:
+        """Run the statements together or not at all. Spark has registered the JDBC driver on its first read."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.options["url"], properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     def _reader(self, table: str) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(fetchsize=self.chunk_rows, preferTimestampNTZ=True)

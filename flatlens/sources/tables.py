@@ -12,10 +12,11 @@ from flatlens import schemas
 from flatlens.frames import collect_bounded, empty_frame, union_all
 from flatlens.markets import MARKETS, SALE, Market
 from flatlens.operators.attributes import CodeLabels
+from flatlens.session import Threshold
 from flatlens.sources.files import Location
-from flatlens.sources.keyed_tables import ListingTable
+from flatlens.sources.keyed_tables import MANIFEST_FILE, ListingTable
 
-MAX_CODE_LABELS = 10_000
+MAX_CODE_LABELS = Threshold("spark.flatlens.maxCodeLabels", 10_000)
 
 # The usual size of a Parquet row group, which only one task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -28,20 +29,22 @@ def scan_listings(
     columns: Sequence[str] | None = None,
     *,
     missing_ok: bool | None = None,
+    as_stored: bool = False,
 ) -> DataFrame:
-    """A market's table, from plain Parquet or from a folder that the ingest maintains.
+    """A market's table, from plain Parquet, a published copy or a folder that the ingest maintains.
 
     A missing table is empty if ``missing_ok``, which by default holds for the rent market only.
-    Any other failure to read is an error.
+    Any other failure to read is an error. ``as_stored`` gives the table's own columns instead of the declared ones.
     """
     schema = schemas.table_schema(market)
     maintained = ListingTable(spark, path, market)
-    if maintained.exists():
+    versions = [version.path for version in maintained.current()]
+    if versions and Location(spark, f"{versions[0]}/{MANIFEST_FILE}").exists():
         table = maintained.rows()
     elif (market.table_is_optional if missing_ok is None else missing_ok) and not Location(spark, path).exists():
         table = empty_frame(spark, schema)
     else:
-        table = spark.read.schema(schema).parquet(path)
+        table = (spark.read if as_stored else spark.read.schema(schema)).parquet(*(versions or [path]))
     return table.select(*columns) if columns else table
 
 
@@ -71,7 +74,7 @@ def read_code_labels(spark: SparkSession, path: str, file_format: str = "parquet
     """The site's code lists, a few dozen rows that become constants of the plan."""
     table = spark.read.schema(schemas.CODE_LABELS).format(file_format).load(path)
     lists: dict[str, dict[int, str]] = {}
-    for row in sorted(collect_bounded(table, MAX_CODE_LABELS, "code labels")):
+    for row in sorted(collect_bounded(table, MAX_CODE_LABELS.for_session_of(table), "code labels")):
         lists.setdefault(row.code_list, {})[row.code] = row.label
     return lists
 

@@ -43,3 +43,7 @@ class Warehouse:
     def quarantine(self) -> KeyedTable:
         """The rejected summaries. The table is keyed, so a page ingested twice leaves each of them once."""
         return KeyedTable(self.spark, self.path("quarantine"), normalize.QUARANTINE, payloads.SUMMARY_KEY)
+
+    def record_faults(self, outcomes: DataFrame) -> None:
+        """Quarantine the summaries that failed, and release those that a newer detail has mended."""
+        self.quarantine().replace_keys(outcomes, normalize.quarantine_rows(outcomes))

@@ -11,20 +11,16 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatlens import schemas
 from flatlens.jobs.ingest import parse_once
 from flatlens.markets import MARKETS, Market
-from flatlens.operators import normalize, upsert
+from flatlens.operators import normalize, payloads, upsert
 from flatlens.session import side_by_side
 from flatlens.sources.tables import Landing
 from flatlens.sources.warehouse import Warehouse
 from flatlens.streaming.runner import DEFAULT_INTERVAL, drain, read_arrivals, repeat
 
-# A batch with pages of more runs than this is a backfill, and reads the details of all runs.
-_MAX_RUNS_IN_FILTER = 1_000
-
 
 def ingest_new_pages(
     landing: Landing,
@@ -34,20 +30,18 @@ def ingest_new_pages(
 ) -> None:
     """Ingest the page files that have landed since the last run, for both markets.
 
-    A run's details must land before its pages. Only the details of the runs in a batch are parsed.
+    This is for finished crawls, whose details have landed: a summary is merged once, with the detail that it has then.
+    :func:`~flatlens.streaming.crawl.ingest_live_crawl` also takes late details. Only a batch's own runs are parsed.
     """
     spark = landing.spark
     tables = [warehouse.table(market) for market in MARKETS]
 
     def ingest_batch(pages: DataFrame, _batch_id: int) -> None:
-        runs = [row.run_id for row in pages.select("run_id").distinct().take(_MAX_RUNS_IN_FILTER + 1)]
-        details = replace(landing, spark=pages.sparkSession).details()
-        if len(runs) <= _MAX_RUNS_IN_FILTER:
-            details = details.where(F.col("run_id").isin(runs))
+        details = payloads.in_runs_of(replace(landing, spark=pages.sparkSession).details(), pages)
         outcomes = parse_once(normalize.normalize(pages, details, landing.code_labels(), base_url=base_url))
         side_by_side(
             spark,
-            partial(warehouse.quarantine().upsert, normalize.quarantine_rows(outcomes)),
+            partial(warehouse.record_faults, outcomes),
             *(partial(table.upsert, normalize.saved_sightings(outcomes, table.market)) for table in tables),
         )
 

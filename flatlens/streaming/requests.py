@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlens import schemas
 from flatlens.markets import Market
 from flatlens.operators import features, valuation
 from flatlens.session import checkpointed
-from flatlens.sources.keyed_tables import KeyedTable
 from flatlens.sources.model_store import load_models
 from flatlens.sources.tables import read_markets
-from flatlens.streaming.runner import drain, first_deliveries, read_arrivals
+from flatlens.sources.versions import VersionedTable
+from flatlens.streaming.runner import drain, read_arrivals
 
 ANSWERS = schemas.struct_of(
     request_id=schemas.LONG,
@@ -35,17 +36,21 @@ def answer_new_requests(
 ) -> DataFrame:
     """Answer the request files that have landed since the last run, and return all answers so far.
 
-    The state store remembers every request, without a watermark, so a copy is dropped however late it
-    comes. The stream's own plan does nothing else, and so stays valid when another kind of model is put
-    into service between runs. The listings are read once per run, not once per batch.
+    The stream has no state of its own: the ids in the table of answers are all that it remembers. A batch appends the
+    requests that aren't among them, so neither a late copy nor a batch that is delivered again is answered twice.
+    The listings are read once per run, not once per batch.
     """
-    answers = KeyedTable(spark, f"{output}/answers", ANSWERS, ["request_id"])
+    answers = VersionedTable(spark, f"{output}/answers", ANSWERS)
     centroids = checkpointed(valuation.area_centroids(features.served_listings(read_markets(spark, sources))))
     models = load_models(spark, model)
 
     def answer(batch: DataFrame, _batch_id: int) -> None:
-        answers.upsert(valuation.value_requests(checkpointed(batch), centroids, models).select(*ANSWERS.names))
+        first, last = batch.agg(F.min("request_id"), F.max("request_id")).first()
+        answered = answers.read().select("request_id").where(F.col("request_id").between(first, last))
+        new = checkpointed(valuation.once_per_request(batch).join(answered, "request_id", "left_anti"))
+        if not new.isEmpty():
+            answers.append(valuation.value_requests(new, centroids, models).select(*ANSWERS.names))
 
     arrivals = read_arrivals(spark, requests, schemas.VALUATION_REQUESTS, files_per_batch)
-    drain(first_deliveries(arrivals).writeStream.outputMode("update").foreachBatch(answer), f"{output}/progress")
+    drain(arrivals.writeStream.foreachBatch(answer), f"{output}/progress")
     return answers.read()

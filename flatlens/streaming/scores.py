@@ -14,7 +14,6 @@ from flatlens.sources.warehouse import Warehouse
 from flatlens.streaming.listings import read_sightings
 from flatlens.streaming.runner import drain
 
-# A row with nothing but its id records that the listing is no longer served.
 SCORES = schemas.struct_of(
     hash_id=schemas.LONG,
     updated_at=schemas.TIME,
@@ -26,7 +25,7 @@ SCORES = schemas.struct_of(
 
 
 class LiveScores:
-    """The written scores of one market's listing table. Each full version notes the model that made it."""
+    """The written scores of one market's listing table. Each version notes the model that made it."""
 
     def __init__(self, warehouse: Warehouse, market: Market, model: str) -> None:
         self.spark, self.market, self.model = warehouse.spark, market, model
@@ -34,7 +33,7 @@ class LiveScores:
         self.table = KeyedTable(self.spark, warehouse.path(f"{market.name}_live_scores"), SCORES, ["hash_id"])
 
     def read(self) -> DataFrame:
-        return self.table.read().dropna(subset="updated_at")
+        return self.table.read()
 
     def refresh(self, touched: DataFrame | None = None) -> None:
         """Rescore the ``touched`` listings, or all of them if the scores were not made by the model in service.
@@ -47,7 +46,7 @@ class LiveScores:
             self.table.replace(self._score(self.listings.read(), models), note=model_id)
         elif touched is not None:
             ids = touched.select("hash_id").distinct()
-            self.table.upsert(ids.join(self._score(self.listings.read_keys(ids), models), "hash_id", "left"))
+            self.table.replace_keys(ids, self._score(self.listings.read_keys(ids), models))
 
     def _score(self, rows: DataFrame, models: Models) -> DataFrame:
         served = features.served_listings(schemas.as_listings(rows, self.market))

@@ -147,6 +147,48 @@ def test_every_value_survives_the_database(spark, sources, database, tmp_path):
     assert_same_rows(imported, frame(spark, FLATS, AWKWARD))
 
 
+def test_an_undeclared_column_survives_copies_and_shows_in_the_dry_run(spark, database, tmp_path):
+    rows = frame(spark, FLATS, AWKWARD).selectExpr("*", "string(hash_id) AS agent_note")
+    rows.write.parquet(str(tmp_path / "source"))
+    sources, store = {SALE: str(tmp_path / "source")}, FolderStore(spark, str(tmp_path / "copy"))
+    assert replication.dry_run(spark, sources).first().column_names == rows.columns
+    replication.replicate(spark, sources, store)
+    assert_same_rows(store.read("flats"), rows)
+    replication.replicate(spark, {SALE: f"{store.root}/flats"}, database)
+    assert_same_rows(database.read("flats", rows.schema), rows)
+
+
+def staging_tables(database):
+    return database._ask("SELECT COUNT(*) AS n FROM sys.systables WHERE tablename LIKE '%STAGED%'")[0]
+
+
+@pytest.mark.parametrize("mode", ["replace", "append"])
+def test_a_copy_that_fails_midway_leaves_the_database_table_as_it_was(spark, database, monkeypatch, mode):
+    rows, stage = frame(spark, FLATS, AWKWARD), Database._stage
+    database.write("flats", rows, "replace")
+
+    def stage_one_row_and_stop(self, flat_rows, staging):
+        stage(self, flat_rows.limit(1), staging)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Database, "_stage", stage_one_row_and_stop)
+        database.write("flats", rows, mode)
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(Database, "_renaming", lambda *_: "RENAME TABLE no_such_table TO flats")
+        database.write("flats", rows.limit(1), "replace")
+    assert_same_rows(database.read("flats", FLATS), rows)
+    assert staging_tables(database) == 0
+
+
+def test_rows_that_a_retried_task_staged_twice_are_appended_once(spark, database, monkeypatch):
+    rows, stage, repeats = frame(spark, FLATS, AWKWARD), Database._stage, [0, 2]
+    database.write("flats", rows, "replace")
+    monkeypatch.setattr(Database, "_stage", lambda self, new, to: stage(self, new.union(new.limit(repeats.pop())), to))
+    database.write("flats", rows, "append")
+    assert (database.count("flats"), staging_tables(database), repeats) == (6, 0, [])
+
+
 def test_an_unreachable_database_stops_the_copy(spark, sources):
     with pytest.raises((Py4JJavaError, PySparkException)):
         replication.replicate(spark, sources, Database(spark, {"url": "jdbc:derby:memory:never_created"}))

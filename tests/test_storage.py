@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from flatlens import schemas, session
 from flatlens.markets import RENT, SALE
-from flatlens.sources import keyed_tables
-from flatlens.sources.keyed_tables import KeyedTable
+from flatlens.operators import upsert
+from flatlens.sources.keyed_tables import TABLE_BUCKETS, KeyedTable, ListingTable
 from flatlens.sources.model_store import MetricsStore, load_models
 from flatlens.sources.tables import scan_listings
 from flatlens.sources.versions import VersionedTable, publish, read_published
-from tests.samples import FLATS, flat, frame, term, write
+from tests.samples import FLATS, OBSERVATIONS, at, flat, frame, observation, term, write
 
 PAIRS = schemas.struct_of(key=schemas.LONG, value=schemas.TEXT)
 
@@ -48,19 +48,48 @@ def test_a_missing_table_is_empty_only_if_its_schema_is_declared(spark, tmp_path
         read_published(spark, str(tmp_path))
 
 
-def test_small_upserts_are_increments_until_there_are_too_many(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "MAX_INCREMENTS", 3)
+def buckets_of(rows):
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
+def test_replacing_keys_rewrites_and_reads_only_their_buckets(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), {key: f"first {key}" for key in range(20_000)}
     table.replace(pairs(spark, expected), note="kept")
-    for changes, versions in (({1: "second", -1: "new"}, 2), ({1: None}, 3), ({2: "third"}, 1)):
-        table.upsert(pairs(spark, changes))
+    for changes in ({1: "second", -1: "new"}, {1: None}, {2: "third"}):
+        before, rows = buckets_of(table.read()), pairs(spark, changes)
+        table.replace_keys(rows, rows)
         expected |= changes
-        assert len(table.current()) == versions
+        rewritten = buckets_of(table.read()) - before
+        assert 1 <= len(rewritten) <= len(changes) < len(before)
+        assert buckets_of(table.read_keys(rows)) == rewritten
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert dict(table.read_keys(pairs(spark, changes)).collect()) == changes
+        assert dict(table.read_keys(rows).collect()) == changes
     assert table.note() == "kept"
 
 
+def test_a_key_without_a_row_is_removed_and_only_unused_versions_are_superseded(spark, configure, tmp_path):
+    configure(TABLE_BUCKETS.setting, 1_000)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.replace(pairs(spark, {1: "stays", 2: "first"}))
+    configure(TABLE_BUCKETS.setting, 7)
+    for rows in ({2: "second"}, {}):
+        table.replace_keys(pairs(spark, {2: None}), pairs(spark, rows))
+        assert dict(table.read().collect()) == {1: "stays", **rows}
+    assert [Path(path).name for path in table.superseded()] == ["00000002-full"]
+
+
+def test_a_maintained_table_is_read_by_a_plain_pruned_scan(spark, tmp_path):
+    table = ListingTable(spark, str(tmp_path), SALE, frame(spark, FLATS, map(flat, range(200))))
+    for number in range(4):
+        seen = frame(spark, OBSERVATIONS, [observation(number, 199 + number, at(1), price=1_000)])
+        table.upsert(upsert.observations_as_sightings(seen))
+    read = scan_listings(spark, str(tmp_path), SALE, ["district", "price"])
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<price:bigint,district:string>" in plan
+    assert not any(word in plan for word in ("Exchange", "Join", "Union", "description"))
+    assert dict(read.groupBy("price").count().collect()) == {5_000_000: 199, 1_000: 4}
+
+
 def test_only_a_missing_rent_table_reads_as_empty(spark, tmp_path):
     missing = str(tmp_path / "nothing")
     rentals = scan_listings(spark, missing, RENT)

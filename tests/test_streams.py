@@ -18,8 +18,21 @@ from flatlens.plans import ingest_sql, streams_sql
 from flatlens.sources.tables import DataFolder, Landing
 from flatlens.sources.versions import VersionedFolder
 from flatlens.sources.warehouse import Warehouse
-from flatlens.streaming import listings, requests, runner, scores, summaries
-from tests.samples import FLATS, OBSERVATIONS, at, flat, observation, page, summary, term, write, write_landing
+from flatlens.streaming import crawl, listings, requests, runner, scores, summaries
+from tests.samples import (
+    FLATS,
+    OBSERVATIONS,
+    at,
+    detail,
+    flat,
+    items,
+    observation,
+    page,
+    summary,
+    term,
+    write,
+    write_landing,
+)
 from tests.support import assert_same_rows, by_key, column, sql_result
 
 
@@ -75,6 +88,41 @@ def test_pages(spark, folder, warehouse, deliver, tmp_path):
     assert_same_rows(warehouse.quarantine().read().select(*rejected.column_names), rejected)
 
 
+def test_a_live_crawl_whose_details_all_land_after_its_pages(spark, folder, warehouse, deliver, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    for name in ("result_pages", "code_labels"):
+        Path(landing.path(name)).write_bytes(Path(folder.path(name)).read_bytes())
+    details = Path(landing.path("listing_details"))
+    details.mkdir()
+    crawl.ingest_live_crawl(landing, warehouse)
+    deliver(folder.path("listing_details"), details, lambda: crawl.ingest_live_crawl(landing, warehouse))
+
+    for market, sql in zip(warehouse.table_paths(), (ingest_sql.INGESTED_FLATS, ingest_sql.INGESTED_RENTALS)):
+        assert_same_rows(warehouse.table(market).rows(), sql_result(sql, folder.root))
+    rejected = sql_result(ingest_sql.REJECTED_SUMMARIES, folder.root)
+    assert_same_rows(warehouse.quarantine().read().select(*rejected.column_names), rejected)
+
+
+def test_a_newer_detail_takes_back_or_mends_what_a_live_crawl_has_stored(spark, tmp_path):
+    good, bad = items(("Výtah", True)), items(("Plocha", "55,5"))
+    landing = Landing(spark, write_landing(tmp_path / "in", [], [detail(11, 3, bad), detail(12, 4, good)]))
+    stored = write(tmp_path / "flats.parquet", FLATS, [flat(1, price=100)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), {SALE: stored})
+
+    def after_landing(name, schema, rows):
+        write(Path(landing.path(name)) / "second.parquet", schema, rows)
+        crawl.ingest_live_crawl(landing, warehouse)
+        flats = warehouse.table(SALE).rows().select("hash_id", "price", "lift")
+        return sorted(flats.collect()), column(warehouse.quarantine().read(), "hash_id")
+
+    listed = page(1, *(summary(hash_id, price=200) for hash_id in (1, 2, 3, 4)), fetched_at=at(1))
+    flats, rejected = after_landing("result_pages", schemas.RESULT_PAGES, [listed])
+    assert (flats, rejected) == ([(1, 200, None), (2, 200, None), (4, 200, True)], [3])
+    newer = [detail(20 + hash_id, hash_id, body) for hash_id, body in {1: bad, 2: bad, 3: good, 4: None}.items()]
+    flats, rejected = after_landing("listing_details", schemas.LISTING_DETAILS, newer)
+    assert (flats, rejected) == ([(1, 100, None), (3, 200, True), (4, 200, True)], [1, 2])
+
+
 def test_observations(folder, warehouse, deliver, tmp_path):
     def run():
         return listings.merge_new_observations(f"{tmp_path}/in", warehouse, SALE, files_per_batch=1)
