@@ -23,8 +23,14 @@ def price_text(price: Column) -> Column:
     return F.format_number(price, 0)
 
 
+def amount_text(price: Column, unit: str) -> Column:
+    """Whole crowns with their unit, such as ``1,250,000 CZK``; null for null."""
+    return F.concat(price_text(price), F.lit(f" {unit}"))
+
+
 def area_text(area: Column) -> Column:
-    return F.format_string("%.1f m²", F.bround(area, 1))
+    """One decimal, rounded half even from the double's exact binary value: 55.15 lies below its tie and gives 55.1."""
+    return F.concat(F.replace(F.format_number(area, 1), F.lit(",")), F.lit(" m²"))
 
 
 def heat_color(heat: Column) -> dict[str, Column]:

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
 
-def haversine_of(latitude: Column, longitude: Column, point: tuple[float, float]) -> Column:
-    """The haversine of the angle between each row's coordinates and a fixed point."""
+def haversine_of(latitude: Column, longitude: Column, point: tuple[float | Column, float | Column]) -> Column:
+    """The haversine of the angle between each row's coordinates and another point."""
 
     def haversine(degrees: Column) -> Column:
         return F.pow(F.sin(F.radians(degrees) / 2), 2)
 
-    parallels = F.cos(F.radians(latitude)) * math.cos(math.radians(point[0]))
+    parallels = F.cos(F.radians(latitude)) * F.cos(F.radians(F.lit(point[0])))
     return haversine(latitude - point[0]) + parallels * haversine(longitude - point[1])
 
 
+def position_in_metres(latitude: Column, longitude: Column) -> tuple[Column, Column, Column]:
+    """Cartesian coordinates from the centre of the globe, which have no seam at the poles or the date line."""
+    north, east, radius = F.radians(latitude), F.radians(longitude), EARTH_RADIUS_KM * 1_000
+    return radius * F.cos(north) * F.cos(east), radius * F.cos(north) * F.sin(east), radius * F.sin(north)
+
+
 def arc_km(haversine: Column) -> Column:
     """The great-circle distance for a haversine, which floating point may have pushed just outside 0 to 1."""
     return F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine))) * (2 * EARTH_RADIUS_KM)

@@ -50,6 +50,7 @@ class Market:
     max_serving_price: int
     extra_categoricals: tuple[str, ...]
     highlighted_column: str
+    price_unit: str
     report_unit: int
     histogram_bin: int
     default_request_area: float
@@ -75,6 +76,7 @@ SALE = Market(
     max_serving_price=45_000_000,
     extra_categoricals=("ownership_type",),
     highlighted_column="ownership_type",
+    price_unit="CZK",
     report_unit=1_000_000,
     histogram_bin=500_000,
     default_request_area=40.0,
@@ -96,6 +98,7 @@ RENT = Market(
     max_serving_price=100_000,
     extra_categoricals=("furnished", "location_type"),
     highlighted_column="furnished",
+    price_unit="CZK/mo",
     report_unit=1_000,
     histogram_bin=2_000,
     default_request_area=50.0,

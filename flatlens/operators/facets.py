@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.markets import RENT, UNKNOWN, in_market
-from flatlens.operators.joins import lookup_join
+from flatlens.operators.joins import lookup_join, market_join
 from flatlens.operators.ordering import number_rows
 
 # How a missing building condition is offered as a choice.
@@ -74,7 +74,7 @@ def opening_view(served: DataFrame) -> DataFrame:
     )
     conditions = (_is_offered(facet) | F.col(f"_opening.no_{facet}") for facet in facets)
     passes = reduce(operator.and_, conditions, F.col("usable_area") <= F.col("_opening.max_area"))
-    return lookup_join(served, settings, ["market"], spread_by=["hash_id"]).where(passes).drop("_opening")
+    return market_join(served, settings).where(passes).drop("_opening")
 
 
 def filter_listings(served: DataFrame, filters: DataFrame) -> DataFrame:

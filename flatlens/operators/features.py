@@ -28,7 +28,7 @@ from flatlens.markets import (
     by_market,
     in_market,
 )
-from flatlens.operators.joins import lookup_join
+from flatlens.operators.joins import market_join
 from flatlens.operators.quantiles import quantiles
 
 # Stored layouts and address endings that are leftovers of missing values rather than facts.
@@ -143,7 +143,7 @@ def impute_medians(listings: DataFrame, fallbacks: Mapping[str, float], *, exact
         .agg(F.map_from_entries(F.collect_list(F.struct("column", "median"))).alias("_medians"))
     )
     filled = {name: F.coalesce(name, F.col("_medians")[name], F.lit(value)) for name, value in fallbacks.items()}
-    return lookup_join(doubles, medians, ["market"], spread_by=["hash_id"]).withColumns(filled).drop("_medians")
+    return market_join(doubles, medians).withColumns(filled).drop("_medians")
 
 
 def impute_coordinates(listings: DataFrame, *, exact: bool = True) -> DataFrame:

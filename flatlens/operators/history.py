@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from flatlens import schemas
 from flatlens.markets import PLACEHOLDER_PRICE, UNKNOWN
-from flatlens.operators.joins import hot_keys, lookup_join, with_splits
+from flatlens.operators.joins import hot_keys, market_join, with_splits
 from flatlens.operators.ordering import number_rows
 from flatlens.operators.quantiles import quantiles
 from flatlens.session import checkpointed
@@ -135,7 +135,7 @@ def time_on_market(listings: DataFrame, withdrawn_after_days: int = WITHDRAWN_AF
     latest = listings.groupBy("market").agg(F.max("updated_at").alias("latest"))
     is_withdrawn = F.datediff("latest", "updated_at") > withdrawn_after_days
     days_up = F.greatest(F.datediff("updated_at", "scraped_at"), F.lit(0))
-    dated = lookup_join(listings, latest, ["market"], spread_by=["hash_id"])
+    dated = market_join(listings, latest)
     return quantiles(
         dated.withColumn("days", F.when(is_withdrawn, days_up)),
         ["market", "district"],

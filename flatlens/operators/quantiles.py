@@ -4,7 +4,8 @@ Spark's ``percentile`` gathers every distinct value of a group in one task. That
 prices and impossible for the unit prices of a whole market. A quantile, though, depends only on the values at
 two adjacent ranks. Once these are known to lie in a narrow *bracket*, every value outside it can be replaced by
 an end of the bracket: the quantile stays the same and few distinct values remain. Brackets are found with
-histograms, which are counted across the whole cluster.
+histograms, which are counted across the whole cluster. All of that reads a checkpoint of the distinct values and
+their counts, so the source is scanned once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # About the most distinct values that one task is asked to hold for one quantile.
 MAX_EXACT_VALUES = Threshold("spark.flatlens.maxExactValues", 250_000)
-DISTINCT_COUNT_ERROR = 0.1
 HISTOGRAM_CELLS = 20_000
 
 # An estimate's rank is off by at most 1/SKETCH_ACCURACY of its group.
@@ -39,35 +39,38 @@ def quantiles(
 ) -> DataFrame:
     """One row per group with the further ``aggregates`` and one double column per entry of ``levels``.
 
-    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``. They take two passes,
-    and one or two more if some group has too many distinct values. Estimates take one pass.
+    Nulls are skipped. Exact quantiles are interpolated linearly at position ``p(n - 1)``. Estimates need no
+    checkpoint and shuffle only a sketch for each group.
     """
-    wanted = [float(level) for level in levels.values()]
     rows = frame.withColumn("_value", F.col(column).cast("double"))
-    if exact:
-        rows = _thin_out(rows, keys, sorted(set(wanted)), MAX_EXACT_VALUES.for_session_of(frame))
-        counted, aggregates = _count_values(rows, keys, aggregates)
-        # The counts are distinct already, so partial percentiles before the shuffle would only cost time.
-        rows = counted.repartition(*keys)
-        found = F.percentile("_value", wanted, F.col("_rows"))
-    else:
-        found = F.percentile_approx("_value", wanted, SKETCH_ACCURACY)
-    return rows.groupBy(*keys).agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(levels)))
+    if not exact:
+        found = F.percentile_approx("_value", [float(level) for level in levels.values()], SKETCH_ACCURACY)
+        return rows.groupBy(*keys).agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(levels)))
 
-
-def _count_values(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> tuple[DataFrame, list[Column]]:
-    """The ``_rows`` with each distinct ``_value`` of a group, and aggregates that pass ``aggregates`` on from there.
-
-    Counting first spreads a hot group over the cluster. A second grouping set computes the aggregates in the same pass.
-    """
+    # Counting first spreads a hot group over the cluster. A second grouping set has the aggregates from the same pass.
     per_value = [*keys, "_value"]
     if not aggregates:
-        return rows.groupBy(*per_value).agg(F.count("*").alias("_rows")), []
-    counted = rows.groupingSets([per_value, keys], *per_value).agg(
-        F.count("*").alias("_rows"), F.grouping("_value").alias("_is_whole_group"), *aggregates
+        return quantiles_of_counts(checkpointed(rows.groupBy(*per_value).count()), keys, "_value", levels)
+    counts = rows.groupingSets([per_value, keys], *per_value).agg(
+        F.count("*").alias("count"), F.grouping("_value").alias("_is_whole_group"), *aggregates
     )
-    names = counted.columns[-len(aggregates) :]
-    return counted, [F.max_by(name, "_is_whole_group").alias(name) for name in names]
+    passed_on = [F.max_by(name, "_is_whole_group").alias(name) for name in counts.columns[-len(aggregates) :]]
+    return quantiles_of_counts(checkpointed(counts), keys, "_value", levels, *passed_on)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], column: str, levels: Mapping[str, float], *aggregates: Column
+) -> DataFrame:
+    """Exact :func:`quantiles` from a stored frame of each group's distinct values and their ``count``."""
+    wanted, max_values = [float(level) for level in levels.values()], MAX_EXACT_VALUES.for_session_of(counts)
+    rows = counts.withColumn("_value", F.col(column).cast("double"))
+    if counts.count() > max_values:
+        thinned = _thin_out(rows, keys, sorted(set(wanted)), max_values)
+        rows = thinned.groupBy(*counts.drop(column, "count").columns, "_value").agg(F.sum("count").alias("count"))
+    # The values are distinct already, so partial percentiles before the shuffle would only cost time.
+    found = F.percentile("_value", wanted, F.col("count"))
+    grouped = rows.repartition(*keys).groupBy(*keys)
+    return grouped.agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(levels)))
 
 
 def _thin_out(rows: DataFrame, keys: Sequence[str], levels: Sequence[float], max_values: int) -> DataFrame:
@@ -75,7 +78,7 @@ def _thin_out(rows: DataFrame, keys: Sequence[str], levels: Sequence[float], max
     value = F.col("_value")
     finite = F.when(F.abs(value) < float("inf"), value)
     groups = rows.groupBy(*keys).agg(
-        F.approx_count_distinct(value, DISTINCT_COUNT_ERROR).alias("size"),
+        F.count(value).alias("size"),
         F.min(finite).alias("low"),
         F.max(finite).alias("high"),
     )
@@ -86,7 +89,7 @@ def _thin_out(rows: DataFrame, keys: Sequence[str], levels: Sequence[float], max
         return rows
 
     grouped = rows.withColumn("_group", F.struct(*keys))
-    values = grouped.select("_group", "_value").dropna(subset="_value")
+    values = grouped.select("_group", "_value", "count").dropna(subset="_value")
     brackets = oversized.withColumn("level", F.explode(constant_array(levels, "double")))
     while True:
         brackets = checkpointed(_narrow(values, brackets))
@@ -100,7 +103,7 @@ def _thin_out(rows: DataFrame, keys: Sequence[str], levels: Sequence[float], max
 def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
     """Count the values in equal cells of each bracket, and shrink it to the cell that holds its level's ranks.
 
-    The new ``size`` is the number of rows left in the bracket, or 0 once the values at both ranks are known.
+    The new ``size`` is the number of distinct values left in the bracket, or 0 once those at both ranks are known.
     """
     value = F.col("_value")
     cell = (
@@ -111,7 +114,12 @@ def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
     cells = (
         values.join(measured(brackets), "_group")
         .groupBy("_group", "level", cell.alias("cell"))
-        .agg(F.count("*").alias("rows"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("size"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+        )
     )
     histogram = Window.partitionBy("_group", "level")
     ranked = cells.withColumns(
@@ -125,14 +133,14 @@ def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
     bounds = ranked.where("first_rank <= ceil(position) AND last_rank >= floor(position)").selectExpr(
         "_group",
         "level",
-        "rows",
+        "size",
         "IF(last_rank = floor(position), greatest, least) AS low",
         "IF(first_rank = ceil(position), least, greatest) AS high",
     )
     return bounds.groupBy("_group", "level").agg(
         F.min("low").alias("low"),
         F.max("high").alias("high"),
-        F.sum(F.when(F.col("low") < F.col("high"), F.col("rows")).otherwise(0)).alias("size"),
+        F.sum(F.when(F.col("low") < F.col("high"), F.col("size")).otherwise(0)).alias("size"),
     )
 
 

@@ -18,10 +18,9 @@ from flatlens.functions.numbers import whole_mean
 from flatlens.markets import MARKETS, RENT, UNKNOWN, Market, by_market, in_market
 from flatlens.operators.facets import filter_listings
 from flatlens.operators.features import has_real_price
-from flatlens.operators.joins import lookup_join
+from flatlens.operators.joins import market_join
 from flatlens.operators.ordering import number_rows, top_per_group
 from flatlens.operators.quantiles import quantiles
-from flatlens.session import checkpointed
 
 KEY_FEATURES = {
     "has_price": "price",
@@ -152,6 +151,7 @@ def listing_table(scored: DataFrame, market: Market) -> DataFrame:
         display.area_text(F.col("usable_area")).alias("area_text"),
         *described,
         *judged,
+        display.amount_text(F.col("predicted_price"), market.price_unit).alias("predicted_text"),
     )
 
 
@@ -165,16 +165,16 @@ def best_deals(scored: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _price_ratios(scored: DataFrame, *keys: Column | str) -> DataFrame:
-    """The ``ratio`` of asking to predicted price of the seriously priced listings, checkpointed for several passes."""
+    """The ``ratio`` of asking to predicted price of the seriously priced listings."""
     judged = scored.where(F.isnotnull("delta") & has_real_price())
-    return checkpointed(judged.select("market", *keys, "delta", F.expr("price / predicted_price").alias("ratio")))
+    return judged.select("market", *keys, "delta", F.expr("price / predicted_price").alias("ratio"))
 
 
 def seller_pricing(scored: DataFrame) -> DataFrame:
     """Per seller: its listings, how many are underpriced, its median ratio of asking to predicted, and its share."""
     ratios = _price_ratios(scored.where(F.isnotnull("seller_id")), "seller_id")
     sellers = quantiles(ratios, ["market", "seller_id"], "ratio", {"median_ratio": 0.5}, _listings(), _underpriced())
-    shared = lookup_join(sellers, ratios.groupBy("market").count(), ["market"], spread_by=["seller_id"])
+    shared = market_join(sellers, sellers.groupBy("market").agg(F.sum("listings").alias("count")))
     return shared.withColumn("market_share", F.col("listings") / F.col("count")).drop("count")
 
 

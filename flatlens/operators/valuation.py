@@ -9,7 +9,7 @@ from flatlens.functions.numbers import clamp, exact_mean
 from flatlens.functions.text import energy_rank
 from flatlens.markets import CATEGORICAL_FEATURES, DEFAULT_FLOOR, FALLBACK_POINT, RENT, UNKNOWN, by_market, in_market
 from flatlens.operators.features import add_center_distance, has_real_price
-from flatlens.operators.joins import lookup_join
+from flatlens.operators.joins import lookup_join, market_join
 from flatlens.operators.quantiles import quantiles
 from flatlens.operators.scoring import Models, predict
 from flatlens.session import checkpointed
@@ -123,7 +123,7 @@ def add_price_range(answers: DataFrame, scored: DataFrame, min_listings: int = M
     districts = spread(ratios.where(F.col("district") != UNKNOWN), "market", "district")
     large_districts = districts.where(F.col("_district.listings") >= min_listings)
     with_district = lookup_join(answers, large_districts, ["market", "district"], spread_by=["request_id"])
-    with_both = lookup_join(with_district, spread(ratios, "market"), ["market"], spread_by=["request_id"])
+    with_both = market_join(with_district, spread(ratios, "market"))
     chosen = F.coalesce("_district", "_market")
     return with_both.withColumns(
         {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.markets import RENT, SALE, Market
-from flatlens.operators import distributions, facets, features, history, reports, valuation
+from flatlens.operators import comparables, distributions, facets, features, history, reports, valuation
 from flatlens.sources.tables import DataFolder
 
 
@@ -78,6 +78,11 @@ def unit_price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.unit_price_by_district(_served(spark, data_dir))
 
 
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every served listing's five nearest flats of the same layout, and the price that they suggest for it."""
+    return comparables.comparable_listings(features.serving_features(DataFolder(spark, data_dir).listings()))
+
+
 def price_heat_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every served listing's map colour, from green to red by its price per square metre."""
     return distributions.price_heat_scale(_served(spark, data_dir)).select(

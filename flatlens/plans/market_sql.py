@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from flatlens.plans.features_sql import EACH_MARKET, LISTINGS, SERVED_LISTINGS, TRAINING_FEATURES, TRAINING_LISTINGS
+from flatlens.plans.features_sql import (
+    EACH_MARKET,
+    LISTINGS,
+    SERVED_LISTINGS,
+    SERVING_FEATURES,
+    TRAINING_FEATURES,
+    TRAINING_LISTINGS,
+)
 
 DISTRICT_SUMMARY = f"""
 SELECT *, CAST(row_number() OVER (
@@ -177,3 +184,23 @@ FROM (
                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 )
 GROUP BY seller_id"""
+
+COMPARABLE_LISTINGS = f"""
+WITH usable AS (
+    SELECT *, radians(latitude) AS north, radians(longitude) AS east FROM ({SERVING_FEATURES})
+    WHERE price > CASE market WHEN 'sale' THEN 100000 ELSE 3000 END AND disposition <> 'Unknown'
+      AND abs(latitude) <= 90 AND abs(longitude) <= 180
+), nearest AS (
+    SELECT market, a.hash_id, b.hash_id AS other, b.unit_price, CAST(round(2 * 6371000 * asin(sqrt(least(1,
+               pow(sin((a.north - b.north) / 2), 2) + cos(a.north) * cos(b.north) * pow(sin((a.east - b.east) / 2), 2)
+           )))) AS INT) AS metres
+    FROM usable a JOIN usable b USING (market, disposition) WHERE a.hash_id <> b.hash_id AND metres <= 1000
+    QUALIFY row_number() OVER (PARTITION BY market, a.hash_id ORDER BY metres, other) <= 5
+), compared AS (
+    SELECT market, hash_id, list(other ORDER BY metres, other) AS ids, max(metres) AS farthest_m,
+           median(unit_price) AS typical
+    FROM nearest GROUP BY market, hash_id
+)
+SELECT market, hash_id, price, coalesce(ids, []) AS comparable_ids, farthest_m,
+       usable_area * typical AS comparable_price, price / comparable_price AS price_ratio
+FROM usable LEFT JOIN compared USING (market, hash_id)"""

@@ -99,7 +99,7 @@ def rent_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dashboard(spark: SparkSession, data_dir: str, market: Market) -> DataFrame:
     folder, output = DataFolder(spark, data_dir), new_work_folder(spark, "dashboard")
     panels = serving.build_dashboard(spark, folder.path(market.table), folder.model_path(), output, market)
-    return panels["market_table"]
+    return panels["market_table"].drop("predicted_text")
 
 
 def value_requests(spark: SparkSession, data_dir: str) -> DataFrame:

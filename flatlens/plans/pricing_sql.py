@@ -123,12 +123,11 @@ def _market_table(market: str, highlighted: str, *choices: str) -> str:
     return f"""
 SELECT row_number() OVER (ORDER BY updated_at DESC, hash_id) AS row_no, hash_id, title, price,
        format('{{:,}}', price) AS price_text, area AS usable_area,
-       (tenths // 10) || '.' || (tenths % 10) || ' m²' AS area_text,
+       printf('%.1f m²', area) AS area_text,
        layout AS disposition, district, building_type, floor, building_condition, {highlighted},
        predicted_price, delta_label, CAST(lift IS TRUE AS INT) AS lift
 FROM (
-    SELECT *, CAST(area * 100 AS HUGEINT) AS hundredths, (hundredths + 4 + hundredths // 10 % 2) // 10 AS tenths
-    FROM ({_SCORED}) WHERE market = '{market}' QUALIFY area <= floor(max(area) OVER ()) {filters}
+    SELECT * FROM ({_SCORED}) WHERE market = '{market}' QUALIFY area <= floor(max(area) OVER ()) {filters}
 )"""
 
 

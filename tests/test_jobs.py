@@ -10,6 +10,7 @@ import pytest
 from flatlens import schemas
 from flatlens.jobs import daily, ingest, serving
 from flatlens.markets import RENT, SALE
+from flatlens.operators import crawl_audit, normalize
 from flatlens.sources.keyed_tables import ListingTable
 from flatlens.sources.tables import Landing
 from flatlens.sources.versions import read_published
@@ -63,6 +64,24 @@ def test_a_stopped_ingest_leaves_a_readable_table_and_is_repaired_by_running_it_
         assert (rejected["reason"], json.loads(rejected["summary_json"])) == ("no_key", summary(None))
 
 
+def test_a_late_detail_refreshes_a_stored_row_and_leaves_its_first_seen_columns(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    pages = [page(1, *map(summary, range(60)))]
+    late = [detail(100 + i, i, items(("Výtah", True), ("Podlaží", 4))) for i in range(60)]
+    later = [detail(10 + i, i, items(("Výtah", False), ("Podlaží", 5)), fetched_at=at(1)) for i in range(60)]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for partitions, details, floor in ((8, [], None), (1, late, 4), (5, late + later, 5), (3, late, 5)):
+        configure("spark.sql.shuffle.partitions", partitions)
+        ingest.ingest(Landing(spark, write_landing(tmp_path / str(partitions), pages, details)), warehouse, [SALE])
+        assert warehouse.table(SALE).rows().select("lift", "floor").collect() == [(None, floor)] * 60
+
+
+def test_the_report_reads_only_its_own_columns_of_the_outcomes(landing):
+    outcomes = ingest.parse_once(normalize.normalize(landing.pages(), landing.details(), landing.code_labels()))
+    plan = crawl_audit.ingest_report(landing.pages(), outcomes)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<run_id:bigint,hash_id:bigint,detail_fetch_id:bigint>" in plan
+
+
 def test_a_trial_ingest_takes_the_first_pages_of_a_json_landing(spark, landing, tmp_path):
     for name in ("result_pages", "listing_details", "code_labels"):
         spark.read.parquet(landing.path(name)).write.json(f"{tmp_path}/json/{name}.json")
@@ -100,6 +119,7 @@ def test_the_dashboard_writes_its_table_and_panels_for_the_chosen_filters(spark,
         (1, 2, "2,750,000", "1044.8 m²", "-31% [green]"),
         (2, 1, "1,250,000", "55.2 m²", "-69% [green]"),
     ]
+    assert panel("market_table", "predicted_text") == [("4,000,000 CZK",)] * 2
     assert panel("map_points", "hash_id", "red", "green") == [(1, 255, 0), (2, 0, 255)]
     assert panel("kpis", "listings", "mean_area", "mean_price", "mean_predicted") == [pytest.approx((2, 550, 2, 4))]
     assert panel("asking_vs_predicted", "district", "mean_asking") == [("Praha 3", 2)]
