@@ -20,7 +20,7 @@ from flatlens.sources.stores import CHUNK_ROWS, JDBC_SETTINGS_PREFIX, Database,
 from flatlens.sources.tables import Landing
 from flatlens.sources.versions import publish, read_published
 from flatlens.sources.warehouse import Warehouse
-from flatlens.streaming import listings, requests, scores, summaries
+from flatlens.streaming import crawl, listings, requests, scores, summaries
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -56,6 +56,7 @@ OPTIONS = {
     "requests": {"help": "Parquet files of valuation requests"},
     "model": {"help": "model store (OUTPUT/models of train) or Parquet table of terms"},
     "output": {"help": "folder to write to"},
+    "trained": {"help": "OUTPUT of train"},
     "stream": {"action": "store_true", "help": "take only the files that have landed since the last run"},
     "tree-divisor": {"type": int, "default": 1, "help": "divide all tree counts, for a short run"},
     "filters": {"type": json.loads, "help": 'JSON object such as {"max_price": 8000000, "need_lift": true}'},
@@ -110,6 +111,13 @@ def _schedule(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit(f"{len(failures)} of {args.runs} runs failed.")
 
 
+@_command("live-ingest", "landing warehouse landing-format? base-url? flats? rentals?")
+def _live_ingest(spark: SparkSession, args: Arguments) -> None:
+    """Take in the pages and details that a running crawl has landed since the last call, late details included."""
+    landing = Landing(spark, args.landing, args.landing_format)
+    crawl.ingest_live_crawl(landing, _warehouse(spark, args), base_url=args.base_url)
+
+
 @_command("daily", "landing warehouse model landing-format? base-url? flats? rentals?")
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ingest both markets, rescore them and report by district."""
@@ -177,6 +185,19 @@ def _diagnose(spark: SparkSession, args: Arguments) -> DataFrame:
     return serving.diagnose_models(spark, _tables(args), args.model, args.output)
 
 
+@_command("model-report", "trained")
+def _model_report(spark: SparkSession, args: Arguments) -> None:
+    """Show the stored hold-out metrics and the most used features of the trained models."""
+    report = training.load_model_report(spark, args.trained).orderBy("market", "feature_rank", "name")
+    report.show(report.count(), truncate=False)
+
+
+@_command("explain", "flats model output rentals?")
+def _explain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Share out every served listing's prediction by a trained model among its features."""
+    return serving.write_price_drivers(spark, _tables(args), args.model, args.output)
+
+
 @_command("district-daily", "observations output market?")
 def _district_daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add newly landed sightings to the summary by day and district."""

@@ -10,9 +10,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlens import schemas
-from flatlens.frames import collect_bounded, single_row
+from flatlens.frames import collect_bounded, empty_frame, single_row, union_all
 from flatlens.markets import MARKETS, MARKETS_BY_NAME, Market
+from flatlens.model import shapley
 from flatlens.model.evaluation import regression_metrics
+from flatlens.model.terms import TermModel
 from flatlens.operators import distributions, facets, features, reports, scoring, valuation
 from flatlens.session import checkpointed
 from flatlens.sources.model_store import MetricsStore, load_models
@@ -30,6 +32,13 @@ VALUATION_COLUMNS = (
     "confidence",
 )
 
+PRICE_DRIVERS = schemas.struct_of(
+    market=schemas.TEXT,
+    hash_id=schemas.LONG,
+    feature=schemas.TEXT,
+    **dict.fromkeys(("prediction", "base_value", "contribution"), schemas.DOUBLE),
+)
+
 _TOOLTIP = ("hash_id", "title", "price", "usable_area", "predicted_price", "lift", "furnished")
 _MAP_POINT = (*_TOOLTIP, "latitude", "longitude", "unit_price")
 _COLOR = ("heat", "red", "green", "blue", "alpha")
@@ -97,8 +106,21 @@ def value_flat(
     )
 
 
+def write_price_drivers(spark: SparkSession, sources: Mapping[Market, str], model: str, output: str) -> DataFrame:
+    """Share out every served listing's prediction by a saved boosted model among its features, and publish that."""
+    inputs, explained = features.serving_features(read_markets(spark, sources)), [empty_frame(spark, PRICE_DRIVERS)]
+    for market, loaded in load_models(spark, model, list(sources)).items():
+        if isinstance(loaded, TermModel):
+            raise TypeError("Shapley values are for boosted models; explain_predictions explains a model of terms.")
+        explained.append(shapley.price_drivers(inputs, loaded, market))
+    return publish(union_all(explained), output)
+
+
 def diagnose_models(spark: SparkSession, sources: Mapping[Market, str], model: str, output: str) -> DataFrame:
-    """Measure the models against today's plausible listings, store the metrics, and return them as loaded back."""
+    """Measure the models against today's plausible listings, store the metrics, and return them as loaded back.
+
+    A trained model has seen most of these; :func:`~flatlens.jobs.training.load_model_report` has its hold-out metrics.
+    """
     inputs = features.training_features(read_markets(spark, sources))
     metrics = regression_metrics(scoring.predict(inputs, load_models(spark, model, list(sources))))
     store = MetricsStore(spark, output)

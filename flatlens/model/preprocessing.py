@@ -7,11 +7,12 @@ so a saved pipeline loads in any Spark application, without this library.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,10 +22,11 @@ from flatlens.functions.literals import constant_array
 from flatlens.markets import CATEGORICAL_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, Market, in_market
 from flatlens.operators.ordering import number_rows
 from flatlens.operators.quantiles import quantiles
-from flatlens.session import side_by_side
+from flatlens.session import Threshold, checkpointed, side_by_side
 
-# A model holds its whole vocabulary. Far more categories than this mean that addresses are being misread.
-MAX_CATEGORIES = 200_000
+# A model holds its whole vocabulary, so that is measured before it is collected. No category is ever left out.
+MAX_VOCABULARY_BYTES = Threshold("spark.flatlens.maxVocabularyBytes", 512 * 1024 * 1024)
+_BYTES_PER_ENTRY = 64
 
 SCALED_NAMES = ("z_area", "z_floor", "z_latitude", "z_longitude", "z_distance", "z_energy")
 
@@ -37,7 +39,7 @@ VECTOR_DESCRIPTION = schemas.struct_of(
 )
 
 
-def numeric_scaling(features: DataFrame, *, exact: bool = True) -> DataFrame:
+def numeric_scaling(features: DataFrame, by: str = "market", *, exact: bool = True) -> DataFrame:
     """Per market and numeric feature: the median that fills its nulls, and its mean and spread once they are filled.
 
     The filled column is a mixture of the known values and a constant, so its moments follow from theirs
@@ -45,8 +47,8 @@ def numeric_scaling(features: DataFrame, *, exact: bool = True) -> DataFrame:
     """
     doubles = [F.col(name).cast("double").alias(name) for name in NUMERIC_FEATURES]
     known = quantiles(
-        features.unpivot("market", doubles, "feature", "value"),
-        ["market", "feature"],
+        features.unpivot(by, doubles, "feature", "value"),
+        [by, "feature"],
         "value",
         {"fill_value": 0.5},
         F.count_if(F.isnull("value")).alias("null_rows"),
@@ -59,7 +61,7 @@ def numeric_scaling(features: DataFrame, *, exact: bool = True) -> DataFrame:
     share, gap = F.col("share"), F.col("fill_value") - F.col("mean")
     variance = share * F.col("variance") + share * (1 - share) * gap * gap
     return known.select(
-        "market",
+        by,
         "feature",
         "null_rows",
         "fill_value",
@@ -68,10 +70,10 @@ def numeric_scaling(features: DataFrame, *, exact: bool = True) -> DataFrame:
     )
 
 
-def category_counts(features: DataFrame) -> DataFrame:
+def category_counts(features: DataFrame, by: str = "market") -> DataFrame:
     """Per market, the listings with each value of each categorical feature that the market uses."""
-    values = features.unpivot("market", list(CATEGORICAL_FEATURES), "feature", "category").dropna(subset="category")
-    return values.groupBy("market", "feature", "category").agg(F.count("*").alias("listings"))
+    values = features.unpivot(by, list(CATEGORICAL_FEATURES), "feature", "category").dropna(subset="category")
+    return values.groupBy(by, "feature", "category").agg(F.count("*").alias("listings"))
 
 
 def category_vocabulary(features: DataFrame) -> DataFrame:
@@ -102,15 +104,36 @@ class Preprocessing:
 
 def fit_preprocessing(features: DataFrame, market: Market) -> Preprocessing | None:
     """Fit on the market's rows of ``features``; ``None`` if there are none. An unseen category sets no indicator."""
-    rows, categoricals = features.where(in_market(market)), market.categoricals
+    return fit_preprocessings(features, market, [F.lit(True)])[0]
+
+
+def fit_preprocessings(features: DataFrame, market: Market, subsets: Sequence[Column]) -> list[Preprocessing | None]:
+    """:func:`fit_preprocessing` on each of several ``subsets`` of the rows, which may overlap, in the same passes."""
+    member_of = F.array_compact(F.array(*(F.when(subset, number) for number, subset in enumerate(subsets))))
+    rows = features.where(in_market(market)).withColumn("subset", F.explode(member_of))
     scaling, categories = side_by_side(
         rows.sparkSession,
-        lambda: collect_bounded(numeric_scaling(rows), len(NUMERIC_FEATURES), "numeric features"),
-        lambda: collect_bounded(category_counts(rows), MAX_CATEGORIES, "categories"),
+        lambda: collect_bounded(numeric_scaling(rows, "subset"), len(subsets) * len(NUMERIC_FEATURES), "scalings"),
+        lambda: _collect_vocabulary(checkpointed(category_counts(rows, "subset"))),
     )
+    return [
+        _preprocessing(market, *([row for row in found if row.subset == number] for found in (scaling, categories)))
+        for number in range(len(subsets))
+    ]
+
+
+def _collect_vocabulary(counts: DataFrame) -> list[Row]:
+    size = counts.agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).first()[0] or 0
+    if size > MAX_VOCABULARY_BYTES.for_session_of(counts):
+        raise ValueError(f"The categories take {size:,} bytes; raise {MAX_VOCABULARY_BYTES.setting} to fit them.")
+    return counts.collect()
+
+
+def _preprocessing(market: Market, scaling: list[Row], categories: list[Row]) -> Preprocessing | None:
     if not scaling:
         return None
 
+    categoricals = market.categoricals
     # A row becomes a bag of feature_category tokens, so one vocabulary lookup encodes all categoricals.
     categories.sort(key=lambda row: (categoricals.index(row.feature), row.category))
     vocabulary = [f"{row.feature}_{row.category}" for row in categories]
@@ -131,6 +154,11 @@ def fit_preprocessing(features: DataFrame, market: Market) -> Preprocessing | No
     )
 
 
+def vocabulary_of(pipeline: PipelineModel) -> list[str]:
+    """The ``feature_category`` names of a fitted pipeline's indicators."""
+    return next(stage for stage in pipeline.stages if isinstance(stage, CountVectorizerModel)).vocabulary
+
+
 def _scaling_sql(row: Row) -> str:
     filled = f"coalesce(CAST({row.feature} AS double), {row.fill_value!r}D)"
     return f"({filled} - ({row.mean_value!r}D)) / {row.spread!r}D AS {row.feature}_scaled"

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.frames import union_all
 from flatlens.functions import display
-from flatlens.functions.literals import constant_array
+from flatlens.functions.literals import constant_array, look_up_text
 from flatlens.markets import MARKETS, RENT, SALE, UNKNOWN, Market, by_market, in_market
-from flatlens.model.preprocessing import category_counts
+from flatlens.model.preprocessing import category_counts, vocabulary_of
 from flatlens.model.terms import NO_TERMS, TermModel
 from flatlens.operators import features
-from flatlens.operators.joins import lookup_join
+from flatlens.operators.joins import market_join
 
 MONTHS_PER_YEAR = 12
 
@@ -78,6 +78,8 @@ def explain_predictions(inputs: DataFrame, models: Mapping[Market, TermModel]) -
 
     A listing stays one row with an array of effects while it is averaged and joined, and is unpacked last.
     """
+    if not all(isinstance(model, TermModel) for model in models.values()):
+        raise TypeError("Effects add up only in a model of terms; write_price_drivers explains a boosted model.")
     effects, means = [], []
     for market in MARKETS:
         model = models.get(market, NO_TERMS)
@@ -86,17 +88,25 @@ def explain_predictions(inputs: DataFrame, models: Mapping[Market, TermModel]) -
         names = constant_array(model.features, "string")
         effects.append(rows)
         means.append(rows.groupBy("market").agg(mean.alias("mean_effect")).withColumn("feature", names))
-    compared = lookup_join(union_all(effects), union_all(means), ["market"], spread_by=["hash_id"])
+    compared = market_join(union_all(effects), union_all(means))
     unpacked = compared.select("market", "hash_id", F.inline(F.arrays_zip("feature", "effect", "mean_effect")))
     return unpacked.selectExpr("market", "hash_id", "feature", "effect", "effect - mean_effect AS contribution")
 
 
-def model_coverage(inputs: DataFrame, models: Mapping[Market, TermModel]) -> DataFrame:
-    """Per market and categorical feature: the values and listings that the model has no term for.
+def model_coverage(inputs: DataFrame, models: Models) -> DataFrame:
+    """Per market and categorical feature: the values and listings that the model has no term or indicator for.
 
     Such a value adds nothing to a prediction and raises no error, so a new or renamed category shows only here.
     """
-    covered = by_market(lambda market: models.get(market, NO_TERMS).has_term(F.col("feature"), F.col("category")))
+
+    def is_known(market: Market) -> Column:
+        model = models.get(market, NO_TERMS)
+        if isinstance(model, TermModel):
+            return model.has_term(F.col("feature"), F.col("category"))
+        indicators = dict.fromkeys(vocabulary_of(model), True)
+        return look_up_text(indicators, F.concat_ws("_", "feature", "category"), "boolean").isNotNull()
+
+    covered = by_market(is_known)
     values = category_counts(inputs).withColumn("missed", F.when(~covered, F.col("listings")))
     most_common_first = F.when(F.isnotnull("missed"), F.struct(-F.col("missed"), "category"))
     totals = values.groupBy("market", "feature").agg(

@@ -12,7 +12,7 @@ from flatlens.markets import FALLBACK_POINT, MARKETS, Market
 from flatlens.model import preprocessing
 from flatlens.model.split import assign_split
 from flatlens.operators import features
-from flatlens.session import side_by_side
+from flatlens.session import checkpointed, side_by_side
 from flatlens.sources.tables import DataFolder
 
 
@@ -52,7 +52,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def vectors(market: Market) -> DataFrame:
         listings = DataFolder(spark, data_dir).listings(market)
-        fitted = preprocessing.fit_preprocessing(features.training_features(listings), market)
+        fitted = preprocessing.fit_preprocessing(checkpointed(features.training_features(listings)), market)
         if fitted is None:
             return empty_frame(spark, preprocessing.VECTOR_DESCRIPTION)
         return preprocessing.describe_vectors(fitted.transform(features.serving_features(listings)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 
 from flatlens import schemas
@@ -21,6 +23,7 @@ from flatlens.operators import features, scoring
 from flatlens.plans import features as feature_plans
 from flatlens.plans import features_sql
 from flatlens.plans import training as training_plans
+from flatlens.session import checkpointed
 from flatlens.sources.model_store import MetricsStore, ModelStore, load_models
 from flatlens.sources.tables import DataFolder
 from flatlens.sources.versions import read_published
@@ -30,6 +33,7 @@ from tests.support import assert_same_rows, by_key, column, sql_result
 # A model has learnt something if its error is at most this share of that of always predicting the median.
 USEFUL = 0.75
 
+SHORT_SEARCH = Search(tree_divisor=50)
 TINY_SEARCH = Search(candidates=2, tree_divisor=200)
 
 
@@ -98,8 +102,67 @@ def test_the_search_draws_distinct_settings_reproducibly():
     assert BoostSettings(trees=100).shortened(30).trees == 4
 
 
+@pytest.mark.parametrize("name", ["tune_boosted_trees", "train_sale_price_model", "train_rent_model"])
+def test_the_named_queries_run_the_full_search_by_default(name):
+    search = inspect.signature(getattr(training_plans, name)).parameters["search"].default
+    assert (search.candidates, search.tree_divisor) == (10, 1)
+
+
+def test_subsets_fitted_together_equal_those_fitted_alone(spark, data_root):
+    split = training.split_features(DataFolder(spark, str(data_root / "sf0.001")).listings(SALE))
+    subsets = [split.fold != 0, split.fold != 1, split.fold > 9]
+    *together, empty = preprocessing.fit_preprocessings(split, SALE, subsets)
+    assert empty is None
+    for subset, fitted in zip(subsets, together):
+        alone = preprocessing.fit_preprocessing(split.where(subset), SALE)
+        assert (fitted.names, fitted.support) == (alone.names, alone.support)
+        assert_same_rows(*(preprocessing.describe_vectors(each.transform(split)) for each in (fitted, alone)))
+
+
+def test_a_vocabulary_is_refused_by_its_measured_size_and_never_cut(spark, configure):
+    seen = features.training_features(listings(spark, *(flat(i, district="x" * 1_000 + str(i)) for i in range(9))))
+    configure(preprocessing.MAX_VOCABULARY_BYTES.setting, 9_000)
+    with pytest.raises(ValueError, match=preprocessing.MAX_VOCABULARY_BYTES.setting):
+        preprocessing.fit_preprocessing(seen, SALE)
+
+
+def test_the_baseline_is_still_the_least_squares_fit_beyond_4096_features(spark):
+    draw, places = np.random.default_rng(0), np.arange(3 * 4_200) % 4_200
+    areas = draw.integers(20, 120, len(places))
+    prices = np.rint(np.exp(14 + areas / 100 + draw.normal(0, 0.2, 4_200)[places] + draw.normal(0, 0.1, len(places))))
+    rows = [flat(i, price=int(prices[i]), usable_area=areas[i], address_full=f"- {p}") for i, p in enumerate(places)]
+    table = checkpointed(features.training_features(listings(spark, *rows)))
+    training_set = regressors.prepare_training_set(table, SALE)
+    assert len(training_set.preprocessing.names) > 4_096
+
+    # With an indicator for every place, least squares is a regression on the deviations from each place's means.
+    labels = np.log1p(prices)
+    area, label = (values - (np.bincount(places, values) / 3)[places] for values in (areas, labels))
+    expected = labels - label + area * (area @ label) / (area @ area)
+    fitted = regressors.fit_linear(training_set).transform(table).select("hash_id", "prediction")
+    assert column(fitted, "prediction") == pytest.approx(expected, abs=1e-4)
+    with pytest.raises(RuntimeError, match="not converged"):
+        regressors.fit_linear(training_set, max_passes=1)
+
+
+def test_sampled_trees_see_every_feature_and_do_not_depend_on_the_cluster(spark, configure, data_dir, monkeypatch):
+    monkeypatch.setattr(regressors, "CELLS_PER_PARTITION", 100_000)
+    table = checkpointed(features.training_features(DataFolder(spark, data_dir).listings(SALE)))
+    predictions = []
+    for cores in (1, 13):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        training_set = regressors.prepare_training_set(table.repartition(cores), SALE)
+        pipeline = regressors.fit_boosted(training_set, BoostSettings(trees=1, row_fraction=0.8, column_fraction=0.8))
+        assert training_set.partitions > 1
+        assert regressors.tree_input_names(pipeline) == training_set.preprocessing.names
+        assert pipeline.stages[-1].numFeatures == len(training_set.preprocessing.names)
+        predictions.append(pipeline.transform(table).select("hash_id", "prediction"))
+    assert_same_rows(*predictions)
+
+
 def test_tuning_ranks_settings_by_their_error_on_the_folds(spark, data_dir, table):
-    trials = training_plans.tune_boosted_trees(spark, data_dir).orderBy("setting_rank").toPandas()
+    trials = training_plans.tune_boosted_trees(spark, data_dir, SHORT_SEARCH).orderBy("setting_rank").toPandas()
     assert list(trials.setting_rank) == list(range(1, 11))
     assert trials.cv_mae.is_monotonic_increasing
     assert list(trials.cv_mae) == pytest.approx([np.mean(errors) for errors in trials.fold_mae])
@@ -114,12 +177,13 @@ def test_hold_out_rows_take_no_part_in_the_search(spark, data_root):
     assert errors == pytest.approx(spoilt_errors)
 
 
-def test_the_training_job_publishes_a_useful_model_and_its_reports(spark, data_dir, table, tmp_path):
-    source = DataFolder(spark, data_dir).path(RENT.table)
-    predictions = training.train_model(spark, source, str(tmp_path), RENT, training_plans.SHORT_SEARCH)
-    rows = table[table.market == "rent"].merge(predictions.drop("price").toPandas(), how="outer")
+@pytest.mark.parametrize("market", [SALE, RENT], ids=["sale", "rent"])
+def test_the_training_job_publishes_a_useful_model_and_its_reports(spark, data_dir, table, tmp_path, market):
+    source = DataFolder(spark, data_dir).path(market.table)
+    predictions = training.train_model(spark, source, str(tmp_path), market, SHORT_SEARCH)
+    rows = table[table.market == market.name].merge(predictions.drop("price").toPandas(), how="outer")
     learnt, held_out = rows[~rows.is_test], rows[rows.is_test]
-    assert list(np.log1p(learnt.linear_price)) == pytest.approx(least_squares(learnt, RENT), abs=1e-4)
+    assert list(np.log1p(learnt.linear_price)) == pytest.approx(least_squares(learnt, market), abs=1e-4)
     for predicted in (held_out.linear_price, held_out.boosted_price):
         error = (np.log1p(predicted) - held_out.label).abs().mean(skipna=False)
         assert error <= USEFUL * (held_out.label - learnt.label.median()).abs().mean()
@@ -127,12 +191,20 @@ def test_the_training_job_publishes_a_useful_model_and_its_reports(spark, data_d
     (metrics,) = MetricsStore(spark, f"{tmp_path}/metrics").load().collect()
     assert metrics.mae == pytest.approx((held_out.price - held_out.boosted_price).abs().mean())
     reloaded = load_models(spark, f"{tmp_path}/models")
-    again = scoring.predict(features.training_features(DataFolder(spark, data_dir).listings(RENT)), reloaded)
+    again = scoring.predict(features.training_features(DataFolder(spark, data_dir).listings(market)), reloaded)
     assert column(again, "predicted_price") == column(predictions, "boosted_price")
 
-    sizes = {path.name: read_published(spark, str(path)).count() for path in (tmp_path / "reports/rent").iterdir()}
+    report = training.load_model_report(spark, str(tmp_path))
+    assert dict(report.groupBy("kind").count().collect()) == {"metric": 4, "feature": 20}
+    assert by_key(report, "name")["mae"]["value"] == metrics.mae
+
+    written = (tmp_path / "reports" / market.name).iterdir()
+    sizes = {path.name: read_published(spark, str(path)).count() for path in written}
     assert sizes.pop("price_box_by_layout") == rows.disposition.nunique()
-    assert sizes.pop("price_box_by_furnishing") == rows.furnished.nunique()
+    if market == RENT:
+        assert sizes.pop("price_box_by_furnishing") == rows.furnished.nunique()
+    else:
+        assert sizes.pop("price_box_top_districts") == 10
     assert sizes.pop("predictions") == sizes.pop("price_area_points") == len(rows)
     assert sizes == {"search_trials": 10, "feature_importance": 20, "holdout_metrics": 2}
 
@@ -172,8 +244,9 @@ def test_importance_counts_every_inner_node_once(spark):
         flat(i, price=10**6 * (2 + i % 2) * (1 + i % 3), usable_area=20 + i % 3, lift=i % 2 == 0) for i in range(300)
     ]
     training_set = regressors.prepare_training_set(features.training_features(listings(spark, *rows)), SALE)
-    trees = regressors.fit_trees(training_set, BoostSettings(trees=2))
-    ranking = regressors.feature_importance(training_set, trees).orderBy("feature_rank").toPandas()
+    pipeline = regressors.fit_boosted(training_set, BoostSettings(trees=2))
+    trees = pipeline.stages[-1]
+    ranking = regressors.feature_importance(spark, pipeline, SALE).orderBy("feature_rank").toPandas()
     assert len(ranking) == len(training_set.preprocessing.names) < 20
     assert set(ranking.feature[ranking.splits > 0]) == {"usable_area", "lift"}
     assert ranking.splits.sum() == ranking.total_splits[0] == sum(tree.numNodes // 2 for tree in trees.trees)
@@ -186,15 +259,16 @@ def test_trees_lose_nothing_without_the_categories_that_cannot_fill_a_leaf(spark
     priced = [(district, millions * 10**6) for district, (count, millions) in places.items() for _ in range(count)]
     rows = [flat(i, district=district, price=price) for i, (district, price) in enumerate(priced)]
     pruned = regressors.prepare_training_set(features.training_features(listings(spark, *rows)), SALE)
-    assert set(pruned.preprocessing.names) - set(pruned.tree_names) == {"district_Alone", "district_Just too rare"}
-
     whole = replace(pruned, vectors=pruned.vectors.withColumn("tree_features", pruned.vectors.features))
     from_pruned, from_whole = (regressors.fit_trees(each, BoostSettings(trees=1)) for each in (pruned, whole))
     assert_same_rows(
         from_pruned.transform(pruned.vectors).select("label", "prediction"),
         from_whole.transform(whole.vectors).select("label", "prediction"),
     )
-    used = regressors.feature_importance(pruned, from_pruned).where("splits > 0")
+    pipeline = pruned.preprocessing.followed_by(from_pruned)
+    left_out = set(pruned.preprocessing.names) - set(regressors.tree_input_names(pipeline))
+    assert left_out == {"district_Alone", "district_Just too rare"}
+    used = regressors.feature_importance(spark, pipeline, SALE).where("splits > 0")
     assert set(by_key(used, "feature")) == {"district_Common", "district_Just enough"}
 
 
@@ -210,3 +284,25 @@ def test_retrained_models_score_every_served_listing(spark, data_dir, table):
     assert (np.isfinite(scores.predicted_price) & (scores.predicted_price > 0)).all()
     for _, rows in table.merge(scores).groupby("market"):
         assert (np.log1p(rows.predicted_price) - rows.label).abs().mean() <= USEFUL * spread(rows.label)
+
+
+def test_the_model_report_holds_the_metrics_of_its_own_hold_out_predictions(spark, data_dir, table):
+    report = training_plans.trained_model_report(spark, data_dir, BoostSettings(trees=4)).toPandas()
+    split = table.merge(feature_plans.holdout_split(spark, data_dir).drop("label").toPandas())
+    for market, rows in split.groupby("market"):
+        kinds = {kind: own.set_index("name") for kind, own in report[report.market == market].groupby("kind")}
+        held_out = rows[rows.is_test]
+        assert len(kinds["prediction"]) == len(held_out)
+        predicted = kinds["prediction"].value[held_out.hash_id.astype(str)].to_numpy()
+        error = held_out.price - predicted
+        assert dict(kinds["metric"].value) == pytest.approx(
+            {
+                "rmse": math.sqrt((error**2).mean()),
+                "mae": error.abs().mean(),
+                "mape": (error.abs() / held_out.price).mean(),
+                "r2": 1 - (error**2).mean() / held_out.price.var(ddof=0),
+            }
+        )
+        guess = rows.label[~rows.is_test].median()
+        assert (np.log1p(predicted) - held_out.label).abs().mean() <= USEFUL * (held_out.label - guess).abs().mean()
+        assert sorted(kinds["feature"].feature_rank) == list(range(1, 21)) and kinds["feature"].value["usable_area"] > 0

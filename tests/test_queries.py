@@ -74,6 +74,7 @@ SQL = {
     "category_breakdown": market_sql.CATEGORY_BREAKDOWN,
     "area_centroids": market_sql.AREA_CENTROIDS,
     "unit_price_by_district": market_sql.UNIT_PRICE_BY_DISTRICT,
+    "comparable_listings": market_sql.COMPARABLE_LISTINGS,
     "price_heat_scale": market_sql.PRICE_HEAT_SCALE,
     "price_area_points": market_sql.PRICE_AREA_POINTS,
     "price_box_by_layout": market_sql.PRICE_BOX_BY_LAYOUT,
@@ -92,6 +93,7 @@ SQL = {
     "conform_rentals_export": replication_sql.CONFORMED_RENTALS,
     "reconcile_exports": replication_sql.EXPORT_AUDITS,
     "scheduled_ingest": streams_sql.INGESTED_LISTINGS,
+    "live_crawl_ingest": streams_sql.LISTINGS_WITH_FINAL_DETAILS,
     "stream_upsert_observations": ingest_sql.FLATS_WITH_OBSERVATIONS,
     "stream_refresh_scores": streams_sql.REFRESHED_SCORES,
     "stream_value_requests": streams_sql.ANSWERS,
@@ -108,6 +110,8 @@ WITHOUT_SQL = {
     "boosting_error_curve",
     "feature_importance",
     "retrain_and_rescore",
+    "trained_model_report",
+    "boosted_price_drivers",
     "approx_imputation_medians",
     "approx_heat_scale",
     "approx_price_quartiles",
