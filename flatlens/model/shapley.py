@@ -58,12 +58,11 @@ def price_drivers(inputs: DataFrame, pipeline: PipelineModel, market: Market) ->
     owners = [next(i for i, name in enumerate(features) if f"{encoded[at]}_".startswith(f"{name}_")) for at in tested]
     leaves = list(_leaves(nodes, trees.treeWeights, dict(zip(tested, zip(owners, range(len(tested)))))))
     base_value = sum(value * np.prod([step.share for step in path]) for value, path in leaves)
-    shared = spark.sparkContext.broadcast(leaves)
 
     @F.arrow_udf("array<double>")
     def contributions(vectors: pa.Array) -> pa.Array:
         columns = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
-        values = _shapley_values(columns, shared.value, len(features)).T
+        values = _shapley_values(columns, leaves, len(features)).T
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * len(features), values.ravel())
 
     slicer = VectorSlicer(inputCol=trees.getFeaturesCol(), outputCol="tested", indices=tested)
