@@ -110,7 +110,9 @@ def _description(docs: DataFrame, dimensions: Sequence[Column | str]) -> dict[st
 
 def _at_root(rows: DataFrame, heavy_groups: DataFrame) -> DataFrame:
     tie = F.when(F.col("is_heavy"), F.xxhash64("group", "doc_id")).otherwise(F.col("group"))
-    return rows.join(heavy_groups, "group", "left").withColumns({"tie": tie, "shard": F.lit(0)})
+    # Catalyst would fold a literal 0 into the root's join, and then plan that as a nested loop.
+    root = (F.col("group") % 1).cast("int")
+    return rows.join(heavy_groups, "group", "left").withColumns({"tie": tie, "shard": root})
 
 
 def _widths(dimensions: int) -> list[Column]:
