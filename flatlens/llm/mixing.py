@@ -54,12 +54,12 @@ class Mix:
         counted = self.stream.join(uses.hint("merge"), ["source_number", "offset", "size"], "left").fillna({"uses": 0})
         return counted.selectExpr("doc_id", "size", "source_size", "target", "size * uses AS taken", "source")
 
-    def documents(self, docs: DataFrame) -> DataFrame:
-        """The planned ``docs`` with ``shard`` and ``epoch``, once for each use: a shuffled partition per shard."""
+    def documents(self, docs: DataFrame, added: Sequence[str] = ("shard", "epoch")) -> DataFrame:
+        """The planned ``docs`` with the ``added`` columns, once for each use: a shuffled partition per shard."""
         distinct = packed(docs, row_key=_row_key()).dropDuplicates(["row_key"])
         used = salted_join(self.placements, distinct, ["row_key"], spread_by=["offset"], how="inner")
         shuffled = used.repartitionById(self.shards, "shard").sortWithinPartitions("shuffle_key")
-        return unpacked(shuffled, "shard", "epoch")
+        return unpacked(shuffled, *added)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -70,8 +70,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The documents of :func:`plan_mix`, with all their columns. Written out, each file is one shard."""
-    return plan_mix(docs, weights, recipe).documents(docs)
+    """The documents of :func:`plan_mix`, with just their own columns. Written out, each file is one shard."""
+    return plan_mix(docs, weights, recipe).documents(docs, added=())
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:

@@ -97,7 +97,8 @@ def test_the_documents_are_those_reported_whatever_the_partitions(spark, rows, w
     assert words == Counter(dict(mix.report().groupBy("doc_id").sum("taken").collect()))
     assert {row[-2:] for row in in_order} == {(shard, shard) for shard in range(5)}
 
-    again = mixing.mix_sources(table(spark, rows[::-1], SOURCED).repartition(3), weights, SMALL_BLOCKS)
+    reordered = table(spark, rows[::-1], SOURCED).repartition(3)
+    again = mixing.plan_mix(reordered, weights, SMALL_BLOCKS).documents(reordered)
     assert again.select("doc_id", "text", "epoch", "shard").collect() == [row[:-1] for row in in_order]
     assert not re.search("Python|Arrow|Pandas", corpus.physical_plan(again))
     mixed.unpersist()
