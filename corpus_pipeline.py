@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.llm import decontamination, jaccard, mixing, queries, toxicity
-from flatlens.llm.rows import packed, unpacked
 from flatlens.session import build_session, new_work_folder
 
 
@@ -34,8 +33,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, up to three times. Null and empty texts are never taken."""
-    rows = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    return unpacked(mixing.mix_sources(rows, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)))
+    return mixing.mix_sources(docs, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
