@@ -201,7 +201,7 @@ class Database:
         return f"RENAME TABLE {old} TO {new}" if is_derby else f"ALTER TABLE {old} RENAME TO {new}"
 
     def _transact(self, *statements: str) -> None:
-        """Run the statements together or not at all. Spark has registered the JDBC driver on its first read."""
+        """Run the statements together or not at all. Spark has loaded the JDBC classes on its first read."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
