@@ -28,7 +28,7 @@ from flatlens.session import checkpointed
 SHARD_TOKENS = 1 << 22
 
 _SHARD_FIELDS = "n_tokens long, doc_ids array<long>, offsets array<long>, planes binary, ranks binary"
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -134,9 +134,8 @@ def write_token_store(
         held.encoder = held.encoder or Encoder(held.definition, special_as_text)
         return map(_shard_row, _fill_shards(_encode(batches, held.encoder, end_id), shard_tokens))
 
-    ordered = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text")).orderBy(
-        "doc_id", F.xxhash64("text")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
+    ordered = texts.withColumn("text", utf8(F.make_valid_utf8("text")))
     shards = ordered.mapInArrow(write_partition, _SHARD_FIELDS).withColumn("shard", F.monotonically_increasing_id())
     options = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
     shards.write.options(**options).parquet(f"{path}/shards")

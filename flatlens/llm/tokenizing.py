@@ -13,14 +13,16 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models
+from tokenizers.pre_tokenizers import ByteLevel
 
-from flatlens.llm.batches import Ragged, byte_classes, byte_strings, offsets_of, ranges
+from flatlens.llm.batches import Ragged, byte_classes, byte_strings, offsets_of, ranges, text_chunks
 
-# The memory of encoded pieces starts afresh when their text exceeds this.
-MAX_REMEMBERED_BYTES = 32 * 1024 * 1024
+# The memory of encoded pieces starts afresh when they take more than this.
+MAX_REMEMBERED_BYTES = 64 * 1024 * 1024
 
-_PIECES_PER_CALL = 8_192
+_PIECES_PER_RUN = 128
+_BYTES_PER_CALL = 1 << 14
 
 _OTHER, _LETTER, _SIGN, _BLANK, _TWO_BYTE_LEAD = range(5)
 
@@ -37,11 +39,30 @@ def _kind_of(byte: bytes) -> int:
 _KINDS = byte_classes(_kind_of)
 
 
+def _sure_splits(raw: bytes) -> np.ndarray:
+    """Per position, the end included: whether ASCII white space starts there, or an ASCII sign follows a letter."""
+    kinds = np.frombuffer(bytes(2) + raw.translate(_KINDS) + bytes(1), np.uint8)
+    this, before, two_before = kinds[2:], kinds[1:-1], kinds[:-2]
+    after_solid = (before == _LETTER) | (before == _SIGN) | (two_before == _TWO_BYTE_LEAD)
+    return ((this == _BLANK) & after_solid) | ((this == _SIGN) & (before == _LETTER))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if this is a plain byte-level BPE tokenizer."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    splits_by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    is_unmarked = isinstance(model, models.BPE) and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+    is_lossless = tokenizer.normalizer is None and vocabulary.keys() >= set(ByteLevel.alphabet())
+    if not (splits_by_pattern and is_unmarked and is_lossless):
+        return None
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+
 class Encoder:
-    """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives.
+    """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, for texts in valid UTF-8.
 
     As there, a special token that a text spells out becomes its id, unless ``special_as_text`` is set. Any truncation
-    or padding of the ``definition`` is turned off, and bytes that aren't UTF-8 read as U+FFFD.
+    or padding of the ``definition`` is turned off.
     """
 
     def __init__(self, definition: str, special_as_text: bool = False) -> None:
@@ -52,15 +73,12 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._added_tokens = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        self._may_cut = (
-            isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
-            and tokenizer.pre_tokenizer.use_regex
-            and not tokenizer.pre_tokenizer.add_prefix_space
-            and tokenizer.normalizer is None
-        )
+        self._token_bytes = _token_bytes(tokenizer)
         self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
+        if self._token_bytes is None:
+            return self._encode_each(byte_strings(texts.values, texts.offsets))
         bounds = self._piece_bounds(texts)
         pieces = byte_strings(texts.values, bounds).dictionary_encode()
         entries = self._entries_of(pieces.dictionary)
@@ -69,18 +87,12 @@ class Encoder:
         return Ragged(self._ids.values.take(sources.values), sources.offsets[np.searchsorted(bounds, texts.offsets)])
 
     def _piece_bounds(self, texts: Ragged) -> np.ndarray:
-        """The texts' ends, the starts of ASCII white space after other characters, and ASCII signs after letters."""
-        is_bound = np.zeros(len(texts.values) + 1, bool)
-        if self._may_cut:
-            raw = texts.values.tobytes()
-            kinds = np.frombuffer(bytes(2) + raw.translate(_KINDS), np.uint8)
-            this, before, two_before = kinds[2:], kinds[1:-1], kinds[:-2]
-            after_solid = (before == _LETTER) | (before == _SIGN) | (two_before == _TWO_BYTE_LEAD)
-            is_bound[:-1] = ((this == _BLANK) & after_solid) | ((this == _SIGN) & (before == _LETTER))
-            # Added tokens are found before the pattern applies, so the rare text that spells one stays whole.
-            if spelled := [token for token in self._added_tokens if token in raw]:
-                for start, end in zip(texts.offsets, texts.offsets[1:]):
-                    is_bound[start:end] &= all(raw.find(token, start, end) < 0 for token in spelled)
+        raw = texts.values.tobytes()
+        is_bound = _sure_splits(raw)
+        # Added tokens are found before the pattern applies, so the rare text that spells one stays whole.
+        if spelled := [token for token in self._added_tokens if token in raw]:
+            for start, end in zip(texts.offsets, texts.offsets[1:]):
+                is_bound[start:end] &= all(raw.find(token, start, end) < 0 for token in spelled)
         is_bound[texts.offsets] = True
         return np.flatnonzero(is_bound)
 
@@ -88,23 +100,36 @@ class Encoder:
         """Where distinct ``pieces`` stand in the memory, after encoding those that are new."""
         if self._pieces.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        wanted_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
+        wanted_as = pc.index_in(self._pieces, pieces)
         entries = np.full(len(pieces), -1)
-        entries[wanted_as[known]] = known
-        new = pieces.filter(entries < 0)
-        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
-
-        values, lengths = [self._ids.values], [self._ids.lengths]
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            batch = new.slice(start, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            strings = [piece.decode(errors="replace") for piece in batch]
+        entries[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
+        if len(new := pieces.filter(entries < 0)):
+            entries[entries < 0] = len(self._pieces) + np.arange(len(new))
+            known, ids = self._ids, self._encode_in_runs(new)
+            offsets = np.append(known.offsets, known.offsets[-1] + ids.offsets[1:])
+            self._ids = Ragged(np.append(known.values, ids.values), offsets)
+            self._pieces = pa.concat_arrays([self._pieces, new])
+        return entries
+
+    def _encode_in_runs(self, pieces: pa.Array) -> Ragged:
+        """Join neighbours that the pattern is sure to split again, to save calls. Their lengths then part the ids."""
+        (joined,) = text_chunks(pieces, pieces.nbytes)
+        raw = joined.values.tobytes()
+        if any(token in raw for token in self._added_tokens):
+            return self._encode_each(pieces)
+        is_bound = ~_sure_splits(raw)[joined.offsets]
+        is_bound[::_PIECES_PER_RUN] = True
+        ids = self._encode_each(byte_strings(joined.values, joined.offsets[is_bound])).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), joined.offsets))
+
+    def _encode_each(self, texts: pa.Array) -> Ragged:
+        values, lengths = [], []
+        for chunk in text_chunks(texts, _BYTES_PER_CALL):
+            strings = [text.tobytes().decode() for text in chunk]
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             values.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-            lengths.append(np.fromiter(map(len, ids), np.int64))
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = Ragged(np.concatenate(values), offsets_of(np.concatenate(lengths)))
-        return entries
+            lengths.extend(map(len, ids))
+        return Ragged(np.concatenate(values), offsets_of(lengths))
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
