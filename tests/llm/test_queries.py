@@ -69,7 +69,7 @@ def test_the_shards_are_near_equal(spark, data_dir, texts):
     described = {doc_id: (row["size"], row["text_crc32"]) for doc_id, row in rows.items()}
     assert described == {doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()}
     shards, sizes = np.array([(row["shard"], row["size"]) for row in rows.values()]).T
-    assert np.bincount(shards, sizes) == pytest.approx([sizes.sum() / 24] * 24, abs=sizes.max())
+    assert np.bincount(shards, sizes) == pytest.approx([sizes.sum() / 24] * 24, abs=int(sizes.max()))
 
 
 def test_token_digests_equal_those_of_the_tokenizer(spark, data_dir, texts):
