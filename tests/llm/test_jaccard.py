@@ -56,10 +56,11 @@ def edited_copies(seed):
 
 
 @pytest.mark.parametrize(("similarity", "as_if_large"), [(Similarity(), False), (Similarity(2, 60), True)])
-def test_components_equal_those_of_comparing_all_pairs(spark, configure, similarity, as_if_large):
+def test_components_equal_those_of_comparing_all_pairs(spark, configure, monkeypatch, similarity, as_if_large):
     if as_if_large:
         configure(MAX_BROADCAST_ROWS.setting, 0)
         configure(ROWS_PER_SPLIT.setting, 10)
+        monkeypatch.setattr(jaccard, "_COMPARISONS_PER_POSTING", 0)
     rows = edited_copies(similarity.words)
     sets = [shingles(text, similarity.words) for _, text in rows]
     members = components_of(len(rows), brute_force_links(sets, similarity.percent))
