@@ -81,7 +81,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
         levels.append(_build_filter(members, count, len(levels), error_rate, room))
         mistaken = others.where(levels[-1].may_contain(F.col("key")))
         if len(levels) == 1:
-            mistaken = mistaken.distinct().join(members.hint("merge"), "key", "left_anti")
+            # Without the checkpoint, Catalyst would join first and shuffle every occurrence of a hot key.
+            mistaken = checkpointed(mistaken.distinct()).join(members.hint("merge"), "key", "left_anti")
         members, others = checkpointed(mistaken), members
     return BloomCascade(tuple(levels))
 
