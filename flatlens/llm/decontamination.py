@@ -26,7 +26,8 @@ WORDS_PER_HIT = 20
 # A larger benchmark is broadcast in pieces of about this many windows, with one scan of the documents for each.
 MAX_BROADCAST_WINDOWS = Threshold("spark.flatlens.maxBroadcastWindows", 2_000_000)
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, since Java then looks a character up in a table instead of trying range after range.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
