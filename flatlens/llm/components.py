@@ -6,7 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.llm.scratch import Store
-from flatlens.operators.joins import measured
+from flatlens.operators.joins import broadcast_if_small, salted_join
+
+
+class _Parents:
+    """A stored frame of nodes and their parents, measured once for all the lookups in it."""
+
+    def __init__(self, stored: DataFrame) -> None:
+        self._stored, self._small = stored, broadcast_if_small(stored)
+
+    def added_to(self, rows: DataFrame, node: str, parent: str, counted_in: DataFrame) -> DataFrame:
+        """Add the ``parent`` of each row's ``node``, or null. ``counted_in`` has the same nodes and reads faster."""
+        if self._small is not None:
+            return rows.join(self._small.toDF(node, parent), node, "left")
+        counts = counted_in.groupBy(node).count()
+        return salted_join(rows, self._stored.toDF(node, parent), [node], spread_by=rows.columns, counts=counts)
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -14,13 +28,13 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
     A node's parent is its least smaller neighbour. Each pass moves the link to the parent on to the grandparent, and
     every other link to the parents of its two ends. Paths so halve, until only stars are left. No step gathers a
-    node's neighbours, and where the parents are too many to broadcast, adaptive execution splits a hot root.
+    node's neighbours, and where the parents are too many to broadcast, the links of a hot node are salted.
     """
     edges = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").where("node != root")
     while True:
-        parents = measured(store(edges.groupBy("node").agg(F.min("root").alias("parent"))))
-        with_parent = edges.join(parents, "node")
-        with_both = with_parent.join(parents.toDF("root", "above"), "root", "left")
+        parents = _Parents(store(edges.groupBy("node").agg(F.min("root").alias("parent"))))
+        with_parent = parents.added_to(edges, "node", "parent", counted_in=edges)
+        with_both = parents.added_to(with_parent, "root", "above", counted_in=edges)
         upper = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         lower = F.coalesce("above", "root")
         moved = with_both.select(
@@ -36,5 +50,5 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
 def with_roots(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their roots."""
-    joined = frame.join(measured(components.toDF(column, "root")), column, "left")
+    joined = _Parents(components).added_to(frame, column, "root", counted_in=frame)
     return joined.withColumn(column, F.coalesce("root", column)).select(*frame.columns)

@@ -8,9 +8,10 @@ from itertools import combinations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatlens.llm import jaccard
-from flatlens.llm.components import connected_components
+from flatlens.llm.components import connected_components, with_roots
 from flatlens.llm.scratch import scratch_tables
 from flatlens.llm.shingles import Similarity
 from flatlens.operators.joins import MAX_BROADCAST_ROWS, ROWS_PER_SPLIT
@@ -129,3 +130,13 @@ def test_components_of_long_paths_a_star_and_a_random_graph(spark):
     expected = {node: min(group) for node, group in enumerate(components_of(800, links)) if node != min(group)}
     with scratch_tables(spark, "components") as store:
         assert bag(connected_components(table(spark, links * 2, "a long, b long"), store)) == Counter(expected.items())
+
+
+def test_the_rows_of_a_hot_component_are_spread_over_tasks(spark, configure):
+    configure(MAX_BROADCAST_ROWS.setting, 0)
+    configure(ROWS_PER_SPLIT.setting, 50)
+    configure("spark.sql.adaptive.enabled", False)
+    members = spark.range(4_000).selectExpr("id", "IF(id < 3000, 7, id) AS component")
+    rooted = with_roots(members, "component", table(spark, [(7, 1)], "node long, root long"))
+    assert bag(rooted) == Counter((i, 1 if i < 3_000 else i) for i in range(4_000))
+    assert max(bag(rooted.select(F.spark_partition_id(), "component")).values()) < 1_000
