@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from flatlens.frames import union_all, with_costly_column
 from flatlens.llm.columns import ascii_lower, let, word_count
 from flatlens.llm.rows import document_key, packed, unpacked
-from flatlens.operators.joins import lookup_join, measured
+from flatlens.llm.verdicts import join_verdicts
+from flatlens.operators.joins import lookup_join
 from flatlens.session import Threshold, checkpointed
 
 WINDOW_WORDS = 13
@@ -99,30 +100,27 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_
     )
 
 
-def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    hits = measured(checkpointed(find_hits(docs, benchmark, window_words)))
-    return packed(docs, key=document_key(), text=F.col("text")).join(hits, "key", "left")
+def _with_hits(docs: DataFrame, hits: DataFrame, **columns: Column) -> DataFrame:
+    return join_verdicts(packed(docs, key=document_key(), **columns), checkpointed(hits), "left")
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Add the columns of :func:`find_hits` to every row, repeated ones alike.
 
-    A null or empty text has no words and is clean. So is every text if the benchmark is empty.
+    A null or empty text has no words and is clean. So is every text if the benchmark is empty. Words are counted
+    before the hits rejoin the rows, so a report that leaves ``text`` out shuffles no text, however many hits there are.
     """
-    if_clean = {
-        "n_words": word_count(F.col("text"), _WORD),
-        "n_hit": F.lit(0),
-        "item_ids": F.array(),
-        "spans": F.array(),
-        "contaminated": F.lit(False),
-    }
+    hits = find_hits(docs, benchmark, window_words).drop("n_words")
+    marked = _with_hits(docs, hits, n_words=word_count(F.col("text"), _WORD))
+    if_clean = {"n_hit": F.lit(0), "item_ids": F.array(), "spans": F.array(), "contaminated": F.lit(False)}
     filled = {name: F.coalesce(name, value) for name, value in if_clean.items()}
-    return unpacked(_with_hits(docs, benchmark, window_words).withColumns(filled), *filled)
+    return unpacked(marked.withColumns(filled), "n_words", *filled)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows that aren't contaminated, unchanged."""
-    return unpacked(_with_hits(docs, benchmark, window_words).where("contaminated IS NOT TRUE"))
+    contaminated = checkpointed(find_hits(docs, benchmark, window_words).where("contaminated").select("key"))
+    return unpacked(join_verdicts(packed(docs, key=document_key()), contaminated, "left_anti"))
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -132,8 +130,9 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WIND
         gap_starts = F.array_prepend(F.col("spans.end"), 0)
         gap_ends = F.array_append(F.col("spans.start"), F.size(pieces))
         gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.slice(pieces, start + 1, end - start))
-        return F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(F.flatten(gaps), ""))
+        return F.concat(F.regexp_extract("row.text", f"^[{_SEPARATORS}]*", 0), F.array_join(F.flatten(gaps), ""))
 
-    cut = let(F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0), without_spans)
+    cut = let(F.regexp_extract_all("row.text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0), without_spans)
     row = F.when(F.isnull("spans"), F.col("row")).otherwise(F.col("row").withField("text", cut))
-    return unpacked(_with_hits(docs, benchmark, window_words).withColumn("row", row))
+    hits = find_hits(docs, benchmark, window_words).select("key", "spans")
+    return unpacked(_with_hits(docs, hits).withColumn("row", row))

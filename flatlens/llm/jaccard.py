@@ -27,6 +27,7 @@ from flatlens.llm.components import connected_components, with_roots
 from flatlens.llm.rows import document_key, packed, unpacked
 from flatlens.llm.scratch import Store, scratch_tables
 from flatlens.llm.shingles import Similarity
+from flatlens.llm.verdicts import join_verdicts
 from flatlens.operators.joins import lookup_join, measured, salted_join
 from flatlens.session import checkpointed
 
@@ -86,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = near_duplicate_groups(docs, similarity).where("component_size > 1")
     surplus = checkpointed(groups.groupBy("key", "is_first").count().where("count > 1 OR NOT is_first"))
     rows = packed(docs, key=document_key())
-    kept = rows.join(measured(surplus.select("key")), "key", "left_anti")
+    kept = join_verdicts(rows, surplus.select("key"), "left_anti")
     if not (repeated := surplus.where("is_first").select("key")).isEmpty():
         kept = kept.unionByName(rows.join(measured(repeated), "key", "left_semi").dropDuplicates(["key"]))
     return unpacked(kept)

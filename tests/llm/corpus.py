@@ -70,3 +70,15 @@ def lowered_words(text: str | None, word: str = r"[^\x20\x09-\x0D]+") -> list[st
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_written(result: DataFrame, unit: str) -> int:
+    """The ``Records`` or ``Bytes`` that computing ``result`` shuffles. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        own, children = node.metrics().get(f"shuffle{unit}Written"), node.children()
+        written = own.get().value() if own.isDefined() else 0
+        return written + sum(below(children.apply(i)) for i in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flatlens.llm import decontamination
 from flatlens.llm.decontamination import MAX_BROADCAST_WINDOWS
+from flatlens.llm.verdicts import MAX_SCREEN_WORDS
 from flatlens.operators.joins import MAX_BROADCAST_ROWS
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, bag, lowered_words, prose, table, vocabulary
@@ -78,6 +79,20 @@ def test_spans_or_documents_are_removed_and_the_rest_stays_as_written(spark):
         corpus.assert_clashing_columns_survive(result, "spans", "contaminated")
 
 
+def test_clean_texts_are_not_shuffled_when_the_hits_are_too_many_to_broadcast(spark, configure):
+    configure(MAX_BROADCAST_ROWS.setting, 0)
+    configure("spark.sql.adaptive.enabled", False)
+    draw, words = random.Random(7), vocabulary(5_000)
+    clean = [(doc_id, prose(draw, words, 500)) for doc_id in range(200)]
+    docs, benchmark = table(spark, [*clean, (200, QUESTION)]), table(spark, [(1, QUESTION)], ITEMS)
+    kept, cut = decontamination.drop_contaminated(docs, benchmark), decontamination.remove_spans(docs, benchmark)
+    assert bag(kept) == Counter(clean) and bag(cut) == Counter([*clean, (200, "")])
+    configure(MAX_SCREEN_WORDS.setting, 0)
+    report = decontamination.mark_contamination(docs, benchmark).drop("text")
+    for result in (kept, cut, report):
+        assert 0 < corpus.shuffle_written(result, "Bytes") < sum(len(text) for _, text in clean) / 20
+
+
 def test_empty_tables(spark):
     assert not reported(spark, [], [(1, QUESTION)])
     assert reported(spark, [(1, QUESTION)], []) == {(1, 14, 0, "", False): 1}
