@@ -28,7 +28,7 @@ from flatlens.session import checkpointed
 SHARD_TOKENS = 1 << 22
 
 _SHARD_FIELDS = "n_tokens long, doc_ids array<long>, offsets array<long>, planes binary, ranks binary"
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -152,6 +152,8 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) ->
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
         for ids in map(encoder.encode, text_chunks(batch["text"], _CHUNK_BYTES)):
+            # Arrow's allocator would otherwise keep the chunk's hash tables resident in a worker that lives on.
+            pa.default_memory_pool().release_unused()
             for ended in Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1)):
                 yield next(doc_ids), ended
 
