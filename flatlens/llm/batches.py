@@ -9,13 +9,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.llm.columns import utf8
 
 # Working arrays are some tens of times larger than the text that they describe.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 * CHUNK_BYTES
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,19 @@ def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Ragge
         first = last
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """End Arrow batches at :data:`BATCH_BYTES`, unless the session has chosen a size. A longer row still goes whole.
+
+    A task holds several copies of its batch outside the heap, in the JVM and in Python, and their allocators keep that
+    memory afterwards. At Spark's default of 64 MB this is most of an executor's overhead.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def per_text(compute: Callable[[Ragged], Mapping[str, np.ndarray | pa.Array]], fields: str, text: Column) -> Column:
     """A struct of ``fields``, which ``compute`` finds for a chunk of texts at a time from their UTF-8 bytes."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(fields)
     def compute_batch(texts: pa.Array) -> pa.Array:

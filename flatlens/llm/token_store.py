@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatlens.llm.batches import Ragged, byte_strings, offsets_of, text_chunks
+from flatlens.llm.batches import Ragged, byte_strings, offsets_of, text_chunks, use_small_batches
 from flatlens.llm.columns import utf8
 from flatlens.llm.tokenizing import Encoder
 from flatlens.llm.wavelet import WaveletMatrix
@@ -98,6 +98,7 @@ class TokenStore:
                     shard = _Shard(start.as_py(), doc_ids.values, offsets.values.to_numpy(), matrix)
                     yield from map(pa.record_batch, read(shard))
 
+        use_small_batches(self.spark)
         first, last = index.agg(F.min("shard"), F.max("shard")).first()
         shards = _read_shards(self.spark, self.path).where(F.col("shard").between(first, last))
         placed = shards.join(measured(index.select("shard", "start")), "shard")
@@ -125,6 +126,7 @@ def write_token_store(
     long text makes a larger shard. Only ``doc_id`` and ``text`` are read, and no rows make an empty store.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = spark.sparkContext.broadcast(SimpleNamespace(definition=definition, encoder=None))
 
