@@ -87,7 +87,6 @@ def use_small_batches(spark: SparkSession) -> None:
 
 def per_text(compute: Callable[[Ragged], Mapping[str, np.ndarray | pa.Array]], fields: str, text: Column) -> Column:
     """A struct of ``fields``, which ``compute`` finds for a chunk of texts at a time from their UTF-8 bytes."""
-    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(fields)
     def compute_batch(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.batches import Ragged, byte_classes, ngram_hashes, per_text, text_chunks, word_hashes
+from flatlens.llm.batches import (
+    Ragged,
+    byte_classes,
+    ngram_hashes,
+    per_text,
+    text_chunks,
+    use_small_batches,
+    word_hashes,
+)
 from flatlens.llm.columns import uniform, utf8
 from flatlens.llm.rows import document_key, packed, unpacked, with_fields
 from flatlens.operators.joins import measured
@@ -45,6 +53,7 @@ def count_ngrams(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select(utf8(F.lower("text")).alias("text")).mapInArrow(count_partition, "bucket long, count long")
     summed = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(buckets, np.int64)
@@ -65,6 +74,7 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
 
 def weigh_documents(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     """Add ``n_ngrams`` and ``log_weight``, over the whole text. A text without tokens has no weight: null."""
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(texts: Ragged) -> dict[str, np.ndarray | pa.Array]:

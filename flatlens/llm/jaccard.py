@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.frames import with_costly_column
+from flatlens.llm.batches import use_small_batches
 from flatlens.llm.columns import uniform
 from flatlens.llm.components import connected_components, with_roots
 from flatlens.llm.rows import document_key, packed, unpacked
@@ -109,6 +110,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def _build_index(docs: DataFrame, similarity: Similarity, store: Store) -> _Index:
+    use_small_batches(docs.sparkSession)
     texts, text = docs.select(document_key().alias("key"), "text"), F.col("text")
     documents = store(texts.select("key", F.inline(F.array(similarity.profile(text)))))
     distinct = store(documents.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("key").alias("key")))

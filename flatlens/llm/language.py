@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.batches import Ragged, byte_classes, per_text, text_chunks
+from flatlens.llm.batches import Ragged, byte_classes, per_text, text_chunks, use_small_batches
 from flatlens.llm.columns import utf8
 from flatlens.llm.rows import with_fields
 
@@ -86,6 +86,7 @@ def fit_languages(
     Each task sums its own counts, so a dominant language causes no skew. The model's size depends on the number of
     languages alone; one that would exceed ``max_model_bytes`` is an error.
     """
+    use_small_batches(docs.sparkSession)
     buckets = 1 << bucket_bits
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
     if (known := labelled.select("lang").distinct().count()) * buckets * 8 > max_model_bytes:
@@ -141,6 +142,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return with_fields(docs, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
+    use_small_batches(docs.sparkSession)
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_likelihoods)
     names, log_priors, max_order = [*model.languages, UNDETERMINED], model.log_priors, model.max_order
 

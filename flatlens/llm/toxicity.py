@@ -22,7 +22,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.batches import Ragged, byte_classes, ngram_hashes, per_text, ranges, text_chunks, word_hashes
+from flatlens.llm.batches import (
+    Ragged,
+    byte_classes,
+    ngram_hashes,
+    per_text,
+    ranges,
+    text_chunks,
+    use_small_batches,
+    word_hashes,
+)
 from flatlens.llm.columns import utf8
 from flatlens.llm.rows import labelled_sample, packed, unpacked, with_fields
 from flatlens.operators.ordering import first_per_group, top_per_group
@@ -101,6 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     All of a text is read, and a toxic passage counts the same however long the rest is. Null and empty texts have
     no hits, and score like any other text without hits.
     """
+    use_small_batches(docs.sparkSession)
     dictionaries = docs.sparkSession.sparkContext.broadcast((model.ordinary, model.toxic))
     min_saving, bias, slope = model.min_saving, model.bias, model.slope
 
@@ -123,6 +133,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
 
     Copies and near copies count once. Without toxic examples, the model predicts nothing to be toxic.
     """
+    use_small_batches(docs.sparkSession)
     examples = _distinct_examples(labelled_sample(docs, labels, "toxic", max_examples))
     words = _telling_words(examples).toArrow().sort_by([("evidence", "ascending"), ("word", "ascending")])
     left_out, is_toxic, evidence, word = (words[name].to_numpy() for name in ("left_out", "label", "evidence", "word"))
