@@ -2,53 +2,15 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flatlens.operators.joins import broadcast_if_small
-from flatlens.session import Threshold, checkpointed
+from flatlens.operators.screens import MAX_SCREEN_WORDS, screened_join
 
-# The screen is broadcast as at most this many rows of two longs.
-MAX_SCREEN_WORDS = Threshold("spark.flatlens.maxScreenWords", 1 << 21)
-
-# A word with this many keys lets about one in 200 other rows through, and a full one about one in 6.
-_KEYS_PER_WORD = 4
-_MAX_KEYS_PER_WORD = 16
-_PROBES = 4
-_PROBE_BITS = 6
+__all__ = ["MAX_SCREEN_WORDS", "join_verdicts"]
 
 
 def join_verdicts(rows: DataFrame, verdicts: DataFrame, how: Literal["left", "left_anti"]) -> DataFrame:
-    """Join ``rows`` to the stored ``verdicts`` on ``key``. The result is that of a plain join at every size.
-
-    Few verdicts are broadcast. Of more, a *screen* is broadcast instead: a Bloom filter with all of a key's bits in
-    one 64-bit word. ``rows`` is then read twice, and only those that pass the screen are shuffled. All rows are
-    shuffled only where the verdicts would overfill the largest screen.
-    """
-    small = broadcast_if_small(verdicts)
-    if small is not None:
-        return rows.join(small, "key", how)
-    keys, max_words = verdicts.count(), MAX_SCREEN_WORDS.for_session_of(rows)
-    if keys > _MAX_KEYS_PER_WORD * max_words:
-        return rows.join(verdicts.hint("merge"), "key", how)
-
-    word, bits = _place_in_screen(F.xxhash64("key"), min(math.ceil(keys / _KEYS_PER_WORD), max_words))
-    screen = checkpointed(verdicts.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    suspects, others = (rows.join(F.broadcast(screen), passes, side) for side in ("left_semi", "left_anti"))
-    return suspects.join(verdicts.hint("merge"), "key", how).unionByName(others, allowMissingColumns=True)
-
-
-def _place_in_screen(hashed: Column, words: int) -> tuple[Column, Column]:
-    """A key's word, from the high end of its hash, and the bits that it sets there, from the low end."""
-
-    def bit(probe: int) -> Column:
-        position = F.shiftrightunsigned(hashed, probe * _PROBE_BITS).bitwiseAND((1 << _PROBE_BITS) - 1)
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-
-    word = F.shiftrightunsigned(hashed, _PROBES * _PROBE_BITS) % words
-    return word, reduce(lambda left, right: left.bitwiseOR(right), map(bit, range(_PROBES)))
+    """Join ``rows`` to the stored ``verdicts`` on ``key``, by :func:`~flatlens.operators.screens.screened_join`."""
+    return screened_join(rows, verdicts, ["key"], how)

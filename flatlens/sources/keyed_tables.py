@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from flatlens.frames import empty_frame
 from flatlens.markets import Market
 from flatlens.operators import upsert
+from flatlens.operators.screens import screened_join
 from flatlens.session import Threshold
 from flatlens.sources.files import Location
 from flatlens.sources.versions import VersionedFolder
@@ -51,8 +52,8 @@ class KeyedTable(VersionedFolder):
         """The rows that agree with a row of ``keys`` in the key columns that it has, from just their buckets."""
         manifest = self._manifest()
         shared = [name for name in self.key if name in keys.columns]
-        found = self._scan(manifest, self._touched(manifest, keys)).join(keys.select(*shared), shared, "left_semi")
-        return found.select(*self.schema.names)
+        stored = self._scan(manifest, self._touched(manifest, keys))
+        return screened_join(stored, keys.select(*shared), shared, "left_semi").select(*self.schema.names)
 
     def replace(self, rows: DataFrame, note: str | None = None) -> None:
         self._rewrite(_Manifest(TABLE_BUCKETS.for_session_of(rows), {}), (), rows, note)
@@ -63,7 +64,7 @@ class KeyedTable(VersionedFolder):
         if not manifest.versions:
             self.replace(rows, self.note())
         elif touched := self._touched(manifest, keys):
-            others = self._scan(manifest, touched).join(keys.select(*self.key), self.key, "left_anti")
+            others = self._without(self._scan(manifest, touched), keys)
             self._rewrite(manifest, touched, rows.unionByName(others), self.note())
 
     def superseded(self) -> list[str]:
@@ -85,6 +86,9 @@ class KeyedTable(VersionedFolder):
         paths = [f"{self.path}/{version}/{name}" for name, version in manifest.versions.items() if name in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return screened_join(rows, keys.select(*self.key), self.key, "left_anti")
+
     def _rewrite(self, manifest: _Manifest, touched: Collection[str], rows: DataFrame, note: str | None) -> None:
         def write(path: str) -> None:
             bucketed = rows.select(*self.schema.names, self._bucket(manifest))
@@ -117,6 +121,17 @@ class ListingTable(KeyedTable):
         if not self.exists():
             self.replace(self._starting_rows())
 
+    def sightings(self) -> DataFrame:
+        """The rows with their arrival stamps; for a missing table, those that it would start from."""
+        return self.read() if self.exists() else self._starting_rows()
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the ``keys``. A missing table is created in the same write."""
+        if self.exists():
+            super().replace_keys(keys, rows)
+        else:
+            self.replace(rows.unionByName(self._without(self._starting_rows(), keys)))
+
     def upsert(self, sightings: DataFrame) -> None:
         """Merge sightings into the table, and create it if it is missing. Merging them again changes nothing."""
         manifest = self._manifest()

@@ -1,9 +1,10 @@
 """The stream that ingests a crawl while it runs, when details land before their pages, long after them, or never.
 
 A detail can change what an earlier batch has stored: it supplies first-seen columns, and it may make its summaries
-faulty. A merged row can't be taken apart again, so this ingest also keeps each listing's sighting of each run. New
-pages and details say which of those to work out again from all that has landed, and the listings concerned are then
-merged anew from their sightings. Every step replaces keys, so a batch that is delivered again changes nothing.
+faulty. A merged row can't be taken apart again, so this ingest also keeps the rows that it has inherited, and each
+listing's sighting of each run. New pages and details say which sightings to work out again from all that has landed,
+and the listings concerned are then merged anew from both. Every step replaces keys, so a batch that is delivered again
+changes nothing.
 """
 
 from __future__ import annotations
@@ -20,15 +21,14 @@ from flatlens.markets import MARKETS, Market, in_market
 from flatlens.operators import normalize, payloads, upsert
 from flatlens.operators.joins import measured
 from flatlens.operators.payloads import DETAIL_KEY
+from flatlens.operators.screens import possible_matches, screened_join
 from flatlens.session import checkpointed, side_by_side
-from flatlens.sources.keyed_tables import KeyedTable
+from flatlens.sources.keyed_tables import KeyedTable, ListingTable
 from flatlens.sources.tables import Landing
+from flatlens.sources.versions import VersionedTable
 from flatlens.sources.warehouse import Warehouse
 from flatlens.streaming.runner import drain, read_arrivals
 
-# The run under which the rows are kept that a listing table held before its first live ingest.
-_INHERITED_RUN = -(2**63)
-
 
 def ingest_live_crawl(
     landing: Landing,
@@ -42,7 +42,8 @@ def ingest_live_crawl(
     job that writes the warehouse's listing tables.
     """
     spark = landing.spark
-    sightings = dict(zip(MARKETS, side_by_side(spark, *(partial(_sightings, warehouse, each) for each in MARKETS))))
+    inherited = dict(zip(MARKETS, side_by_side(spark, *(partial(_inherited, warehouse, each) for each in MARKETS))))
+    tables = {each: ListingTable(spark, path, each, inherited[each]) for each, path in warehouse.table_paths().items()}
 
     def ingest_batch(fetches: DataFrame, _batch_id: int) -> None:
         listed = payloads.read_summaries(fetches.where(F.isnotnull("page")).select(*schemas.RESULT_PAGES.names))
@@ -52,10 +53,12 @@ def ingest_live_crawl(
 
         def update(market: Market) -> None:
             keys = touched.where(in_market(market)).select("hash_id", "run_id").dropna()
-            seen = normalize.saved_sightings(outcomes, market, "run_id")
-            sightings[market].replace_keys(keys, upsert.merge_sightings(seen, market, "run_id"))
-            ids = keys.select("hash_id").distinct()
-            warehouse.table(market).replace_keys(ids, upsert.merge_sightings(sightings[market].read_keys(ids), market))
+            seen, sightings = normalize.saved_sightings(outcomes, market, "run_id"), _sightings(warehouse, market)
+            sightings.replace_keys(keys, upsert.merge_sightings(seen, market, "run_id"))
+            ids = checkpointed(keys.select("hash_id").distinct())
+            earlier = screened_join(inherited[market], ids, ["hash_id"], "left_semi")
+            history = sightings.read_keys(ids).drop("run_id").unionByName(earlier)
+            tables[market].replace_keys(ids, upsert.merge_sightings(history, market))
 
         side_by_side(spark, partial(warehouse.record_faults, outcomes), *(partial(update, each) for each in MARKETS))
 
@@ -65,25 +68,34 @@ def ingest_live_crawl(
     )
     arrivals = pages.unionByName(details, allowMissingColumns=True)
     drain(arrivals.writeStream.foreachBatch(ingest_batch), warehouse.path("progress/live_crawl"))
+    for table in tables.values():
+        table.create_if_missing()
 
 
 def _sightings(warehouse: Warehouse, market: Market) -> KeyedTable:
-    """The table of each listing's merged sighting in each run, which starts with what the listing table holds."""
-    listings, schema = warehouse.table(market), upsert.sighting_schema(market).add("run_id", schemas.LONG)
-    table = KeyedTable(warehouse.spark, warehouse.path(f"{market.name}_sightings"), schema, ["hash_id", "run_id"])
-    if not table.exists():
-        listings.create_if_missing()
-        table.replace(listings.read().withColumn("run_id", F.lit(_INHERITED_RUN)))
-    return table
+    """The table of each listing's merged sighting in each run."""
+    schema = upsert.sighting_schema(market).add("run_id", schemas.LONG)
+    return KeyedTable(warehouse.spark, warehouse.path(f"{market.name}_sightings"), schema, ["hash_id", "run_id"])
 
 
-def _outcomes_of(touched: DataFrame, landing: Landing, base_url: str) -> DataFrame:
-    """Normalise all landed summaries with the ``touched`` detail keys, null ids included. No other detail is parsed."""
-    keys = measured(touched.select(F.struct(*DETAIL_KEY).alias("_touched")))
+def _inherited(warehouse: Warehouse, market: Market) -> DataFrame:
+    """The rows that a listing table held before its first live ingest. They are copied once and never rewritten.
+
+    A warehouse that has sightings but no such copy keeps these rows among its sightings, as a run of their own.
+    """
+    copy = VersionedTable(warehouse.spark, warehouse.path(f"{market.name}_inherited"), upsert.sighting_schema(market))
+    if not copy.exists() and not _sightings(warehouse, market).exists():
+        copy.replace(warehouse.table(market).sightings())
+    return copy.read()
 
-    def only_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(keys, F.struct(*DETAIL_KEY) == F.col("_touched"), "left_semi")
 
-    summaries = only_touched(payloads.read_summaries(payloads.in_runs_of(landing.pages(), touched)))
-    details = only_touched(payloads.in_runs_of(landing.details(), touched))
+def _outcomes_of(touched: DataFrame, landing: Landing, base_url: str) -> DataFrame:
+    """Normalise all landed summaries with the ``touched`` detail keys, null ids included.
+
+    Details are only screened, so that their bodies needn't be shuffled. One that passes by chance meets no summary.
+    """
+    keys = measured(touched.select(F.struct(*DETAIL_KEY).alias("_touched")))
+    landed = payloads.read_summaries(payloads.in_runs_of(landing.pages(), touched))
+    summaries = landed.join(keys, F.struct(*DETAIL_KEY) == F.col("_touched"), "left_semi")
+    details = possible_matches(payloads.in_runs_of(landing.details(), touched), touched, DETAIL_KEY)
     return normalize.normalize_summaries(summaries, details, landing.code_labels(), base_url)

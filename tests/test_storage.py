@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from flatlens import schemas, session
 from flatlens.markets import RENT, SALE
 from flatlens.operators import upsert
+from flatlens.operators.joins import MAX_BROADCAST_ROWS
 from flatlens.sources.keyed_tables import TABLE_BUCKETS, KeyedTable, ListingTable
 from flatlens.sources.model_store import MetricsStore, load_models
 from flatlens.sources.tables import scan_listings
 from flatlens.sources.versions import VersionedTable, publish, read_published
+from tests.llm.corpus import shuffle_written
 from tests.samples import FLATS, OBSERVATIONS, at, flat, frame, observation, term, write
 
 PAIRS = schemas.struct_of(key=schemas.LONG, value=schemas.TEXT)
@@ -67,6 +69,21 @@ def test_replacing_keys_rewrites_and_reads_only_their_buckets(spark, tmp_path):
     assert table.note() == "kept"
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0], ids=["broadcast", "screen"])
+def test_the_rows_of_other_keys_are_hardly_shuffled(spark, configure, tmp_path, monkeypatch, max_broadcast_rows):
+    configure(MAX_BROADCAST_ROWS.setting, max_broadcast_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    table, changes = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), pairs(spark, dict.fromkeys(range(100), "new"))
+    table.replace(pairs(spark, dict.fromkeys(range(20_000), "old")))
+    written = []
+    monkeypatch.setattr(table, "_rewrite", lambda _manifest, _touched, rows, _note: written.append(rows))
+    table.replace_keys(changes, changes)
+    for rows, values in ((table.read_keys(changes), {"old": 100}), (written[0], {"new": 100, "old": 19_900})):
+        assert dict(rows.groupBy("value").count().collect()) == values
+        assert shuffle_written(rows, "Records") < 600
+
+
 def test_a_key_without_a_row_is_removed_and_only_unused_versions_are_superseded(spark, configure, tmp_path):
     configure(TABLE_BUCKETS.setting, 1_000)
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])

@@ -14,6 +14,8 @@ from pyspark.errors import StreamingQueryException
 
 from flatlens import schemas
 from flatlens.markets import SALE
+from flatlens.operators.joins import MAX_BROADCAST_ROWS
+from flatlens.operators.screens import MAX_SCREEN_WORDS
 from flatlens.plans import ingest_sql, streams_sql
 from flatlens.sources.tables import DataFolder, Landing
 from flatlens.sources.versions import VersionedFolder
@@ -123,6 +125,39 @@ def test_a_newer_detail_takes_back_or_mends_what_a_live_crawl_has_stored(spark,
     assert (flats, rejected) == ([(1, 100, None), (3, 200, True), (4, 200, True)], [1, 2])
 
 
+@pytest.mark.parametrize("screen_words", [1, 0], ids=["screen", "shuffle"])
+def test_a_large_live_batch_writes_an_unseen_listing_only_twice(spark, configure, tmp_path, screen_words):
+    configure(MAX_BROADCAST_ROWS.setting, 0)
+    configure(MAX_SCREEN_WORDS.setting, screen_words)
+    listed = page(1, *(summary(hash_id, price=200) for hash_id in (1, 2, None)), fetched_at=at(1))
+    lifts = [detail(10 + hash_id, hash_id, items(("Výtah", True))) for hash_id in (1, 2, 3)]
+    stored = write(tmp_path / "flats.parquet", FLATS, [flat(1, price=100), flat(9, price=100)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), {SALE: stored})
+    crawl.ingest_live_crawl(Landing(spark, write_landing(tmp_path / "in", [listed], lifts)), warehouse)
+
+    flats = warehouse.table(SALE).rows().select("hash_id", "price", "lift")
+    assert sorted(flats.collect()) == [(1, 200, None), (2, 200, True), (9, 100, None)]
+    assert column(warehouse.quarantine().read(), "reason") == ["no_key"]
+    files = (tmp_path / "warehouse").rglob("*.parquet")
+    assert sum(pq.ParquetFile(file).read(["hash_id"])["hash_id"].to_pylist().count(9) for file in files) == 2
+
+
+def test_a_live_crawl_goes_on_where_inherited_rows_lie_among_the_sightings(spark, tmp_path):
+    stored = write(tmp_path / "flats.parquet", FLATS, [flat(1, price=100)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), {SALE: stored})
+    table = warehouse.table(SALE)
+    table.create_if_missing()
+    crawl._sightings(warehouse, SALE).replace(table.read().selectExpr("*", f"{-(2**63)} AS run_id"))
+    landing = Landing(spark, write_landing(tmp_path / "in", [page(1, summary(1, price=200), fetched_at=at(1))]))
+    crawl.ingest_live_crawl(landing, warehouse)
+    assert column(table.rows(), "price") == [200]
+
+    faulty = [detail(11, 1, items(("Plocha", "55,5")))]
+    write(Path(landing.path("listing_details")) / "second.parquet", schemas.LISTING_DETAILS, faulty)
+    crawl.ingest_live_crawl(landing, warehouse)
+    assert column(table.rows(), "price") == [100]
+
+
 def test_observations(folder, warehouse, deliver, tmp_path):
     def run():
         return listings.merge_new_observations(f"{tmp_path}/in", warehouse, SALE, files_per_batch=1)
