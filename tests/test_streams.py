@@ -17,6 +17,7 @@ from flatlens.markets import SALE
 from flatlens.operators.joins import MAX_BROADCAST_ROWS
 from flatlens.operators.screens import MAX_SCREEN_WORDS
 from flatlens.plans import ingest_sql, streams_sql
+from flatlens.sources.keyed_tables import TABLE_BUCKETS
 from flatlens.sources.tables import DataFolder, Landing
 from flatlens.sources.versions import VersionedFolder
 from flatlens.sources.warehouse import Warehouse
@@ -129,6 +130,7 @@ def test_a_newer_detail_takes_back_or_mends_what_a_live_crawl_has_stored(spark,
 def test_a_large_live_batch_writes_an_unseen_listing_only_twice(spark, configure, tmp_path, screen_words):
     configure(MAX_BROADCAST_ROWS.setting, 0)
     configure(MAX_SCREEN_WORDS.setting, screen_words)
+    configure(TABLE_BUCKETS.setting, 1)
     listed = page(1, *(summary(hash_id, price=200) for hash_id in (1, 2, None)), fetched_at=at(1))
     lifts = [detail(10 + hash_id, hash_id, items(("Výtah", True))) for hash_id in (1, 2, 3)]
     stored = write(tmp_path / "flats.parquet", FLATS, [flat(1, price=100), flat(9, price=100)])
