@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
 from flatlens import schemas
 from flatlens.jobs import training
@@ -42,6 +43,26 @@ def table(data_dir) -> pd.DataFrame:
     return sql_result(features_sql.TRAINING_FEATURES, data_dir).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def wide_split(spark) -> DataFrame:
+    """6,000 flats in 1,000 neighbourhoods, which is a few million rows times features."""
+    rows = (flat(i, price=3_000_000 + 500 * i, address_full=f"- {i % 1_000}") for i in range(6_000))
+    return training.split_features(listings(spark, *rows))
+
+
+@pytest.fixture
+def fold_fits(monkeypatch) -> list[tuple[regressors.TrainingSet, BoostSettings]]:
+    """The rows and the settings of every fit that a search makes during the test."""
+    fits = []
+
+    def recorded(training_set, settings, seed):
+        fits.append((training_set, settings))
+        return regressors.fit_trees(training_set, settings, seed)
+
+    monkeypatch.setattr(tuning, "fit_trees", recorded)
+    return fits
+
+
 def least_squares(rows: pd.DataFrame, market: Market) -> np.ndarray:
     numbers = rows[[*NUMERIC_FEATURES, *FLAG_FEATURES]].astype(float)
     numbers = numbers.fillna(numbers.median())
@@ -177,6 +198,18 @@ def test_hold_out_rows_take_no_part_in_the_search(spark, data_root):
     assert errors == pytest.approx(spoilt_errors)
 
 
+def test_a_fold_of_a_few_thousand_rows_is_fitted_whole_without_being_cut_into_tasks(wide_split, fold_fits):
+    tuning.tune_boosted(wide_split, SALE, Search(candidates=1, tree_divisor=200))
+    assert [each.vectors.rdd.getNumPartitions() for each, _ in fold_fits] == [1, 1, 1]
+    assert sum(each.vectors.count() for each, _ in fold_fits) == 2 * wide_split.where("NOT is_test").count()
+
+
+def test_larger_folds_are_spread_over_more_tasks(wide_split, fold_fits, monkeypatch):
+    monkeypatch.setattr(tuning, "FOLD_CELLS_PER_PARTITION", 400_000)
+    tuning.tune_boosted(wide_split, SALE, Search(candidates=1, tree_divisor=200))
+    assert [each.vectors.rdd.getNumPartitions() for each, _ in fold_fits] == pytest.approx([8, 8, 8], abs=1)
+
+
 @pytest.mark.parametrize("market", [SALE, RENT], ids=["sale", "rent"])
 def test_the_training_job_publishes_a_useful_model_and_its_reports(spark, data_dir, table, tmp_path, market):
     source = DataFolder(spark, data_dir).path(market.table)
