@@ -210,6 +210,13 @@ def test_larger_folds_are_spread_over_more_tasks(wide_split, fold_fits, monkeypa
     assert [each.vectors.rdd.getNumPartitions() for each, _ in fold_fits] == pytest.approx([8, 8, 8], abs=1)
 
 
+def test_a_few_thousand_rows_are_refitted_whole_without_being_cut_into_tasks(wide_split):
+    split = wide_split.where("hash_id < 4000")
+    refitted = training.tune_and_refit(split, SALE, Search(candidates=1, tree_divisor=200)).training.vectors
+    assert refitted.rdd.getNumPartitions() == 1
+    assert refitted.count() == split.where("NOT is_test").count()
+
+
 @pytest.mark.parametrize("market", [SALE, RENT], ids=["sale", "rent"])
 def test_the_training_job_publishes_a_useful_model_and_its_reports(spark, data_dir, table, tmp_path, market):
     source = DataFolder(spark, data_dir).path(market.table)
