@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import math
+from collections import Counter
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -217,6 +218,28 @@ def test_a_few_thousand_rows_are_refitted_whole_without_being_cut_into_tasks(wid
     assert refitted.count() == split.where("NOT is_test").count()
 
 
+def test_settings_that_differ_only_in_trees_share_a_fit_and_keep_their_own_errors(spark, fold_fits, monkeypatch):
+    rows = (flat(i, price=10**5 * (30 + i % 50 + i % 7), usable_area=30 + i % 50, floor=i % 7) for i in range(600))
+    split = training.split_features(listings(spark, *rows))
+    small = BoostSettings(trees=2, max_depth=3, row_fraction=0.8, column_fraction=0.8)
+    large, faster = replace(small, trees=4), replace(small, learning_rate=0.2)
+    monkeypatch.setattr(Search, "draw", lambda _search: [small, large, faster])
+    errors = {trial.fitted: trial.fold_mae[0] for trial in tuning.tune_boosted(split, SALE)}
+    assert Counter(settings for _, settings in fold_fits) == {large: 3, faster: 3}
+    assert len(set(errors.values())) == 3
+
+    training_set = regressors.prepare_training_set(split.where("fold != 0"), SALE)
+    for settings, error in errors.items():
+        alone = regressors.fit_boosted(training_set, settings).transform(split.where("fold = 0"))
+        assert error == pytest.approx(alone.selectExpr("avg(abs(label - prediction))").first()[0], rel=1e-9)
+
+
+def test_a_fold_without_rows_has_no_error(spark):
+    split = training.split_features(listings(spark, *map(flat, range(30)))).where("fold != 1")
+    for trial in tuning.tune_boosted(split, SALE, TINY_SEARCH):
+        assert [error is None for error in trial.fold_mae] == [False, True, False]
+
+
 @pytest.mark.parametrize("market", [SALE, RENT], ids=["sale", "rent"])
 def test_the_training_job_publishes_a_useful_model_and_its_reports(spark, data_dir, table, tmp_path, market):
     source = DataFolder(spark, data_dir).path(market.table)
