@@ -13,6 +13,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatlens import schemas
 from flatlens.jobs import training
@@ -51,6 +52,19 @@ def wide_split(spark) -> DataFrame:
     return training.split_features(listings(spark, *rows))
 
 
+@pytest.fixture(scope="module")
+def long_tail(spark) -> DataFrame:
+    """200,000 flats in two large districts and twelve dear ones that just fill a leaf."""
+    number = F.floor(F.col("id") / regressors.MIN_LEAF_ROWS)
+    columns = {
+        "hash_id": F.col("id"),
+        "district": F.when(number < 12, F.format_string("Rare %d", number)).otherwise(F.expr("'Praha ' || id % 2")),
+        "label": F.when(number < 12, 17.0 + number).otherwise(15.0),
+    }
+    one = features.training_features(listings(spark, flat(0)))
+    return checkpointed(spark.range(200_000).crossJoin(one).withColumns(columns).drop("id"))
+
+
 @pytest.fixture
 def fold_fits(monkeypatch) -> list[tuple[regressors.TrainingSet, BoostSettings]]:
     """The rows and the settings of every fit that a search makes during the test."""
@@ -335,6 +349,34 @@ def test_trees_lose_nothing_without_the_categories_that_cannot_fill_a_leaf(spark
     assert set(by_key(used, "feature")) == {"district_Common", "district_Just enough"}
 
 
+@pytest.mark.parametrize("seed", [{}, {"seed": 7}], ids=["default seed", "own seed"])
+def test_trees_on_many_rows_read_exactly_the_categories_that_they_can_split_on(spark, long_tail, seed):
+    pruned = regressors.prepare_training_set(long_tail, SALE, **seed)
+    whole = replace(pruned, vectors=pruned.vectors.withColumn("tree_features", pruned.vectors.features))
+    settings = BoostSettings(trees=1, max_depth=14)
+    pipeline = regressors.fit_boosted(pruned, settings, **seed)
+    assert pruned.partitions > 1 and pruned.vectors.count() == 200_000
+    assert_same_rows(
+        pipeline.transform(long_tail).groupBy("label", "prediction").count(),
+        regressors.fit_trees(whole, settings, **seed).transform(whole.vectors).groupBy("label", "prediction").count(),
+    )
+    used = by_key(regressors.feature_importance(spark, pipeline, SALE).where("splits > 0"), "feature")
+    read, tested = ({n for n in names if "Rare" in n} for names in (regressors.tree_input_names(pipeline), used))
+    assert read == tested and 0 < len(read) < 12
+
+
+def test_trees_of_another_seed_than_the_prepared_one_read_every_category(long_tail):
+    training_set = regressors.prepare_training_set(long_tail, SALE)
+    pipeline = regressors.fit_boosted(training_set, BoostSettings(trees=1, max_depth=1), seed=7)
+    assert regressors.tree_input_names(pipeline) == training_set.preprocessing.names
+
+
+def test_the_schema_that_tasks_carry_does_not_grow_with_the_vocabulary(wide_split):
+    few, many = (regressors.prepare_training_set(wide_split.where(f"hash_id < {n}"), SALE) for n in (10, 1_000))
+    assert len(many.preprocessing.names) > 10 * len(few.preprocessing.names)
+    assert len(many.vectors.schema.json()) == len(few.vectors.schema.json())
+
+
 def test_area_is_among_the_most_used_features(spark, data_dir):
     used = training_plans.feature_importance(spark, data_dir, BoostSettings(trees=5)).toPandas()
     assert dict(used.market.value_counts()) == {"sale": 20, "rent": 20}
